@@ -16,10 +16,12 @@ def _long(sided: str, features: list[str]) -> str:
     return f"SELECT *, unnest({features}) AS feature, unnest([{values}]) AS value FROM ({sided})"
 
 
-def _distances(long: str) -> str:
+def _distances(sided: str, features: list[str]) -> str:
     return f"""
-    WITH long AS (SELECT feature, value, if(side = 'reference', value, NULL) AS a, if(side = 'current', value, NULL) AS b
-                  FROM ({long})),
+    WITH long AS (
+        SELECT feature, value, if(side = 'reference', value, NULL) AS a, if(side = 'current', value, NULL) AS b
+        FROM ({_long(sided, features)})
+        UNION ALL SELECT unnest({features}), NULL, NULL, NULL),
     sizes AS (
         SELECT feature, count(a) AS reference_count, count(b) AS current_count, stddev_pop(a) AS deviation
         FROM long GROUP BY feature),
@@ -35,17 +37,18 @@ def _distances(long: str) -> str:
     FROM gaps GROUP BY ALL"""
 
 
-_CUSTOMER_VALUES = _long(_SIDED_CUSTOMERS, ["recency", "frequency", "monetary", "rfm_total", "churn_prob"])
+_FEATURES = ["recency", "frequency", "monetary", "rfm_total", "churn_prob"]
+_CUSTOMER_VALUES = _long(_SIDED_CUSTOMERS, _FEATURES)
 
 FEATURE_DRIFT = f"""
 WITH judged AS (
     SELECT *, if(reference_count > 1000, wasserstein >= 0.1,
                  ks_statistic > 1.358 * sqrt(1 / nullif(reference_count, 0) + 1 / nullif(current_count, 0))) AS drifted
-    FROM ({_distances(_CUSTOMER_VALUES)}))
+    FROM ({_distances(_SIDED_CUSTOMERS, _FEATURES)}))
 SELECT *, (count(*) FILTER (drifted) OVER ())::INT AS drifted_features, drifted_features / 5 AS drifted_share FROM judged"""
 
 SALES_LINE_DRIFT = f"""
-SELECT *, wasserstein >= 0.1 AS drifted FROM ({_distances(_long(_SIDED_LINES, ["quantity", "price", "line_total"]))})"""
+SELECT *, wasserstein >= 0.1 AS drifted FROM ({_distances(_SIDED_LINES, ["quantity", "price", "line_total"])})"""
 
 FEATURE_PROFILE = f"""
 WITH long AS (SELECT *, count(value) OVER (PARTITION BY side, feature, value) AS times FROM ({_CUSTOMER_VALUES}))
