@@ -11,14 +11,12 @@ from tillworks.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving exposes any expression that leaves wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedJobs": "50",
-        "spark.ui.retainedStages": "50",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
