@@ -55,6 +55,11 @@ def not_negative(value: ColumnOrName) -> Column:
     return F.when(column(value) <= 0, 0.0).otherwise(column(value))
 
 
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """The value held within bounds. A null becomes ``highest``."""
+    return F.greatest(F.lit(lowest), F.least(value, F.lit(highest)))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

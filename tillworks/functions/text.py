@@ -1,9 +1,11 @@
 """Trimming and strict parsing of text cells. A cell that cannot be parsed becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName
+from tillworks.functions.columns import ColumnOrName, column
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "".join(
@@ -19,14 +21,19 @@ ISO_TIMESTAMP = DATE + r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 
 def stripped(text: ColumnOrName) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all cells begin and end on a visible ASCII character, which is far cheaper to see than to trim.
+    tidy = column(text).between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(tidy, column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def without_suffix(text: Column, suffix: str) -> Column:
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    # Spark reads an overflowing exponent as infinity, and infinity times zero is NaN.
-    number = _parse(text, DECIMAL, "double")
-    return F.nanvl(number + number * 0, F.lit(None))
+    # An overflowing exponent is read as infinity. Modulo infinity that is NaN, while a finite number stays itself.
+    return F.nanvl(_parse(text, DECIMAL, "double") % math.inf, F.lit(None))
 
 
 def parse_date(text: ColumnOrName) -> Column:

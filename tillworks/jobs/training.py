@@ -26,21 +26,20 @@ REVENUE_MODEL = "models/revenue_forecast"
 
 def segment_customers(store: Store, customers: DataFrame) -> DataFrame:
     """Cluster the customers into six named segments. The best number of clusters is reported but not used."""
-    comparison = clusters.compare_clusterings(customers)
+    comparison = clusters.compare_clusterings(customers, to_use=clusters.CLUSTERS)
+    store.report("cluster_sweep", comparison.scores())
     if not comparison.candidates:
         return store.write(CLUSTERED, customers)
     chosen = comparison.candidates[clusters.CLUSTERS]
     model = clusters.ClusterModel.named_by_spend(customers, comparison.scaling, chosen.centres)
     model.save(store.spark, store.path(CLUSTER_MODEL))
 
-    clustered = model.assign(customers)
+    clustered = store.write(CLUSTERED, model.assign(customers))
     segments = [row.asDict() for row in clusters.describe_clusters(clustered).collect()]
-    compared = [{"k": found.k, "inertia": found.inertia, "silhouette": found.silhouette} for found in comparison.comparable]
-    store.report("cluster_sweep", {"best_k": comparison.best_k, "compared": compared})
     store.report("clusters", segments)
     params = {"k": chosen.k, "best_k": comparison.best_k, "customers": sum(row["customers"] for row in segments)}
     log_run(store, "kmeans_segmentation", params, {"silhouette": chosen.silhouette, "inertia": chosen.inertia})
-    return store.write(CLUSTERED, clustered)
+    return clustered
 
 
 def churn_examples(rfm: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:

@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +14,6 @@ def model_input(feature: str) -> Column:
     return F.log1p(feature) if feature in LOG_SCALED else F.col(feature).cast("double")
 
 
-def as_matrix(points: pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays, as a matrix with a row for each."""
-    return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
-
-
 @dataclass(frozen=True)
 class Scaling:
     """The mean and population deviation of each model input among the customers that a model learned from."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_match, named, optional
-from tillworks.functions.numbers import cents, or_zero, rounded_mean, rounded_mean_money, sum_money
+from tillworks.functions.numbers import cents, clamped, or_zero, rounded_mean, rounded_mean_money, sum_money
 from tillworks.functions.text import stripped
 from tillworks.operators.customers import MEASURES
 from tillworks.operators.evaluation import predicted_class
@@ -84,7 +84,7 @@ def histogram(customers: DataFrame, measure: str, low: float, high: float, bins:
     """Customers per bin of equal width, empty bins included. The outer bins take what lies on or past the edges."""
     position = F.floor((F.col(measure) - low) * bins / (high - low))
     hits = customers.where(F.col(measure).isNotNull()).select(
-        F.greatest(F.lit(0), F.least(position, F.lit(bins - 1))).alias("bin"), F.lit(1).alias("hit")
+        clamped(position, 0, bins - 1).alias("bin"), F.lit(1).alias("hit")
     )
     every_bin = customers.sparkSession.range(0, bins, 1, 1).select(F.col("id").alias("bin"), F.lit(0).alias("hit"))
     counts = hits.unionByName(every_bin).groupBy("bin").agg(F.sum("hit").alias("customers"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from tillworks.functions.columns import named
 from tillworks.functions.dates import wall_clock
-from tillworks.functions.numbers import or_zero, ratio_or_zero
+from tillworks.functions.numbers import clamped, or_zero, ratio_or_zero
 from tillworks.operators.ordering import percentile_of_counts, rows_at_ranks, running_totals
 
 REFERENCE, CURRENT = "reference", "current"
@@ -155,8 +155,7 @@ def label_correlations(sided: DataFrame, features: Sequence[str], label: str = "
     # ``corr`` itself fails on a constant column in ANSI mode.
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    bounded = F.greatest(F.lit(-1.0), F.least(correlation, F.lit(1.0)))
-    figures = named(pairs=F.count(x), correlation=F.when(both_vary, bounded))
+    figures = named(pairs=F.count(x), correlation=F.when(both_vary, clamped(correlation, -1.0, 1.0)))
     return _long(sided, features, label).groupBy("side", "feature").agg(*figures)
 
 

@@ -84,21 +84,25 @@ def sketched_line_profile(lines: DataFrame, measures: Sequence[str] = LINE_MEASU
 
 def kpis_by_filter(lines: DataFrame) -> DataFrame:
     """Revenue, orders, mean order value and units for every choice of a year and a country filter, 'All' included."""
-    # Lines shrink to invoices before the cube multiplies them by four.
-    invoices = lines.groupBy(F.year("invoice_ts").alias("year"), "country", "invoice").agg(
+    parts = lines.groupBy(F.year("invoice_ts").alias("year"), "country", "invoice").agg(
         _revenue(), F.sum("quantity").alias("items")
     )
+    # An invoice now has at most one row per year and country. With those rows together, each can be copied to
+    # the four choices that select it and still be counted once, without the copies being shuffled.
+    choices = (
+        parts.repartition("invoice")
+        .withColumn("year", F.explode(F.array(F.col("year").cast("string"), F.lit(ALL))))
+        .withColumn("country", F.explode(F.array(F.nullif("country", F.lit(ALL)), F.lit(ALL))))
+        .where(F.col("country").isNotNull())
+    )
     invoiced = F.when(F.col("invoice").isNotNull(), F.col("revenue"))
     figures = named(
-        every_country=F.grouping("country") == 1,
         revenue=sum_money("revenue"),
         orders=F.count_distinct("invoice"),
         avg_order_value=F.try_divide(sum_money(invoiced), F.count_distinct("invoice")),
         items=F.sum("items"),
     )
-    choices = invoices.cube("year", "country").agg(*figures).where(F.col("every_country") | (F.col("country") != ALL))
-    labels = {name: F.coalesce(F.col(name).cast("string"), F.lit(ALL)) for name in ("year", "country")}
-    return choices.withColumns(labels).drop("every_country")
+    return choices.groupBy("year", "country").agg(*figures)
 
 
 def revenue_by_month(lines: DataFrame) -> DataFrame:

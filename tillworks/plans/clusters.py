@@ -25,9 +25,8 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette of 2 to 10 clusters, and which number separates best."""
-    comparison = clusters.compare_clusterings(_measures(spark, data_dir))
-    rows = [found._asdict() | {"is_best": found.k == comparison.best_k} for found in comparison.comparable]
-    return small_table(spark, rows, "k int, inertia double, silhouette double, is_best boolean")
+    scores = clusters.compare_clusterings(_measures(spark, data_dir)).scores()
+    return small_table(spark, scores, "k int, inertia double, silhouette double, is_best boolean")
 
 
 def assign_saved_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

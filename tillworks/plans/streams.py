@@ -9,7 +9,7 @@ from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, RAW_LINES, SALE
 from tillworks.streaming import jobs
-from tillworks.streaming.runner import replay
+from tillworks.streaming.runner import StreamingJob, replay
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,21 +22,21 @@ def stream_clean_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue, orders and units per country and day current, late lines included."""
     store = Store.for_output(spark, output_dir)
-    replay(Store(spark, data_dir), INVOICE_LINES, "loaded_on", store, jobs.keep_country_days)
+    _replay_ledger(data_dir, store, jobs.keep_country_days, "country", "invoice", "quantity")
     return jobs.COUNTRY_DAYS.read(store)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's last purchase, orders and spend current, and flag those who have lapsed."""
     store = Store.for_output(spark, output_dir)
-    replay(Store(spark, data_dir), INVOICE_LINES, "loaded_on", store, jobs.keep_customer_totals)
+    _replay_ledger(data_dir, store, jobs.keep_customer_totals, "customer_id", "invoice")
     return with_churned(with_recency(jobs.CUSTOMER_TOTALS.read(store)))
 
 
 def stream_reorder_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every SKU's demand statistics and reorder point current."""
     store = Store.for_output(spark, output_dir)
-    replay(Store(spark, data_dir), INVOICE_LINES, "loaded_on", store, jobs.keep_reorder_points)
+    _replay_ledger(data_dir, store, jobs.keep_reorder_points, "stock_code", "quantity")
     return jobs.REORDER_POINTS.read(store)
 
 
@@ -45,3 +45,9 @@ def stream_churn_requests(spark: SparkSession, data_dir: str, output_dir: str |
     source, store = Store(spark, data_dir), Store.for_output(spark, output_dir)
     replay(source, CHURN_REQUESTS, "requested_at", store, partial(jobs.keep_requests_by_risk, customers=source.customers()))
     return jobs.REQUESTS_BY_RISK.read(store)
+
+
+def _replay_ledger(data_dir: str, store: Store, job: StreamingJob, *columns: str) -> None:
+    """Replay the lines' times and amounts, and only those other columns that the job reads."""
+    needed = INVOICE_LINES.only(*columns, "invoice_ts", "line_total", "loaded_on")
+    replay(Store(store.spark, data_dir), needed, "loaded_on", store, job)

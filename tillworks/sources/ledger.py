@@ -21,7 +21,7 @@ class Ledger:
 
     def start(self, lines: DataFrame) -> None:
         """Replace the ledger by these lines, repeats included."""
-        self._write(lines, "overwrite")
+        self._write(_as_stored(lines), "overwrite")
 
     def read(self) -> DataFrame:
         return self.store.read(LEDGER)
@@ -40,7 +40,8 @@ class Ledger:
             distinct = candidates.groupBy(*LINE_CELLS).agg(
                 F.max("line_total").alias("line_total"), F.max("stored").alias("stored")
             )
-            self._write(distinct.where(~F.col("stored")), "append")
+            # Rebalancing gives a small month one file and splits a large one over many tasks.
+            self._write(_as_stored(distinct.where(~F.col("stored"))).hint("rebalance", "year_month"), "append")
 
     def _same_days(self, lines: DataFrame) -> DataFrame:
         """The stored lines of the days on which ``lines`` fall. The calendar bounds the list of days."""
@@ -51,8 +52,9 @@ class Ledger:
         return stored.join(touched, day_of("invoice_ts") == F.col("day"), "left_semi").select(*SALE)
 
     def _write(self, lines: DataFrame, mode: str) -> None:
-        typed = [F.col(name).cast(data_type) for name, data_type in SALE.items()]
-        by_month = lines.select(*typed, month_label("invoice_ts").alias("year_month"))
-        # Rebalancing gives small months one file and splits large ones over many tasks.
-        writer = by_month.hint("rebalance", "year_month").write.mode(mode).partitionBy("year_month")
-        writer.parquet(self.store.location(LEDGER))
+        lines.write.mode(mode).partitionBy("year_month").parquet(self.store.location(LEDGER))
+
+
+def _as_stored(lines: DataFrame) -> DataFrame:
+    typed = [F.col(name).cast(data_type) for name, data_type in SALE.items()]
+    return lines.select(*typed, month_label("invoice_ts").alias("year_month"))

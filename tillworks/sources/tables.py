@@ -1,6 +1,6 @@
 """The declared schema of every stored table. Nothing in the library infers types from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def only(self, *names: str) -> "Table":
+        """The same table, read with just these columns."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
 
 # The eight cells of an invoice line, with their types after cleaning.
 LINE_CELLS = {

@@ -1,7 +1,6 @@
 """The streaming jobs. Each takes the store to write to and the folder in which its input files land.
 
-Lines arrive months late and still count, so there are no watermarks and state is kept for good. On a cluster,
-choose Spark's RocksDB state store, which holds it on disk.
+Lines arrive months late and still count, so there are no watermarks and state is kept for good.
 """
 
 from collections.abc import Sequence

@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.dates import day_of
+from tillworks.session import is_single_machine
 from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import Table
 
+# Starts a query, given the store to write to and the folder in which its input files land.
+StreamingJob = Callable[[Store, str], StreamingQuery]
+
 # A backlog is worked off in batches of this many files.
 FILES_PER_BATCH = 2000
 
 # The number of tasks that share the rows of one key before it is deduplicated for good.
 LANES = 64
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arrivals(spark: SparkSession, inbox: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
@@ -39,21 +46,17 @@ def start(
     """Hand each batch's new or changed rows to ``write``, which must do no harm when a batch is repeated.
 
     The query runs at an interval such as '1 minute', or without one stops once it has caught up. Its progress
-    is kept in the store, so starting it again resumes it.
+    is kept in the store, so starting it again resumes it. On a cluster whose session names no state store,
+    state goes to RocksDB, as it would outgrow the executors' memory.
     """
+    if not is_single_machine(store.spark) and store.spark.conf.get(_STATE_STORE, None) is None:
+        store.spark.conf.set(_STATE_STORE, ON_DISK_STATE)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
     return writer.option("checkpointLocation", store.path("stream_progress", name)).start()
 
 
-def replay(
-    source: Store,
-    table: Table,
-    arrival: str,
-    store: Store,
-    job: Callable[[Store, str], StreamingQuery],
-    deliveries: int = 3,
-) -> None:
+def replay(source: Store, table: Table, arrival: str, store: Store, job: StreamingJob, deliveries: int = 3) -> None:
     """Backfill a streaming job from a stored table, in deliveries of equal stretches of its ``arrival`` column.
 
     The job catches up and stops after each delivery. A delivery that is already in the inbox is not sent again,
