@@ -1,4 +1,4 @@
-"""Input tables made up for the tests, full of the ties, nulls, hot keys and deliberately corrupted cells that break code."""
+"""Input tables made up for the tests, full of ties, nulls, hot keys and deliberately corrupted cells."""
 
 import json
 import random
@@ -32,9 +32,10 @@ ARROW_TYPES = {
 HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 TEXTS = [
     *[None, "", " ", "Mug", "mug", " Mug\t", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "\\N", "null", "#note"],
-    *["two\nlines", "two\r\nlines", "bare\rreturn", "\n", "end\r", "Žluť", "～", "\U0001f600", "﻿mark", "x" * 5000],
+    *["two\nlines", "two\r\nlines", "bare\rreturn", "\n", "end\r", "Žluť", "～", "\U0001f600", "\ufeffmark", "x" * 5000],
 ]
 COUNTRIES = [None, "", "All", "Unknown", "Norvessa", "Norvessa", "Norvessa", "norvessa", "Åskerland", "Zembrany"]
+SEGMENTS = [None, "", "All", "Unknown", "Champions", "CHAMPIONS", "champions "]
 
 # Times in the gap and in the repeated hour of daylight saving, around New Year, and around the usual snapshot.
 TRICKY_TIMES = [
@@ -87,25 +88,29 @@ def _ledger(draw):
     lines += [
         line(customer_id=f"t{at}", invoice_ts=sold, loaded_on=sold.date()) for at, sold in enumerate(TRICKY_TIMES)
     ]
-    lines += [line(customer_id=name, invoice=None, country=None, description=None, stock_code="BARE") for name in TEXTS[1:]]
+    bare = {"stock_code": "BARE", "invoice": None, "country": None, "description": None}
+    lines += [line(customer_id=name, **bare) for name in TEXTS[1:]]
     return lines + [lines[0]] * 450 + [line()] * 2 + [line(invoice=None, description=None)]
 
 
 def _raw_lines(draw):
-    numbers = ["6", "6.0", " 6 ", "+6", "6.", ".85", "1e2", "2.5", "0.545", " 3　"] * 4
+    numbers = ["6", "6.0", " 6 ", "+6", "6.", ".85", "1e2", "2.5", "0.545", "\xa03\u3000"] * 4
     numbers += [None, "", "0", "-1", "NaN", "inf", "Infinity", "1e999", "3,45", "1d", "0x10", "1_0", "٣", "1 2", "."]
     times = [f"2011-{month:02d}-{day:02d} 09:30" for month in range(1, 13) for day in (3, 17)]
     times += ["2011-03-13 02:30:00", "\t2010-01-01 08:00\n", "2010-01-01 08:00:00"]
-    times += [None, "", "2011", "2011-01-01", "2011-02-29 10:15", "2011-01-01 24:00", "2011-01-01T08:00", "2011-1-1 8:00"]
+    times += [None, "", "2011", "2011-01-01", "2011-1-1 8:00"]
+    times += ["2011-02-29 10:15", "2011-01-01 24:00", "2011-01-01T08:00"]
+    codes = [None, "", "a1", "A1\xa0", " post", "POSTER", "Bank Charges"]
+    ids = [None, "", ".0", "17.0", " 17\t", "17.0.0", "170"]
     lines = [
         raw_line(
             invoice=draw.choice([None, "", "C1", " C1", "c1", "1001", "1001 ", str(draw.randrange(90))]),
-            stock_code=draw.choice([None, "", "a1", "A1 ", " post", "POSTER", "Bank Charges", f"s{draw.randrange(60)}"]),
+            stock_code=draw.choice([*codes, f"s{draw.randrange(60)}"]),
             description=draw.choice(TEXTS),
             quantity=draw.choice(numbers),
             invoice_ts=draw.choice(times),
             price=draw.choice(numbers),
-            customer_id=draw.choice([None, "", ".0", "17.0", " 17\t", "17.0.0", "170", *map(str, draw.sample(range(99), 5))]),
+            customer_id=draw.choice([*ids, *map(str, draw.sample(range(99), 5))]),
             country=draw.choice([*COUNTRIES, " Norvessa "]),
             loaded_on=date(draw.choice([2010, 2011, 2012]), draw.choice([1, 12]), 31),
         )
@@ -142,7 +147,12 @@ def _outlet_days(draw):
         "noisy": [draw.choice([None, *[week[day % 7] + draw.randrange(30) * 1.0] * 9]) for day in range(400)],
     }
     return [
-        {"outlet_id": outlet, "ds": date(2011, 12, 25) + timedelta(days=day), "y": y and round(y, 2), "order_count": day % 3}
+        {
+            "outlet_id": outlet,
+            "ds": date(2011, 12, 25) + timedelta(days=day),
+            "y": y and round(y, 2),
+            "order_count": day % 3,
+        }
         for outlet, (kind, values) in enumerate(series.items())
         for day, y in enumerate(values)
         if kind != "noisy" or day % 11 != 5
@@ -157,7 +167,7 @@ def _customers(draw):
             "frequency": 3,
             "monetary": draw.choice([0.0, 0.05, 10.25, draw.randrange(10**6) / 100]),
             "rfm_total": draw.choice([None, 3, 9, 15]),
-            "segment": draw.choice([None, "", "All", "Unknown", "Champions", "CHAMPIONS", "champions ", f"rare {number % 90}"]),
+            "segment": draw.choice([*SEGMENTS, f"rare {number % 90}"]),
             "cluster_no": 99 if number == 0 else draw.choice([None, -1, *range(7)]),
             "churned": draw.choice([None, 0, 0, 1]),
             "churn_prob": draw.choice([None, 0.0, 0.1, 0.4999, 0.5, 0.7, 0.8, 1.0]),
@@ -172,7 +182,7 @@ def _requests(draw):
         {
             "request_id": number,
             "requested_at": draw.choice(TRICKY_TIMES),
-            "customer_id": draw.choice([None, "", known[1], known[1], f"{known[2]}.0", f" {draw.choice(known)}\t"]),
+            "customer_id": draw.choice([None, "", known[1], known[1], f"{known[2]}.0", f"\xa0{draw.choice(known)}\t"]),
         }
         for number in range(600)
     ]
@@ -184,7 +194,13 @@ def _saved_forecasts(draw):
     days = [(date(2011, 12, 20) + timedelta(days=day)).isoformat() for day in range(0, 120, 2)]
     kinds = {1: ["actual"] * 15 + ["forecast"] * 45, 2: ["actual"] * 9, 3: ["forecast"] * 2, 4: ["other"]}
     dated = [(series, day, kind) for series, row_types in kinds.items() for day, kind in zip(days, row_types)]
-    undated = [(1, "2011-02-30", "forecast"), (1, "2011-1-5", "actual"), (5, "2011-13-01", "actual"), (5, "", "forecast")]
+    undated = [
+        (1, "2011-02-30", "forecast"),
+        (1, "2011-1-5", "actual"),
+        (1, " 2011-12-20", "actual"),
+        (5, "2011-13-01", "actual"),
+        (5, "", "forecast"),
+    ]
     return [
         {"series_id": series, "ds": day, "row_type": kind}
         | {name: draw.choice(cells) for name in ("y_actual", *tables.PREDICTIONS)}
@@ -194,15 +210,20 @@ def _saved_forecasts(draw):
 
 def _metric_logs(draw):
     def metric():
-        names = {"model": draw.choice([None, "a", "a", "A"]), "metric": draw.choice([None, "auc_roc", "mape", "silhouette", "f1"])}
-        return names | draw.choice([{}, {"value": None}, *[{"value": value} for value in (0.35, 0.8, 15, 15.01, -1e-7)]])
+        logged = {
+            "model": draw.choice([None, "a", "a", "A"]),
+            "metric": draw.choice([None, "auc_roc", "mape", "silhouette", "f1"]),
+        }
+        return logged | draw.choice([{}, *[{"value": value} for value in (None, 0.35, 0.8, 15, 15.01, -1e-7)]])
 
     def entry():
-        time = draw.choice([None, "soon", "2011-03-13T02:30:00", "2011-03-13T02:30:00.000000", "2011-05-01T10:00:00.25"])
+        readable = ["2011-03-13T02:30:00", "2011-03-13T02:30:00.000000", "2011-05-01T10:00:00.25"]
+        time = draw.choice([None, "soon", *readable])
         return {"timestamp": time, "note": {"extra": [1]}, "metrics": [metric() for _ in range(draw.randrange(6))]}
 
     whole = json.dumps([entry(), {}, {"metrics": None}, None, 7, *[entry() for _ in range(60)]], indent=2)
     lone = json.dumps({"timestamp": "2011-01-01T00:00:00", "metrics": [{"model": "m", "metric": "mape", "value": 1}]})
     mistyped = lone.replace("1}", '"high"}, {"metric": "f1", "value": 2}')
-    texts = [whole, f" \n[{lone}]\n", f"[{mistyped}]", "[]", None, "", "null", lone, whole[:-2], f"[{lone}] x", f"[{lone}][]"]
+    texts = [whole, f" \n[{lone}]\n", f"[{mistyped}]", "[]"]
+    texts += [None, "", "null", lone, whole[:-2], f"[{lone}] x", f"[{lone}][]"]
     return [{"log_id": number, "log_text": text} for number, text in enumerate(texts)]

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tillworks.session import build_session
+from tillworks.session import build_session, configured
 from tillworks.sources.store import Store
 
 
@@ -44,15 +45,8 @@ def store(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture

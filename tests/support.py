@@ -3,8 +3,10 @@
 import io
 import math
 import zipfile
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 import duckdb
@@ -20,7 +22,8 @@ def run_sql(statement, folder):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order and up to floating-point noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
@@ -45,6 +48,12 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def to_pandas(frame):
     return frame.toArrow().to_pandas()
 
@@ -88,12 +97,9 @@ def workbook(sheets, shared_strings=(), styles=None, properties=""):
     if shared_strings:
         parts["xl/sharedStrings.xml"] = f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared_strings)}</sst>"
     for name, sheet in sheets.items():
-        body = "".join(
-            f'<row r="{number}">{"".join(_cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row))}</row>'
-            for number, row in enumerate(sheet, start=1)
-            if row
-        )
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
+        body = "".join(_row(number, row) for number, row in enumerate(sheet, start=1) if row)
+        part = f"xl/worksheets/sheet{numbers[name]}.xml"
+        parts[part] = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -102,6 +108,11 @@ def workbook(sheets, shared_strings=(), styles=None, properties=""):
     return content.getvalue()
 
 
+def _row(number, values):
+    cells = (_cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, values))
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
+
 def _cell(address, value):
     if value is None:
         return ""

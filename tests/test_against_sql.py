@@ -1,8 +1,10 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 from tillworks.plans import (
     churn,
     churn_sql,
@@ -105,4 +107,6 @@ def test_query_agrees_with_sql(spark, datasets, configure, query, dataset):
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     folder = datasets[dataset]
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(STATEMENTS[query], folder))
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[query], folder))

@@ -15,7 +15,7 @@ from tillworks.plans.customers_sql import CUSTOMER_RFM
 from tillworks.settings import Boosting, Settings
 from tillworks.sources.logs import read_run_log
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CHURN, INVOICE_LINES
+from tillworks.sources.tables import CHURN, INVOICE_LINES, RFM
 
 # For tests of the plumbing around a model, where its size does not matter.
 FEW_TREES = Settings(boosting=Boosting(trees=8))
@@ -78,7 +78,8 @@ def expected_margin(tree, node, customer, known):
         return node["prediction"]
     children, feature = [tree[node["leftChild"]], tree[node["rightChild"]]], node["split"]["featureIndex"]
     if feature in known:
-        return expected_margin(tree, children[int(customer[feature] > node["split"]["leftCategoriesOrThreshold"][0])], customer, known)
+        goes_right = customer[feature] > node["split"]["leftCategoriesOrThreshold"][0]
+        return expected_margin(tree, children[int(goes_right)], customer, known)
     margins = [expected_margin(tree, child, customer, known) for child in children]
     return np.average(margins, weights=[child["impurityStats"][0] for child in children])
 
@@ -126,29 +127,44 @@ def test_a_saved_model_scores_new_customers(spark, datasets):
 
 def test_boosting_does_not_depend_on_how_its_input_is_laid_out(spark, datasets):
     examples = training.churn_examples(rfm_table(Store(spark, datasets["small"]).read(INVOICE_LINES)))
-    models = [churn.train_boosted(examples.repartition(parts), ["frequency", "monetary"], Boosting(trees=3)) for parts in (2, 5)]
+    layouts = [examples.repartition(parts) for parts in (2, 5)]
+    models = [churn.train_boosted(layout, ["frequency", "monetary"], Boosting(trees=3)) for layout in layouts]
     assert rows(models[0].score(examples)) == rows(models[1].score(examples))
 
 
 @pytest.mark.parametrize("dataset", ["medium", "awkward"])
 def test_the_baseline_reaches_the_optimum_of_its_objective(spark, datasets, dataset):
-    scored = to_pandas(plans.churn_logistic(spark, datasets[dataset])).merge(run_sql(CUSTOMER_RFM, datasets[dataset]).to_pandas())
+    customers = run_sql(CUSTOMER_RFM, datasets[dataset]).to_pandas()
+    scored = to_pandas(plans.churn_logistic(spark, datasets[dataset])).merge(customers)
     assert_fifth_of_each_class_is_held_out(scored)
     inputs, train = brute_force.model_inputs(scored, churn.FEATURES), (scored.split == "train").to_numpy()
     inputs = brute_force.standardize(inputs, like=inputs[train])
     intercept, coefficients = brute_force.balanced_logistic(inputs[train], scored.churned.to_numpy()[train])
-    assert scored.churn_prob.to_numpy() == pytest.approx(1 / (1 + np.exp(-intercept - inputs @ coefficients)), abs=0.005)
-    assert scored.test_auc.unique() == pytest.approx([brute_force.auc(scored.churned[~train], scored.churn_prob[~train])])
+    optimum = 1 / (1 + np.exp(-intercept - inputs @ coefficients))
+    assert scored.churn_prob.to_numpy() == pytest.approx(optimum, abs=0.005)
+    test = scored[~train]
+    assert scored.test_auc.unique() == pytest.approx([brute_force.auc(test.churned, test.churn_prob)])
 
 
 @pytest.mark.parametrize(("churn_days", "label"), [(1, 1), (10_000, 0)])
 def test_with_a_single_class_that_class_is_the_answer(spark, store, datasets, churn_days, label):
     scored = plans.churn_scores(spark, datasets["small"], store.root, Settings(churn_days=churn_days))
     baseline = churn.LinearModel.load(spark, store.path(training.CHURN_BASELINE))
-    assert set(rows(scored, "churned", "churn_prob")) == set(rows(baseline.score(store.read(CHURN)), "churned", "churn_prob")) == {(label, label)}
+    for answers in (scored, baseline.score(store.read(CHURN))):
+        assert set(rows(answers, "churned", "churn_prob")) == {(label, label)}
     assert {feature["importance"] for feature in store.reported("churn_feature_importance")} == {0}
 
 
+@pytest.mark.parametrize("recencies", [[], [1, 200]])
+def test_the_churn_job_copes_with_next_to_no_customers(spark, store, recencies):
+    customers = [(str(days), days, 1, 1.0, 1, 1, 1, "111", 3, "Hibernating") for days in recencies]
+    # With so few rows, some of the trees draw none of them.
+    settings = Settings(boosting=Boosting(trees=12, row_sampling=0.5))
+    scored = training.score_churn(store, spark.createDataFrame(customers, RFM.schema), settings)
+    assert scored.where("churn_prob BETWEEN 0 AND 1").count() == len(recencies)
+    assert all(math.isfinite(feature["importance"]) for feature in store.reported("churn_feature_importance"))
+
+
 @pytest.mark.parametrize("dataset", ["medium", "awkward"])
 def test_the_forward_looking_model_sees_nothing_after_the_cutoff(spark, datasets, dataset):
     lines = pd.read_parquet(f"{datasets[dataset]}/invoice_lines.parquet")

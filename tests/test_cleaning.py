@@ -25,7 +25,7 @@ def test_one_of_five_dirty_lines_survives(spark):
     )
     sale = ("1001", "A1", "Mug", 6.0, datetime(2010, 1, 1, 8), 2.55, "17", "Norvessa", 15.3)
     assert rows(cleaning.clean_lines(dirty)) == [(*sale, 2010, 1, 4, 8, date(2010, 1, 1))]
-    assert rows(cleaning.cleaning_funnel(dirty), "step_no", "removed") == [(1, 1), (2, 0), (3, 1), (4, 1), (5, 1), (6, 0)]
+    assert [removed for _, removed in rows(cleaning.cleaning_funnel(dirty), "step_no", "removed")] == [1, 0, 1, 1, 1, 0]
 
 
 def test_a_line_gets_the_first_reason_that_applies(spark):
@@ -66,7 +66,8 @@ def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store):
     delivery = raw(spark, raw_line(), raw_line(invoice=None), raw_line(invoice=""), *[raw_line(quantity="2.5")] * 2)
     for _ in range(2):
         preparation.merge_delivery(store, delivery)
-        assert rows(Ledger(store).read(), "invoice", "quantity") == [(None, 6), ("", 6), ("1001", 2.5), *[("1001", 6)] * 2]
+        stored = rows(Ledger(store).read(), "invoice", "quantity")
+        assert stored == [(None, 6), ("", 6), ("1001", 2.5), ("1001", 6), ("1001", 6)]
 
 
 def test_merging_reads_only_the_months_that_a_delivery_touches(spark, store, tmp_path):

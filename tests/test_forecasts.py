@@ -82,7 +82,8 @@ def test_predictions_equal_those_from_the_full_covariance_matrix():
 
     surprises = moving_average - [expected(day) for day in days[:-1]]
     assert found.fitted == pytest.approx(values[-len(surprises) :] - surprises)
-    tomorrow = arima.project(found.ar_weights[None], found.ma_weights[None], values[None, :-17:-1], found.shocks[None, :-9:-1], 1)
+    state = (found.ar_weights, found.ma_weights, values[:-17:-1], found.shocks[:-9:-1])
+    tomorrow = arima.project(*[part[None] for part in state], days=1)
     assert tomorrow[0, 0] == pytest.approx(found.ar_weights @ values[:-17:-1] + expected(days[-1]))
 
 
@@ -95,14 +96,19 @@ def test_every_outlet_gets_a_forecast_that_its_saved_model_reproduces(spark, sto
     found = plans.outlet_forecasts(spark, datasets[dataset], store.root)
     pairs = checked_forecasts(to_pandas(found), "outlet_id", outlet_histories(datasets[dataset]))
     for history, predicted in pairs:
-        assert set(predicted.model_type) == {"SARIMA" if len(history) >= 28 else "ARIMA" if len(history) >= 7 else "none"}
+        model_type = "SARIMA" if len(history) >= 28 else "ARIMA" if len(history) >= 7 else "none"
+        assert set(predicted.model_type) == {model_type}
     assert np.nanmedian([weekday_gap(*pair) for pair in pairs if len(pair[0]) >= 112]) <= 0.15
     saved = spark.read.parquet(store.path(f"{plans.OUTLET_MODELS}.parquet"))
     assert rows(forecasting.forecast(saved, plans.OUTLET)) == rows(found)
 
 
 def test_a_series_that_breaks_the_arithmetic_fails_alone(spark):
-    days = [(key, date(2011, 1, 1) + timedelta(days=day), scale * (day * day % 5)) for key, scale in enumerate([1.0, 1e300]) for day in range(40)]
+    days = [
+        (key, date(2011, 1, 1) + timedelta(days=day), scale * (day * day % 5))
+        for key, scale in enumerate([1.0, 1e300])
+        for day in range(40)
+    ]
     models = forecasting.fit_models(spark.createDataFrame(days, "key int, ds date, y double"), ["key"])
     assert rows(models, "key", "model_type") == [(0, "SARIMA"), (1, "none")]
 
@@ -131,10 +137,12 @@ def test_best_sellers_are_forecast(spark, datasets):
 def test_diagnostics_are_logged_and_beat_repeating_last_week(spark, store, datasets):
     found = to_pandas(plans.forecast_diagnostics(spark, datasets["medium"], store.root)).set_index("outlet_id")
     histories = outlet_histories(datasets["medium"])
-    assert found.train_days.to_dict() == pd.read_parquet(f"{datasets['medium']}/outlet_days.parquet").outlet_id.value_counts().to_dict()
+    reported = pd.read_parquet(f"{datasets['medium']}/outlet_days.parquet")
+    assert found.train_days.to_dict() == reported.outlet_id.value_counts().to_dict()
     assert found.span_days.to_dict() == {key: len(history) for key, history in histories.items()}
     assert read_run_log(store).count() == len(found)
-    naive = {key: 100 * (days.diff(7).abs() / days)[days > 0].mean() for key, days in histories.items() if len(days) >= 112}
+    long_enough = {key: days for key, days in histories.items() if len(days) >= 112}
+    naive = {key: 100 * (days.diff(7).abs() / days)[days > 0].mean() for key, days in long_enough.items()}
     assert 0.5 <= (found.train_mape / pd.Series(naive)).median() <= 1
 
 
@@ -154,7 +162,8 @@ def test_the_backtest_beats_the_naive_guess_and_its_intervals_hold(spark, datase
 
 def test_held_out_values_change_no_prediction(spark):
     values = 100 + simulate(0.2, 0.0, -0.8, -0.9, days=90)
-    days = spark.createDataFrame([(date(2011, 1, 1) + timedelta(days=day), float(y)) for day, y in enumerate(values)], "ds date, y double")
+    dated = [(date(2011, 1, 1) + timedelta(days=day), float(y)) for day, y in enumerate(values)]
+    days = spark.createDataFrame(dated, "ds date, y double")
     changed = days.withColumn("y", F.when(F.col("ds") > date(2011, 3, 3), 0.0).otherwise(F.col("y")))
     first, second = (rows(forecasting.backtest(frame), "ds", "y_naive", *PREDICTIONS) for frame in (days, changed))
     assert first == second and len(first) == 28
@@ -170,10 +179,11 @@ def test_the_revenue_timeline_is_sparse_history_and_then_the_forecast(spark, sto
     assert weekday_gap(dense(daily), predicted) <= 0.5
 
     run = read_run_log(store).first()
-    assert (run.params["model_type"], run.params["horizon_days"], run.params["train_days"]) == ("SARIMA", "90", str(len(daily)))
+    assert run.params.items() >= {"model_type": "SARIMA", "horizon_days": "90", "train_days": str(len(daily))}.items()
     assert run.metrics["train_mape"] > 0
     assert spark.read.parquet(store.path(f"{training.REVENUE_MODEL}.parquet")).count() == 1
-    assert rows(forecast_reports.next_days(store.read(FORECAST), days=7), "total") == [(round(predicted.yhat[:7].sum(), 2),)] * 7
+    next_week = forecast_reports.next_days(store.read(FORECAST), days=7)
+    assert rows(next_week, "total") == [(round(predicted.yhat[:7].sum(), 2),)] * 7
 
 
 def test_timelines_with_fitted_values_feed_the_error_report(spark, datasets):

@@ -19,7 +19,7 @@ def check(spark, expression, expected, data_type="string"):
 
 def test_stripping_removes_all_outer_white_space_and_nothing_else(spark):
     padded = {f"{space}a b{space}": "a b" for space in text.WHITE_SPACE}
-    check(spark, text.stripped, padded | {"​a": "​a", " \t": "", None: None})
+    check(spark, text.stripped, padded | {"\u200ba": "\u200ba", " \t": "", None: None})
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -31,7 +31,10 @@ def test_only_finite_decimals_are_numbers(spark, configure, ansi):
 
 
 def test_only_real_times_are_parsed(spark):
-    good = {"2011-03-13 02:30": datetime(2011, 3, 13, 2, 30), " 2012-02-29 23:59:59 ": datetime(2012, 2, 29, 23, 59, 59)}
+    good = {
+        "2011-03-13 02:30": datetime(2011, 3, 13, 2, 30),
+        " 2012-02-29 23:59:59 ": datetime(2012, 2, 29, 23, 59, 59),
+    }
     bad = ["2011", "2011-01-01", "2011-02-29 10:00", "2011-01-01 24:00", "2011-01-01 10:00:60", "0000-01-01 00:00"]
     check(spark, text.parse_timestamp, good | dict.fromkeys([*bad, "2011-01-01 10:00:00Z", "2011-01-01 10:00:00.5"]))
 
@@ -51,7 +54,9 @@ def test_means_are_rounded_from_their_exact_value(spark):
     pairs = [(total, count) for total in [*range(60), 10**14 + 1, 10**14 + 15] for count in (1, 2, 3, 4, 20)]
     total, count = F.col("total"), F.col("count")
     means = spark.createDataFrame(pairs, "total long, count long").select(
-        numbers.rounded_mean(total, count, 1), numbers.rounded_mean_money(total, count, 1), numbers.rounded_mean_money(total, count)
+        numbers.rounded_mean(total, count, 1),
+        numbers.rounded_mean_money(total, count, 1),
+        numbers.rounded_mean_money(total, count),
     )
     exact = [Fraction(*pair) for pair in pairs]
     expected = [(float(round(mean, 1)), float(round(mean / 100, 1)), float(round(mean / 100, 2))) for mean in exact]

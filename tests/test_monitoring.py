@@ -24,11 +24,16 @@ def test_equal_shifted_constant_and_empty_sides(spark, many_partitions):
 
 @pytest.mark.parametrize(
     ("earlier", "later", "expected"),
-    [([0] * 5, [1] * 5, (np.log(2) ** 0.5, 10.0, True)), ([1, 1], [1], (0.0, 0.0, False)), ([0, 1], [None], (None,) * 3)],
+    [
+        ([0] * 5, [1] * 5, (np.log(2) ** 0.5, 10.0, True)),
+        ([1, 1], [1], (0.0, 0.0, False)),
+        ([0, 1], [None], (None, None, None)),
+    ],
 )
 def test_label_drift_at_its_extremes(spark, earlier, later, expected):
     sides = [spark.createDataFrame([(label,) for label in labels], "churned int") for labels in (earlier, later)]
-    assert rows(drift.label_drift(drift.as_sides(*sides)), "js_distance", "chi_square", "drifted") == [pytest.approx(expected)]
+    found = drift.label_drift(drift.as_sides(*sides))
+    assert rows(found, "js_distance", "chi_square", "drifted") == [pytest.approx(expected)]
 
 
 def test_a_single_customer_is_on_the_current_side(spark):
@@ -56,7 +61,8 @@ def test_monitoring_stores_the_chosen_reports(spark, store, datasets):
 
 
 def test_monitoring_skips_what_the_columns_do_not_allow(spark, store, datasets):
-    store.save("scored_customers", Store(spark, datasets["small"]).customers().drop("churned", "rfm_total", "cluster_no"))
+    customers = Store(spark, datasets["small"]).customers()
+    store.save("scored_customers", customers.drop("churned", "rfm_total", "cluster_no"))
     reports = monitoring.monitor(store, store)
     assert list(reports) == ["feature_drift", "feature_profile"]
     assert rows(reports["feature_drift"], "feature") == [("churn_prob",), ("frequency",), ("monetary",), ("recency",)]

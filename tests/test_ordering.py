@@ -39,7 +39,8 @@ def test_percentiles_interpolate_linearly(spark, size):
 
 def test_running_totals_carry_over_partitions_within_each_group(spark):
     draw = random.Random(2)
-    data = [(draw.choice(["big", "big", None, f"small {value % 40}"]), value, draw.randrange(5)) for value in range(500)]
+    kinds = [draw.choice(["big", "big", None, f"small {value % 40}"]) for value in range(500)]
+    data = [(kind, value, draw.randrange(5)) for value, kind in enumerate(kinds)]
     frame = spark.createDataFrame(data, "kind string, value int, weight int")
     expected = [
         (value, sum(w for k, v, w in data if k == kind and v < value), sum(w for k, _, w in data if k == kind))

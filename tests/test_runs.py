@@ -76,7 +76,14 @@ def test_a_failed_step_stops_the_run_and_is_replaced_on_resuming(spark, store, d
 
 @pytest.mark.parametrize(
     ("step", "needed"),
-    [("clean", "ingest"), ("features", "clean"), ("forecasting", "features"), ("churn", "features"), ("inventory", "clean")],
+    [
+        ("clean", "ingest"),
+        ("features", "clean"),
+        ("segmentation", "features"),
+        ("forecasting", "features"),
+        ("churn", "features"),
+        ("inventory", "clean"),
+    ],
 )
 def test_a_step_without_its_input_names_the_step_to_run_first(store, step, needed):
     with pytest.raises(MissingInputError, match=f"Run the '{needed}' step first"):

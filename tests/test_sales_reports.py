@@ -4,7 +4,14 @@ import pytest
 from tests.support import to_pandas
 from tillworks.plans import sales
 
-FILTERED = (sales.monthly_revenue, sales.weekday_revenue, sales.seasonality_matrix, sales.top_products, sales.top_countries)
+FILTERED = (
+    sales.monthly_revenue,
+    sales.weekday_revenue,
+    sales.seasonality_matrix,
+    sales.top_products,
+    sales.top_countries,
+    sales.sales_kpis,
+)
 
 
 def ledger(folder):
@@ -45,7 +52,8 @@ def test_sketched_quartiles_are_values_within_one_percent_of_their_rank(spark, d
     assert len(found) == 3 * months.ngroups
     for row in found.itertuples():
         values = months.get_group(row.year_month)[row.feature]
-        assert [row.row_count, row.mean, row.min, row.max] == pytest.approx(values.agg(["size", "mean", "min", "max"]).tolist())
+        exact = values.agg(["size", "mean", "min", "max"]).tolist()
+        assert [row.row_count, row.mean, row.min, row.max] == pytest.approx(exact)
         slack = 0.01 * len(values) + 1
         for share, quartile in [(0.25, row.p25), (0.5, row.p50), (0.75, row.p75)]:
             assert (values == quartile).any()

@@ -18,7 +18,8 @@ def every_third_day(spark, values):
 
 def test_lags_count_rows_and_rolling_features_leave_out_their_own_day(spark):
     values = [float(step * step % 37) for step in range(40)]
-    found, earlier = to_pandas(series.with_features(every_third_day(spark, values))).sort_values("ds"), pd.Series(values).shift()
+    found = to_pandas(series.with_features(every_third_day(spark, values))).sort_values("ds")
+    earlier = pd.Series(values).shift()
     for width in (7, 14, 28):
         assert found[f"lag_{width}d"].tolist() == pytest.approx(pd.Series(values).shift(width).tolist(), nan_ok=True)
         for statistic in ("mean", "std", "max"):
@@ -70,8 +71,9 @@ def test_fractional_units_are_kept(sales):
 
 
 def test_the_stock_job_takes_its_settings_and_writes_in_order(spark, store, datasets, tmp_path, many_partitions):
-    plan = inventory_plans.inventory_plan(spark, datasets["small"], store.root, Settings(lead_time_days=14, service_level=0.99))
-    scenario = inventory_plans.reorder_scenarios(spark, datasets["small"]).where("lead_time_days = 14 AND service_pct = 99")
+    folder, settings = datasets["small"], Settings(lead_time_days=14, service_level=0.99)
+    plan = inventory_plans.inventory_plan(spark, folder, store.root, settings)
+    scenario = inventory_plans.reorder_scenarios(spark, folder).where("lead_time_days = 14 AND service_pct = 99")
     assert rows(plan, "stock_code", "reorder_point") == rows(scenario, "stock_code", "reorder_point")
     assert rows(store.read(INVENTORY)) == rows(plan)
     assert {tier["risk_tier"] for tier in store.reported("inventory_tiers")} == {"All", *inventory.TIERS}
@@ -84,7 +86,8 @@ def test_the_stock_job_takes_its_settings_and_writes_in_order(spark, store, data
 def test_the_risk_list_takes_any_case_and_falls_back_to_demand(sales):
     plan = inventory.stock_levels(sales)
     listed = inventory_reports.risk_list(plan, "LOW", limit=1, sort="colour")
-    assert rows(listed, "stock_code", "total_skus", "high_risk_count", "matched_count", "returned_count") == [("C", 5, 2, 2, 1)]
+    counts = ("total_skus", "high_risk_count", "matched_count", "returned_count")
+    assert rows(listed, "stock_code", *counts) == [("C", 5, 2, 2, 1)]
     for limit in (0, 1001):
         with pytest.raises(ValueError, match="between 1 and 1000"):
             inventory_reports.risk_list(plan, limit=limit)

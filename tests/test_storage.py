@@ -51,7 +51,8 @@ def test_the_richest_customer_table_is_read(spark, store):
 
 
 def test_columns_that_a_delivered_table_lacks_are_absent_rather_than_null(spark, store):
-    store.save("scored_customers", spark.createDataFrame([("a", 1, "x")], "customer_id string, recency long, other string"))
+    delivered = spark.createDataFrame([("a", 1, "x")], "customer_id string, recency long, other string")
+    store.save("scored_customers", delivered)
     assert store.customers().columns == ["customer_id", "recency"]
 
 
@@ -82,7 +83,8 @@ def test_the_run_log_only_grows(spark, store):
     logs.log_run(store, "single", {"k": 6}, {"score": 0.5})
     logs.log_runs(store, "many", spark.createDataFrame([(1, 0.1), (2, None)], "k int, score double"), ["score"])
     logged = logs.read_run_log(store).where("run_ts IS NOT NULL")
-    assert rows(logged, "model", "params.k", "metrics.score") == [("many", "1", 0.1), ("many", "2", None), ("single", "6", 0.5)]
+    expected = [("many", "1", 0.1), ("many", "2", None), ("single", "6", 0.5)]
+    assert rows(logged, "model", "params.k", "metrics.score") == expected
 
 
 def test_the_metrics_log_takes_in_an_older_log_file(store):

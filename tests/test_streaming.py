@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +14,23 @@ from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
 from tillworks.streaming import jobs, runner
 
+
+def read_ledger(store):
+    return Ledger(store).read().drop("year_month")
+
+
+# Each job with its input table, how its output is read, and the statement that gives the same from all input at once.
 CASES = {
-    "ledger": (jobs.keep_ledger, "raw_lines", lambda store: Ledger(store).read().drop("year_month"), intake_sql.DISTINCT_SALES),
+    "ledger": (jobs.keep_ledger, "raw_lines", read_ledger, intake_sql.DISTINCT_SALES),
     "country_days": (jobs.keep_country_days, "invoice_lines", jobs.COUNTRY_DAYS.read, streams_sql.COUNTRY_DAYS),
     "customers": (jobs.keep_customer_totals, "invoice_lines", jobs.CUSTOMER_TOTALS.read, streams_sql.CUSTOMER_TOTALS),
     "reorder_points": (jobs.keep_reorder_points, "invoice_lines", jobs.REORDER_POINTS.read, streams_sql.REORDER_POINTS),
-    "requests": (jobs.keep_requests_by_risk, "churn_requests", jobs.REQUESTS_BY_RISK.read, streams_sql.REQUESTS_BY_RISK),
+    "requests": (
+        jobs.keep_requests_by_risk,
+        "churn_requests",
+        jobs.REQUESTS_BY_RISK.read,
+        streams_sql.REQUESTS_BY_RISK,
+    ),
 }
 
 
@@ -59,3 +71,12 @@ def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, store, da
     first = rows(streams.stream_churn_requests(spark, datasets["small"], store.root))
     assert rows(streams.stream_churn_requests(spark, datasets["small"], store.root)) == first
     assert len(list(tmp_path.glob("store/requests_by_risk/*-changes"))) == 3
+
+
+def test_on_a_cluster_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, store, datasets, monkeypatch):
+    monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
+    before = spark.conf.getAll
+    found = streams.stream_customer_totals(spark, datasets["small"], store.root)
+    assert_same_rows(found.toArrow(), run_sql(streams_sql.CUSTOMER_TOTALS, datasets["small"]))
+    assert "RocksDB" in Path(store.path("stream_progress", "customer_totals", "offsets", "0")).read_text()
+    assert spark.conf.getAll == before

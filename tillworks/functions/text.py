@@ -1,15 +1,16 @@
 """Trimming and strict parsing of text cells. A cell that cannot be parsed becomes null."""
 
 import math
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, column
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+# The characters with Unicode's White_Space property: six controls, and the separators, of which U+3000 is the last.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if unicodedata.category(character).startswith("Z")
 )
 
 # Spark's casts are lenient ('1d', 'NaN', a bare year), so a cell must have one of these shapes first.
@@ -37,8 +38,8 @@ def parse_number(text: ColumnOrName) -> Column:
 
 
 def parse_date(text: ColumnOrName) -> Column:
-    """A real ``yyyy-MM-dd`` day."""
-    return _parse(text, DATE, "date")
+    """A real ``yyyy-MM-dd`` day. Days serve as keys, so a padded one is not taken for its unpadded twin."""
+    return F.when(column(text).rlike(rf"\A{DATE}\z"), column(text).try_cast("date"))
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:

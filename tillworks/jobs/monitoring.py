@@ -104,7 +104,9 @@ def _forecast_mape(source: Store) -> float | None:
     timelines = source.read_first(tables.FORECAST, tables.SAVED_FORECASTS)
     if _has(timelines, "ds", "row_type"):
         timelines = forecast_reports.parse_timelines(timelines)
-    return forecast_reports.fit_error(timelines).first()["mape"] if _has(timelines, "type", "y_actual", "yhat") else None
+    if not _has(timelines, "type", "y_actual", "yhat"):
+        return None
+    return forecast_reports.fit_error(timelines).first()["mape"]
 
 
 def _silhouette(source: Store) -> float | None:

@@ -82,9 +82,7 @@ def score_churn(store: Store, rfm: DataFrame, settings: Settings = Settings()) -
 def forecast_revenue(store: Store, daily: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Forecast the total daily revenue, and store history and forecast as one timeline."""
     model = fit_series(store, REVENUE_MODEL, daily, (), settings.horizon_days)
-    days = forecasting.timeline(daily, model, days=settings.horizon_days)
-    # The calendar bounds a single timeline, so it makes one file.
-    return store.write(FORECAST, days.repartition(1).sortWithinPartitions("ds"))
+    return store.write(FORECAST, forecasting.timeline(daily, model, days=settings.horizon_days).orderBy("ds"))
 
 
 def fit_series(

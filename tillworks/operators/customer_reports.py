@@ -135,7 +135,8 @@ def churn_answers(customers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
 
 def answer_requests(requests: DataFrame, customers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """One answer per distinct request. Ids match once trimmed; an unknown one has ``found`` false and nulls."""
-    asked = materialize(requests.select("request_id", "customer_id").distinct().withColumn("id", stripped("customer_id")))
+    distinct = requests.select("request_id", "customer_id").distinct()
+    asked = materialize(distinct.withColumn("id", stripped("customer_id")))
     answers = churn_answers(customers, churn_days).withColumnRenamed("customer_id", "id")
     answered = salted_lookup(asked, answers, key="id", row_id="request_id")
     found = F.col("risk_level").isNotNull().alias("found")

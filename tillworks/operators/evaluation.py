@@ -88,7 +88,12 @@ def class_report(scored: DataFrame) -> DataFrame:
     total = negatives + positives
     macro = {name: (stayed[name] + churned[name]) / 2 for name in stayed}
     weighted = {name: ratio_or_zero(stayed[name] * negatives + churned[name] * positives, total) for name in stayed}
-    lines = [("0", stayed, negatives), ("1", churned, positives), ("macro avg", macro, total), ("weighted avg", weighted, total)]
+    lines = [
+        ("0", stayed, negatives),
+        ("1", churned, positives),
+        ("macro avg", macro, total),
+        ("weighted avg", weighted, total),
+    ]
     report = [F.struct(*named(label=F.lit(label), **measures, support=support)) for label, measures, support in lines]
     return confusion_counts(scored).select(F.inline(F.array(*report)), _accuracy().alias("accuracy"))
 

@@ -24,7 +24,8 @@ def flatten_logs(logs: DataFrame) -> DataFrame:
     """One row per logged metric, with its place in the log and whether it met its target."""
     entries = logs.select("log_id", F.posexplode(_entries()).alias("entry_at", "entry"))
     entries = entries.withColumn("entry", F.from_json("entry", _ENTRY, _STRICT))
-    timed = entries.select("log_id", "entry_at", parse_iso_timestamp("entry.timestamp").alias("run_ts"), "entry.metrics")
+    run_ts = parse_iso_timestamp("entry.timestamp").alias("run_ts")
+    timed = entries.select("log_id", "entry_at", run_ts, "entry.metrics")
     metrics = timed.select("*", F.posexplode("metrics").alias("metric_at", "logged"))
     places = named(entry_no=F.col("entry_at") + 1, metric_no=F.col("metric_at") + 1)
     history = metrics.withColumn("logged", F.from_json("logged", _METRIC, _STRICT)).select(

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
@@ -55,7 +55,7 @@ def sketched_overview(lines: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(key).isNotNull(), F.xxhash64(key)), SKETCH_PRECISION).alias(name)
         for name, key in counted.items()
     ]
-    months = lines.groupBy(month_of("invoice_ts").alias("month")).agg(F.count("*").alias("lines"), _revenue(), *sketches)
+    months = _by_month(lines).agg(F.count("*").alias("lines"), _revenue(), *sketches)
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     periods = months.rollup("month").agg(*named(lines=F.sum("lines"), revenue=sum_money("revenue")), *estimates)
     return periods.select(F.coalesce(month_label("month"), F.lit(ALL)).alias("period"), "lines", "revenue", *counted)
@@ -78,7 +78,7 @@ def sketched_line_profile(lines: DataFrame, measures: Sequence[str] = LINE_MEASU
             max=F.max(value),
         )
         profiles.append(F.struct(*figures))
-    months = lines.groupBy(month_of("invoice_ts").alias("month")).agg(F.array(*profiles).alias("profiles"))
+    months = _by_month(lines).agg(F.array(*profiles).alias("profiles"))
     return months.select(month_label("month").alias("year_month"), F.inline("profiles"))
 
 
@@ -106,7 +106,7 @@ def kpis_by_filter(lines: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(lines: DataFrame) -> DataFrame:
-    months = lines.groupBy(month_of("invoice_ts").alias("month")).agg(_revenue())
+    months = _by_month(lines).agg(_revenue())
     return months.select(month_label("month").alias("year_month"), "revenue")
 
 
@@ -117,7 +117,7 @@ def revenue_by_weekday(lines: DataFrame) -> DataFrame:
 
 def revenue_matrix(lines: DataFrame) -> DataFrame:
     """Revenue with a row per year and the columns ``m01`` to ``m12``; months without sales are 0."""
-    months = lines.groupBy(month_of("invoice_ts").alias("month")).agg(_revenue())
+    months = _by_month(lines).agg(_revenue())
     cells = [
         or_zero(F.max(F.when(F.month("month") == month, F.col("revenue")))).alias(f"m{month:02d}")
         for month in range(1, 13)
@@ -148,5 +148,9 @@ def filter_choices(**dimensions: DataFrame) -> DataFrame:
     return numbered.select("dimension", "value", (F.col("values_before") + 1).cast("int").alias("position"))
 
 
+def _by_month(lines: DataFrame) -> GroupedData:
+    return lines.groupBy(month_of("invoice_ts").alias("month"))
+
+
 def _revenue() -> Column:
     return sum_money("line_total").alias("revenue")

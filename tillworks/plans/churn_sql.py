@@ -16,7 +16,8 @@ FROM ({CUSTOMER_MEASURES}) LEFT JOIN ({commonest("customer_id", "country")}) USI
 
 def _rank_sum_auc(rank: str) -> str:
     """The Mann-Whitney form of the AUC, from mid-ranks."""
-    return f"(sum({rank} * churned) - sum(churned) * (sum(churned) + 1) / 2) / nullif(sum(churned) * sum(1 - churned), 0)"
+    wins = f"sum({rank} * churned) - sum(churned) * (sum(churned) + 1) / 2"
+    return f"({wins}) / nullif(sum(churned) * sum(1 - churned), 0)"
 
 
 ROC_AUC = f"""
@@ -62,7 +63,7 @@ CHURN_ANSWERS = f"""
 WITH known AS (SELECT *, coalesce(churn_prob, (recency >= 90)::INT) AS chance FROM scored_customers)
 SELECT request_id, asked.customer_id, known.customer_id IS NOT NULL AS found, chance AS churn_prob,
        (chance >= 0.5)::INT AS churn_label,
-       CASE WHEN chance >= 0.8 THEN 'High' WHEN chance >= 0.5 THEN 'Medium' WHEN chance < 0.5 THEN 'Low' END AS risk_level,
+       CASE WHEN chance >= 0.8 THEN 'High' WHEN chance >= 0.5 THEN 'Medium' WHEN found THEN 'Low' END AS risk_level,
        CASE WHEN found THEN coalesce(segment, 'Unknown') END AS segment, recency AS recency_days, frequency, monetary
 FROM (SELECT DISTINCT request_id, customer_id FROM churn_requests) AS asked
 LEFT JOIN known ON known.customer_id = {trimmed("asked.customer_id")}"""

@@ -86,7 +86,7 @@ SEGMENT_MIGRATION = f"""
 SELECT coalesce(earlier.segment, 'New') AS from_segment, present.segment AS to_segment, count(*) AS customers,
        {money("present.monetary")} AS monetary
 FROM ({CUSTOMER_RFM}) AS present
-LEFT JOIN ({_segmented("(FROM invoice_lines WHERE invoice_ts < TIMESTAMP '2011-06-01')")}) AS earlier USING (customer_id)
+LEFT JOIN ({_segmented("(FROM invoice_lines WHERE invoice_ts < '2011-06-01')")}) AS earlier USING (customer_id)
 GROUP BY 1, 2"""
 
 SEGMENT_DISTRIBUTION = """

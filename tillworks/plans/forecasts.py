@@ -47,7 +47,8 @@ def forecast_nonseasonal(spark: SparkSession, data_dir: str, days: int = HORIZON
 def forecast_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log for every outlet which model was fitted, on how much history, and with what in-sample error."""
     store = Store.for_output(spark, output_dir)
-    return training.diagnostics(training.fit_series(store, OUTLET_MODELS, _outlet_days(spark, data_dir), OUTLET), OUTLET)
+    models = training.fit_series(store, OUTLET_MODELS, _outlet_days(spark, data_dir), OUTLET)
+    return training.diagnostics(models, OUTLET)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ FROM ({_TYPED}) WHERE day IS NOT NULL AND row_type = 'actual' GROUP BY 1, 2"""
 
 FORECAST_MAPE = f"""
 WITH errors AS (
-    SELECT series_id, CASE WHEN row_type = 'actual' AND actual <> 0 THEN abs(actual - predicted) / abs(actual) END AS miss
+    SELECT series_id, if(row_type = 'actual' AND actual <> 0, abs(actual - predicted) / abs(actual), NULL) AS miss
     FROM ({_TYPED}))
 SELECT series_id, count(miss) AS days_used, 100 * avg(miss) AS mape, 100 * avg(miss) <= 15 AS meets_target
 FROM errors GROUP BY series_id"""

@@ -72,7 +72,8 @@ def merge_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     for year in sorted(raw.agg(F.collect_set(F.year("loaded_on"))).first()[0]):
         preparation.merge_delivery(store, raw.where(F.col("loaded_on").between(date(year, 1, 1), date(year, 12, 31))))
 
-    after = ledger.read().groupBy("year_month").agg(*named(rows_after=F.count("*"), revenue_after=sum_money("line_total")))
+    totals = named(rows_after=F.count("*"), revenue_after=sum_money("line_total"))
+    after = ledger.read().groupBy("year_month").agg(*totals)
     counts = named(rows_before=or_zero("rows_before"), rows_inserted=F.col("rows_after") - or_zero("rows_before"))
     return after.join(before, "year_month", "left").select("year_month", *counts, "rows_after", "revenue_after")
 

@@ -15,7 +15,16 @@ from tillworks.settings import Settings
 from tillworks.sources.store import Store
 from tillworks.sources.tables import INVOICE_LINES
 
-_LISTED = ("rank", "stock_code", "description", "avg_daily_demand", "safety_stock", "reorder_point", "total_sold", "risk_tier")
+_LISTED = (
+    "rank",
+    "stock_code",
+    "description",
+    "avg_daily_demand",
+    "safety_stock",
+    "reorder_point",
+    "total_sold",
+    "risk_tier",
+)
 
 
 def inventory_plan(

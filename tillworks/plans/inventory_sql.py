@@ -52,12 +52,14 @@ SELECT sort_by, row_number() OVER (PARTITION BY sort_by ORDER BY measure DESC, s
 FROM sorts QUALIFY rank <= 50"""
 
 INVENTORY_TABLE = f"""
-SELECT tier_filter, row_number() OVER (PARTITION BY tier_filter ORDER BY avg_daily_demand DESC, stock_code)::INT AS rank,
+SELECT tier_filter,
+       row_number() OVER (PARTITION BY tier_filter ORDER BY avg_daily_demand DESC, stock_code)::INT AS rank,
        {_LISTED}
 FROM (SELECT unnest([risk_tier, 'All']) AS tier_filter, * FROM ({INVENTORY_PLAN})) QUALIFY rank <= 200"""
 
 TOP_HIGH_RISK_SKUS = f"""
-SELECT row_number() OVER (ORDER BY reorder_point, stock_code)::INT AS position, stock_code, avg_daily_demand, reorder_point
+SELECT row_number() OVER (ORDER BY reorder_point, stock_code)::INT AS position,
+       stock_code, avg_daily_demand, reorder_point
 FROM (FROM ({INVENTORY_PLAN}) WHERE risk_tier = 'High' ORDER BY avg_daily_demand DESC, stock_code LIMIT 20)"""
 
 INVENTORY_WITHOUT_OUTLIERS = f"""

@@ -28,7 +28,8 @@ def _distances(sided: str, features: list[str]) -> str:
     steps AS (
         SELECT feature, lead(value, 1, value) OVER rising - value AS width,
                sum(count(a)) OVER rising AS a_so_far, sum(count(b)) OVER rising AS b_so_far
-        FROM long WHERE value IS NOT NULL GROUP BY feature, value WINDOW rising AS (PARTITION BY feature ORDER BY value)),
+        FROM long WHERE value IS NOT NULL GROUP BY feature, value
+        WINDOW rising AS (PARTITION BY feature ORDER BY value)),
     gaps AS (
         SELECT *, abs(a_so_far / nullif(reference_count, 0) - b_so_far / nullif(current_count, 0)) AS gap
         FROM sizes LEFT JOIN steps USING (feature))
@@ -45,14 +46,16 @@ WITH judged AS (
     SELECT *, if(reference_count > 1000, wasserstein >= 0.1,
                  ks_statistic > 1.358 * sqrt(1 / nullif(reference_count, 0) + 1 / nullif(current_count, 0))) AS drifted
     FROM ({_distances(_SIDED_CUSTOMERS, _FEATURES)}))
-SELECT *, (count(*) FILTER (drifted) OVER ())::INT AS drifted_features, drifted_features / 5 AS drifted_share FROM judged"""
+SELECT *, (count(*) FILTER (drifted) OVER ())::INT AS drifted_features, drifted_features / 5 AS drifted_share
+FROM judged"""
 
 SALES_LINE_DRIFT = f"""
 SELECT *, wasserstein >= 0.1 AS drifted FROM ({_distances(_SIDED_LINES, ["quantity", "price", "line_total"])})"""
 
 FEATURE_PROFILE = f"""
 WITH long AS (SELECT *, count(value) OVER (PARTITION BY side, feature, value) AS times FROM ({_CUSTOMER_VALUES}))
-SELECT side, feature, count(*) AS row_count, count(*) - count(value) AS missing, count(DISTINCT value) AS distinct_values,
+SELECT side, feature, count(*) AS row_count, count(*) - count(value) AS missing,
+       count(DISTINCT value) AS distinct_values,
        avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS p25,
        median(value) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max,
        first(value ORDER BY times DESC, value) AS most_common
@@ -62,7 +65,8 @@ TARGET_DRIFT = f"""
 WITH labelled AS (FROM ({_SIDED_CUSTOMERS}) WHERE churned IS NOT NULL),
 sides AS (
     SELECT count(*) FILTER (side = 'reference') AS reference_count, count(*) FILTER (side = 'current') AS current_count,
-           avg(churned) FILTER (side = 'reference') AS reference_rate, avg(churned) FILTER (side = 'current') AS current_rate
+           avg(churned) FILTER (side = 'reference') AS reference_rate,
+           avg(churned) FILTER (side = 'current') AS current_rate
     FROM labelled),
 counts AS (
     SELECT count(*) FILTER (side = 'reference') AS a, count(*) FILTER (side = 'current') AS b
@@ -73,10 +77,12 @@ classes AS (
            nullif((a + b) * sum(b) OVER () / sum(a + b) OVER (), 0) AS expected_b
     FROM counts),
 tests AS (
-    SELECT sqrt(abs(sum(p * ln(if(p = 0, 1, 2 * p / (p + q))) + q * ln(if(q = 0, 1, 2 * q / (p + q))))) / 2) AS js_distance,
+    SELECT sqrt(abs(sum(p * ln(if(p = 0, 1, 2 * p / (p + q))) + q * ln(if(q = 0, 1, 2 * q / (p + q))))) / 2)
+               AS js_distance,
            sum((a - expected_a) ^ 2 / expected_a + (b - expected_b) ^ 2 / expected_b) AS chi_square
     FROM classes)
-SELECT *, if(reference_count > 1000, js_distance >= 0.1, chi_square > 3.841) AS drifted FROM sides POSITIONAL JOIN tests"""
+SELECT *, if(reference_count > 1000, js_distance >= 0.1, chi_square > 3.841) AS drifted
+FROM sides POSITIONAL JOIN tests"""
 
 TARGET_CORRELATIONS = f"""
 SELECT side, feature, count(value + churned) AS pairs,

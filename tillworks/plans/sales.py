@@ -37,9 +37,9 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, data_dir: str, years: Years = None, country: str | None = None) -> DataFrame:
     """Revenue, orders, mean order value and units for every choice of the year and country filters."""
-    return sales_reports.kpis_by_filter(_sales(spark, data_dir))
+    return sales_reports.kpis_by_filter(_sales(spark, data_dir, years, country))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, years: Years = None, country: str | None = None) -> DataFrame:
@@ -52,7 +52,9 @@ def weekday_revenue(spark: SparkSession, data_dir: str, years: Years = None, cou
     return sales_reports.revenue_by_weekday(_sales(spark, data_dir, years, country))
 
 
-def seasonality_matrix(spark: SparkSession, data_dir: str, years: Years = None, country: str | None = None) -> DataFrame:
+def seasonality_matrix(
+    spark: SparkSession, data_dir: str, years: Years = None, country: str | None = None
+) -> DataFrame:
     """Revenue laid out as years by months."""
     return sales_reports.revenue_matrix(_sales(spark, data_dir, years, country))
 

@@ -14,7 +14,8 @@ def _top(dimension: str, limit: int) -> str:
 
 OVERVIEW_KPIS = f"""
 SELECT coalesce({money("line_total")}, 0) AS revenue, count(DISTINCT invoice) AS orders,
-       count(DISTINCT customer_id) AS customers, count(DISTINCT stock_code) AS skus, count(DISTINCT country) AS countries
+       count(DISTINCT customer_id) AS customers, count(DISTINCT stock_code) AS skus,
+       count(DISTINCT country) AS countries
 FROM invoice_lines"""
 
 DIMENSION_VALUES = """
@@ -29,7 +30,8 @@ SALES_KPIS = f"""
 WITH by_year AS (SELECT *, unnest([strftime(invoice_ts, '%Y'), 'All']) AS year FROM invoice_lines),
 chosen AS (SELECT * REPLACE (unnest([nullif(country, 'All'), 'All']) AS country) FROM by_year),
 orders AS (
-    SELECT year, country, invoice, {_REVENUE}, sum(quantity) AS items FROM chosen WHERE country IS NOT NULL GROUP BY ALL)
+    SELECT year, country, invoice, {_REVENUE}, sum(quantity) AS items
+    FROM chosen WHERE country IS NOT NULL GROUP BY ALL)
 SELECT year, country, {money("orders.revenue")} AS revenue, count(invoice) AS orders,
        avg(orders.revenue) FILTER (invoice IS NOT NULL) AS avg_order_value, sum(orders.items)::BIGINT AS items
 FROM orders GROUP BY year, country"""

@@ -12,7 +12,8 @@ def cents(amount: str) -> str:
 
 def half_even(numerator: str, denominator: str) -> str:
     """The ratio of two non-negative integers, rounded half to even."""
-    quotient, twice_rest = f"(({numerator}) // nullif({denominator}, 0))", f"2 * (({numerator}) % nullif({denominator}, 0))"
+    quotient = f"(({numerator}) // nullif({denominator}, 0))"
+    twice_rest = f"2 * (({numerator}) % nullif({denominator}, 0))"
     return f"({quotient} + ({twice_rest} + {quotient} % 2 > ({denominator}))::INT)"
 
 

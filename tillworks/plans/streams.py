@@ -43,7 +43,8 @@ def stream_reorder_points(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_churn_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer churn requests as they come, and count the answers per hour and risk level."""
     source, store = Store(spark, data_dir), Store.for_output(spark, output_dir)
-    replay(source, CHURN_REQUESTS, "requested_at", store, partial(jobs.keep_requests_by_risk, customers=source.customers()))
+    job = partial(jobs.keep_requests_by_risk, customers=source.customers())
+    replay(source, CHURN_REQUESTS, "requested_at", store, job)
     return jobs.REQUESTS_BY_RISK.read(store)
 
 

@@ -52,7 +52,8 @@ class Ledger:
         return stored.join(touched, day_of("invoice_ts") == F.col("day"), "left_semi").select(*SALE)
 
     def _write(self, lines: DataFrame, mode: str) -> None:
-        lines.write.mode(mode).partitionBy("year_month").parquet(self.store.location(LEDGER))
+        writer = lines.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("year_month")
+        writer.parquet(self.store.location(LEDGER))
 
 
 def _as_stored(lines: DataFrame) -> DataFrame:

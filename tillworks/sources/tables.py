@@ -47,7 +47,8 @@ WORKBOOKS = Table("workbooks", {"workbook_id": "bigint", "file_name": "string",
 OUTLET_DAYS = Table("outlet_days", {"outlet_id": "bigint", "ds": "date", "y": "double", "order_count": "bigint"})
 SCORED_CUSTOMERS = Table(
     "scored_customers",
-    _MEASURES | {"rfm_total": "int", "segment": "string", "cluster_no": "int", "churned": "int", "churn_prob": "double"},
+    _MEASURES
+    | {"rfm_total": "int", "segment": "string", "cluster_no": "int", "churned": "int", "churn_prob": "double"},
 )
 CHURN_REQUESTS = Table(
     "churn_requests", {"request_id": "bigint", "requested_at": "timestamp_ntz", "customer_id": "string"}
@@ -60,7 +61,9 @@ METRIC_LOGS = Table("metric_logs", {"log_id": "bigint", "log_text": "string"})
 # Tables that the steps of a run hand to each other. Units are doubles, as cleaning keeps fractions.
 RAW = Table("raw", {"workbook_id": "bigint", "sheet_name": "string", "sheet_row": "int"} | TEXT_CELLS, made_by="ingest")
 CLEAN = Table(
-    "clean", SALE | {"year": "int", "month": "int", "day_of_week": "int", "hour": "int", "date": "date"}, made_by="clean"
+    "clean",
+    SALE | {"year": "int", "month": "int", "day_of_week": "int", "hour": "int", "date": "date"},
+    made_by="clean",
 )
 RFM = Table("rfm", _MEASURES | _SCORES | {"segment": "string"}, "csv", made_by="features")
 DAILY = Table("daily", _PERIOD_SALES, "csv", made_by="features")

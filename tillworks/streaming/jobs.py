@@ -20,6 +20,7 @@ from tillworks.operators.inventory import demand_stats, with_reorder_points
 from tillworks.operators.series import sku_days
 from tillworks.settings import Settings
 from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.ledger import LEDGER
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, RAW_LINES
 from tillworks.streaming.runner import arrivals, first_sightings, start
@@ -54,7 +55,8 @@ def keep_ledger(store: Store, inbox: str, every: str | None = None) -> Streaming
 
     The ledger itself remembers which lines were seen, so no second copy of them is held as stream state.
     """
-    return start(arrivals(store.spark, inbox, RAW_LINES), store, "ledger", lambda raw, _: merge_delivery(store, raw), every)
+    deliveries = arrivals(store.spark, inbox, RAW_LINES)
+    return start(deliveries, store, LEDGER.name, lambda raw, _: merge_delivery(store, raw), every)
 
 
 def keep_country_days(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -87,7 +89,8 @@ def keep_reorder_points(
     def write(changed_days: DataFrame, batch_no: int) -> None:
         changed = SKU_DAYS.upsert(store, changed_days, batch_no).select("stock_code").distinct()
         stats = demand_stats(SKU_DAYS.read(store).join(changed, "stock_code", "left_semi"))
-        REORDER_POINTS.upsert(store, with_reorder_points(stats, settings.lead_time_days, settings.service_level), batch_no)
+        planned = with_reorder_points(stats, settings.lead_time_days, settings.service_level)
+        REORDER_POINTS.upsert(store, planned, batch_no)
 
     return start(sku_days(arrivals(store.spark, inbox, INVOICE_LINES)), store, REORDER_POINTS.name, write, every)
 
@@ -99,7 +102,8 @@ def keep_requests_by_risk(store: Store, inbox: str, customers: DataFrame, every:
 
     def write(requests: DataFrame, batch_no: int) -> None:
         # Counting first leaves a much requested customer with one row per hour in the join.
-        asked = requests.groupBy(*named(hour_start=hour_of("requested_at"), customer_id=stripped("customer_id"))).count()
+        hour_and_customer = named(hour_start=hour_of("requested_at"), customer_id=stripped("customer_id"))
+        asked = requests.groupBy(*hour_and_customer).count()
         answered = asked.join(levels, "customer_id", "left").fillna({"risk_level": "NotFound"})
         added = answered.groupBy(*keys).agg(F.sum("count").alias("added"))
         totals = added.join(REQUESTS_BY_RISK.read(store, before=batch_no), keys, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.dates import day_of
-from tillworks.session import is_single_machine
+from tillworks.session import configured, is_single_machine, parallelism
 from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import Table
@@ -22,7 +22,7 @@ FILES_PER_BATCH = 2000
 LANES = 64
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrivals(spark: SparkSession, inbox: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -46,14 +46,12 @@ def start(
     """Hand each batch's new or changed rows to ``write``, which must do no harm when a batch is repeated.
 
     The query runs at an interval such as '1 minute', or without one stops once it has caught up. Its progress
-    is kept in the store, so starting it again resumes it. On a cluster whose session names no state store,
-    state goes to RocksDB, as it would outgrow the executors' memory.
+    is kept in the store, so starting it again resumes it.
     """
-    if not is_single_machine(store.spark) and store.spark.conf.get(_STATE_STORE, None) is None:
-        store.spark.conf.set(_STATE_STORE, ON_DISK_STATE)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    return writer.option("checkpointLocation", store.path("stream_progress", name)).start()
+    with configured(store.spark, _state_settings(store.spark)):
+        return writer.option("checkpointLocation", store.path("stream_progress", name)).start()
 
 
 def replay(source: Store, table: Table, arrival: str, store: Store, job: StreamingJob, deliveries: int = 3) -> None:
@@ -72,3 +70,11 @@ def replay(source: Store, table: Table, arrival: str, store: Store, job: Streami
         job(store, f"{inbox}/*").awaitTermination()
     if not unsent:
         job(store, f"{inbox}/*").awaitTermination()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a new query lays out its state. On a cluster it goes to disk, unless the session names another store."""
+    settings = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    if not is_single_machine(spark):
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+    return settings
