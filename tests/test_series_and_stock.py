@@ -29,7 +29,7 @@ def test_lags_count_rows_and_rolling_features_leave_out_their_own_day(spark):
 
 @pytest.mark.parametrize(("last", "deviation"), [(1000.01, 0.0), (1000.03, 0.02), (1000.05, 0.02), (1000.07, 0.04)])
 def test_a_deviation_exactly_between_two_cents_rounds_to_the_even_one(spark, last, deviation):
-    rolled = series.with_rolling(every_third_day(spark, [1000.0, last, 1000.0, 1000.0, 0.0]))
+    rolled = series.with_history(every_third_day(spark, [1000.0, last, 1000.0, 1000.0, 0.0]))
     assert rows(rolled, "ds", "roll_std_7d")[-1][1] == deviation
 
 

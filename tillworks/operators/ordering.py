@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
-from tillworks.session import materialize
+from tillworks.session import materialize, parallelism
 
 
 class Picked(NamedTuple):
@@ -99,21 +99,22 @@ def running_totals(rows: DataFrame, order: str, weights: Sequence[str], by: Sequ
     )
     across_slabs = Window.partitionBy("_group")
     earlier_slabs = across_slabs.orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        slabs.groupBy("_group", "_slab")
-        .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(
-            "_group",
-            "_slab",
-            *[or_zero(F.sum(weight).over(earlier_slabs)).alias(f"{weight}_before") for weight in weights],
-            *[F.sum(weight).over(across_slabs).alias(f"{weight}_total") for weight in weights],
-        )
+    slab_totals = slabs.groupBy("_group", "_slab").agg(*[F.sum(weight).alias(weight) for weight in weights])
+    # Each slab of a group gets an opening row that carries over what came before it.
+    openings = slab_totals.withColumns(
+        {weight: or_zero(F.sum(weight).over(earlier_slabs)) for weight in weights}
+        | {f"{weight}_total": F.sum(weight).over(across_slabs) for weight in weights}
+        | {"_opening": F.lit(True)}
     )
-    earlier_rows = Window.partitionBy("_group", "_slab").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {
-        f"{weight}_before": F.col(f"{weight}_before") + or_zero(F.sum(weight).over(earlier_rows)) for weight in weights
-    }
-    return slabs.join(offsets, ["_group", "_slab"]).withColumns(before).drop("_group", "_slab")
+    opened = slabs.unionByName(openings, allowMissingColumns=True)
+
+    in_slab = Window.partitionBy("_slab", "_group").orderBy(F.asc_nulls_last("_opening"), order)
+    earlier_rows = in_slab.rowsBetween(Window.unboundedPreceding, -1)
+    totals = opened.repartitionById(parallelism(rows.sparkSession), "_slab").withColumns(
+        {f"{weight}_before": F.sum(weight).over(earlier_rows) for weight in weights}
+        | {f"{weight}_total": F.first(f"{weight}_total").over(earlier_rows) for weight in weights}
+    )
+    return totals.where(F.col("_opening").isNull()).drop("_group", "_slab", "_opening")
 
 
 def percentile_of_counts(value: str, weight: str, percent: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
 from tillworks.functions.dates import day_of, week_of
-from tillworks.functions.numbers import cents, or_zero, rounded_mean_money, sum_money, whole_number_deviation
+from tillworks.functions.numbers import cents, or_zero, rounded, rounded_mean_money, sum_money
 from tillworks.settings import require_between
 
 LAGS = (1, 7, 14, 28)
@@ -66,28 +66,42 @@ def fill_calendar(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_lags(series: DataFrame, keys: Sequence[str] = (), target: str = "y", lags: Sequence[int] = LAGS) -> DataFrame:
-    """Add the value that many rows earlier. These are calendar days only after ``fill_calendar``."""
-    return series.withColumns({f"lag_{lag}d": F.lag(target, lag).over(_by_day(keys)) for lag in lags})
-
-
-def with_rolling(
-    series: DataFrame, keys: Sequence[str] = (), target: str = "y", windows: Sequence[int] = ROLLING_WINDOWS
+def with_history(
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    target: str = "y",
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = ROLLING_WINDOWS,
 ) -> DataFrame:
-    """Add the mean, sample deviation and maximum of the preceding rows, to the cent.
+    """Add the value of each of ``lags`` rows earlier, and to the cent the mean, sample deviation and maximum of
+    each of ``windows`` preceding rows.
 
-    The row itself is left out, so that a feature never holds the value it is meant to predict.
+    The row itself is left out, so that a feature never holds the value it is meant to predict. Rows are
+    calendar days only after ``fill_calendar``.
     """
     by_day = _by_day(keys)
-    features = {}
+    lagged = {f"lag_{lag}d": F.lag(target, lag).over(by_day) for lag in lags}
+
+    # Spark sums a sliding frame afresh for every row, but a growing one only once. So the sums of a window are
+    # differences of running sums, which as decimals are exact.
+    sums = {"count": F.count("_cents"), "total": F.sum("_cents"), "squares": F.sum(F.col("_cents") * F.col("_cents"))}
+    running = {
+        f"_{name}_{skipped}": total.over(by_day.rowsBetween(Window.unboundedPreceding, -1 - skipped))
+        for name, total in sums.items()
+        for skipped in (0, *windows)
+    }
+    running |= {f"_max_{width}": F.max(target).over(by_day.rowsBetween(-width, -1)) for width in windows}
+    history = series.withColumn("_cents", cents(target).try_cast("bigint").try_cast("decimal(16,0)"))
+    history = history.withColumns(lagged | running)
+
+    rolling = {}
     for width in windows:
-        frame = by_day.rowsBetween(-width, -1)
-        count = F.count("_cents").over(frame)
-        deviation = whole_number_deviation(F.var_samp("_cents").over(frame), count)
-        features[f"roll_mean_{width}d"] = rounded_mean_money(F.sum("_cents").over(frame), count)
-        features[f"roll_std_{width}d"] = F.rint(deviation) / 100
-        features[f"roll_max_{width}d"] = F.max("_cents").over(frame) / 100
-    return series.withColumn("_cents", cents(target)).withColumns(features).drop("_cents")
+        count, total, squares = (F.col(f"_{name}_0") - or_zero(f"_{name}_{width}") for name in sums)
+        spread = (count.cast("int") * squares - total * total).cast("double")
+        rolling[f"roll_mean_{width}d"] = rounded_mean_money(total.cast("double"), count)
+        rolling[f"roll_std_{width}d"] = F.rint(F.sqrt(F.try_divide(spread, count * (count - 1)))) / 100
+        rolling[f"roll_max_{width}d"] = rounded(f"_max_{width}")
+    return history.withColumns(rolling).drop("_cents", *running)
 
 
 def with_calendar(series: DataFrame) -> DataFrame:
@@ -108,8 +122,8 @@ def with_calendar(series: DataFrame) -> DataFrame:
 
 
 def with_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the lag, rolling and calendar features. They share one sort."""
-    return with_calendar(with_rolling(with_lags(series, keys), keys))
+    """Add the lag, rolling and calendar features."""
+    return with_calendar(with_history(series, keys))
 
 
 def series_summary(series: DataFrame, keys: Sequence[str] = (), orders: str = "orders") -> DataFrame:

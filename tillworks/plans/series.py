@@ -30,8 +30,7 @@ def top_sku_daily_sales(spark: SparkSession, data_dir: str, top_n: int = 50) ->
 
 def sku_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag and rolling revenue features for every SKU's daily series."""
-    keys = ["stock_code"]
-    return series.with_rolling(series.with_lags(series.sku_days(_lines(spark, data_dir)), keys), keys)
+    return series.with_history(series.sku_days(_lines(spark, data_dir)), ["stock_code"])
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +40,8 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outlet's series with its calendar gaps filled by zero, and lags in true calendar days."""
-    keys = ["outlet_id"]
-    return series.with_lags(series.fill_calendar(Store(spark, data_dir).read(OUTLET_DAYS), keys).drop("reported"), keys)
+    dense = series.fill_calendar(Store(spark, data_dir).read(OUTLET_DAYS), ["outlet_id"])
+    return series.with_history(dense.drop("reported"), ["outlet_id"], windows=())
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
