@@ -45,6 +45,12 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
     assert [row["reason"] for row in inspected.collect()] == [reason for _, reason in cases]
 
 
+def test_a_rule_can_be_applied_on_its_own(spark):
+    lines = raw(spark, raw_line(invoice="C1"), raw_line(invoice="guest", customer_id=None))
+    assert rows(cleaning.valid_lines(lines, ["cancellation"]), "invoice") == [("guest",)]
+    assert rows(cleaning.valid_lines(lines, ["missing_customer"]), "invoice") == [("C1",)]
+
+
 def test_lines_that_are_equal_only_once_normalised_are_repeats(spark):
     variant = raw_line(stock_code=" a1", quantity="6.0", invoice_ts="2010-01-01 08:00", customer_id="17.0 ")
     lines = raw(spark, raw_line(), variant, raw_line(loaded_on=date(2011, 1, 1)), raw_line(description="Mug "))

@@ -34,6 +34,7 @@ def test_cleaning_parses_each_cell_once_and_shuffles_once(spark, datasets):
         (sales.top_products, 1),
         (series.dense_daily_series, 1),
         (forecasts.forecast_nonseasonal, 1),
+        (forecasts.forecast_backtest, 1),
         (forecasts.forecast_horizon, 1),
         (series.sku_daily_features, 2),
     ],
