@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from tests.support import assert_same_rows, line, raw_line, rows
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning
-from tillworks.sources.ledger import Ledger
+from tillworks.sources.ledger import LEDGER, Ledger
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CLEAN, INVOICE_LINES, RAW_LINES
 
@@ -76,6 +77,17 @@ def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store):
         assert stored == [(None, 6), ("", 6), ("1001", 2.5), ("1001", 6), ("1001", 6)]
 
 
+def test_what_a_killed_merge_left_behind_is_not_added_as_well(spark, store, tmp_path):
+    delivery = raw(spark, raw_line(invoice="new"))
+    elsewhere = Store(spark, str(tmp_path / "elsewhere"))
+    preparation.merge_delivery(elsewhere, delivery)
+    Ledger(store).start(spark.createDataFrame([line()], INVOICE_LINES.schema))
+    # A job that is killed after a task has finished leaves that task's files here.
+    shutil.copytree(elsewhere.location(LEDGER), f"{store.location(LEDGER)}/_temporary/0/task_1_0001_m_000000")
+    preparation.merge_delivery(store, delivery)
+    assert rows(Ledger(store).read(), "invoice") == [("1001",), ("new",)]
+
+
 def test_merging_reads_only_the_months_that_a_delivery_touches(spark, store, tmp_path):
     Ledger(store).start(spark.createDataFrame([line(), line(invoice_ts=datetime(2011, 5, 1))], INVOICE_LINES.schema))
     # Reading the other month would now fail.

@@ -26,7 +26,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload before loading it: is it readable, which sheets count, which columns are missing."""
-    return audit_uploads(Store(spark, data_dir).read(WORKBOOKS, spread=True))
+    return audit_uploads(Store(spark, data_dir).read(WORKBOOKS))
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The ledger of accepted sales lines: Parquet partitioned by month, which only ever grows."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,8 +53,10 @@ class Ledger:
         return stored.join(touched, day_of("invoice_ts") == F.col("day"), "left_semi").select(*SALE)
 
     def _write(self, lines: DataFrame, mode: str) -> None:
-        writer = lines.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("year_month")
-        writer.parquet(self.store.location(LEDGER))
+        # Hadoop commits all finished tasks that it finds under a job's attempt number, which is always 0. With a
+        # number of its own, a write cannot pick up what a killed one left behind.
+        options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31), "partitionOverwriteMode": "static"}
+        lines.write.mode(mode).options(**options).partitionBy("year_month").parquet(self.store.location(LEDGER))
 
 
 def _as_stored(lines: DataFrame) -> DataFrame:
