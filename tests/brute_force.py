@@ -1,5 +1,11 @@
 """Slow and obvious versions of what the library computes cleverly."""
 
+import html
+import io
+import re
+import zipfile
+from datetime import datetime, timedelta
+
 import numpy as np
 
 MEASURES = ["recency", "frequency", "monetary"]
@@ -64,3 +70,30 @@ def balanced_logistic(inputs, truth):
         gradient = design.T @ (weights * (chance - truth)) + penalty @ solution
         solution -= np.linalg.solve((design.T * (weights * chance * (1 - chance))) @ design + penalty, gradient)
     return solution[0], solution[1:]
+
+
+def workbook_lines(content):
+    """Sheet, row and the eight cells of each line of a plainly written workbook, found by pattern matching."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall(r"<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"]))
+    tabs = dict(re.findall(r'<sheet name="([^"]+)"[^>]*r:id="(\w+)"', parts["workbook.xml"]))
+
+    def text(attributes, body):
+        value = html.unescape(re.sub(r"<[^>]*>", "", body))
+        if 't="s"' in attributes:
+            return text('t="inlineStr"', strings[int(value)])
+        if 's="1"' in attributes:
+            return str(datetime(1899, 12, 30) + timedelta(seconds=round(float(value) * 86400)))
+        return value if "inlineStr" in attributes else repr(float(value)).removesuffix(".0")
+
+    pairs = [["Year 2009-2010", "Year 2010-2011"], ["2009-2010", "2010-2011"], list(tabs)[:2]]
+    headers = "Invoice StockCode Description Quantity InvoiceDate (Unit)?Price Customer.?ID Country".split()
+    for name in next((pair for pair in pairs if len(tabs.keys() & pair) == 2), []):
+        found = re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[targets[tabs[name]]], re.DOTALL)
+        cells = {(int(row), letter): text(attributes, body) for letter, row, attributes, body in found}
+        titles = {letter: value.strip() for (row, letter), value in cells.items() if row == 1}
+        letters = [next((at for at in titles if re.fullmatch(header, titles[at])), None) for header in headers]
+        for row in sorted({row for row, letter in cells if row > 1 and letter in letters}):
+            yield html.unescape(name), row, *[cells.get((row, letter)) for letter in letters]

@@ -20,13 +20,13 @@ def run_sql(statement, folder):
     return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, label=""):
     """Two Arrow tables have the same columns, types and rows, in any order and up to floating-point noise."""
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert len(actual) == len(expected)
+    assert actual.schema.names == expected.schema.names, label
+    assert actual.schema.types == expected.schema.types, label
+    assert len(actual) == len(expected), label
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
+        assert all(map(_same_value, found, wanted)), f"{label} {found} != {wanted}"
 
 
 def _sorted_rows(table):

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB does."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -27,6 +28,7 @@ from tillworks.plans import (
     streams,
     streams_sql,
 )
+from tillworks.session import side_by_side
 
 STATEMENTS = {
     intake.clean_sales: intake_sql.CLEAN_SALES,
@@ -99,14 +101,30 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("dataset", ["medium", "awkward", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark):
+    """A session per dataset. The awkward one takes the paths of a large table: many partitions, no free broadcasts."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {"medium": spark, "awkward": as_if_large, "empty": spark.newSession()}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, datasets, configure, query, dataset):
-    if dataset == "awkward":
-        # Take the paths of a large table: many partitions, and no join broadcast unless asked for.
-        configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    folder = datasets[dataset]
-    result = query(spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def test_query_agrees_with_sql(spark, sessions, datasets, query):
+    def compare(dataset):
+        result = query(sessions[dataset], datasets[dataset])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result)), dataset
+        assert_same_rows(result.toArrow(), run_sql(STATEMENTS[query], datasets[dataset]), dataset)
+
+    side_by_side(spark, *[partial(compare, dataset) for dataset in sessions])
+
+
+@pytest.mark.parametrize("query", [customers.customer_rfm, monitoring.feature_profile, churn.churn_risk_lookup])
+def test_a_result_survives_the_loss_of_all_shuffle_output(sessions, datasets, query):
+    session, folder = sessions["awkward"], datasets["medium"]
+    result = query(session, folder)
+    result.toArrow()
+    executor = session.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
     assert_same_rows(result.toArrow(), run_sql(STATEMENTS[query], folder))

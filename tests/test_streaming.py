@@ -1,6 +1,7 @@
 """The streaming jobs give the same tables whatever the batches, the order of arrival and the stops."""
 
 import random
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, rows, run_sql
+from tillworks import cli
 from tillworks.plans import intake_sql, streams, streams_sql
 from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
@@ -80,3 +82,10 @@ def test_on_a_cluster_state_goes_to_disk_and_the_session_is_left_as_it_was(spark
     assert_same_rows(found.toArrow(), run_sql(streams_sql.CUSTOMER_TOTALS, datasets["small"]))
     assert "RocksDB" in Path(store.path("stream_progress", "customer_totals", "offsets", "0")).read_text()
     assert spark.conf.getAll == before
+
+
+def test_the_command_line_catches_up_with_an_inbox(store, datasets, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{datasets['small']}/invoice_lines.parquet", tmp_path / "inbox")
+    cli.main(["stream", "country_days", str(tmp_path / "inbox"), store.root])
+    assert_same_rows(jobs.COUNTRY_DAYS.read(store).toArrow(), run_sql(streams_sql.COUNTRY_DAYS, datasets["small"]))

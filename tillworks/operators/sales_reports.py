@@ -13,6 +13,7 @@ from tillworks.functions.dates import month_label, month_of, wall_clock
 from tillworks.functions.numbers import or_zero, sum_money
 from tillworks.operators.grouping import ALL
 from tillworks.operators.ordering import running_totals, top
+from tillworks.session import parallelism
 from tillworks.sources.tables import SALE
 
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -90,7 +91,7 @@ def kpis_by_filter(lines: DataFrame) -> DataFrame:
     # An invoice now has at most one row per year and country. With those rows together, each can be copied to
     # the four choices that select it and still be counted once, without the copies being shuffled.
     choices = (
-        parts.repartition("invoice")
+        parts.repartition(parallelism(lines.sparkSession), "invoice")
         .withColumn("year", F.explode(F.array(F.col("year").cast("string"), F.lit(ALL))))
         .withColumn("country", F.explode(F.array(F.nullif("country", F.lit(ALL)), F.lit(ALL))))
         .where(F.col("country").isNotNull())

@@ -37,7 +37,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, default=str).encode())
+        stream.write(f"{json.dumps(document, default=str)}\n".encode())
     finally:
         stream.close()
 

@@ -1,6 +1,7 @@
 """A folder of tables, models and reports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -55,7 +56,7 @@ class Store:
         if table.format == "csv":
             rows = read_csv(self.spark, location, table.schema)
         else:
-            rows = self.spark.read.schema(table.schema).parquet(location)
+            rows = self.spark.read.schema(table.schema).parquet(location).select(*table.columns)
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if spread and rows.rdd.getNumPartitions() < cores else rows
 
@@ -85,13 +86,14 @@ class Store:
             write_csv(rows, location)
             return read_csv(self.spark, location, rows.schema)
         declared = [optional(rows, name, data_type).cast(data_type) for name, data_type in table.columns.items()]
-        return self.save(table.name, rows.select(*declared).toDF(*table.columns))
+        return self.save(table.name, rows.select(*declared).toDF(*table.columns), table.partition_by)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table that takes its schema from ``rows``, and return it as stored."""
         location = self.path(f"{name}.parquet")
-        rows.write.mode("overwrite").parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
     def report(self, name: str, figures: DataFrame | dict[str, Any] | list[dict[str, Any]]) -> None:
         """Log a job's summary, a handful of rows, and keep it as ``reports/<name>.json``."""

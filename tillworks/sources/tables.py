@@ -11,6 +11,7 @@ class Table:
     columns: dict[str, str]
     format: str = "parquet"
     made_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -64,6 +65,7 @@ CLEAN = Table(
     "clean",
     SALE | {"year": "int", "month": "int", "day_of_week": "int", "hour": "int", "date": "date"},
     made_by="clean",
+    partition_by=("year",),
 )
 RFM = Table("rfm", _MEASURES | _SCORES | {"segment": "string"}, "csv", made_by="features")
 DAILY = Table("daily", _PERIOD_SALES, "csv", made_by="features")
