@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same_rows, line, raw_line, rows
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning
+from tillworks.sources import ledger
 from tillworks.sources.ledger import LEDGER, Ledger
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CLEAN, INVOICE_LINES, RAW_LINES
@@ -68,7 +69,9 @@ def test_the_cleaning_job_replaces_the_table_and_reports_on_it(spark, store, dat
     assert store.reported("sales_quality")[0]["row_count"] == store.reported("clean_funnel")[-1]["remaining"]
 
 
-def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store):
+@pytest.mark.parametrize("filter_words", [1, ledger.FILTER_WORDS])
+def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store, monkeypatch, filter_words):
+    monkeypatch.setattr(ledger, "FILTER_WORDS", filter_words)
     Ledger(store).start(spark.createDataFrame([line(), line(), line(invoice=None)], INVOICE_LINES.schema))
     delivery = raw(spark, raw_line(), raw_line(invoice=None), raw_line(invoice=""), *[raw_line(quantity="2.5")] * 2)
     for _ in range(2):
@@ -99,7 +102,7 @@ def test_merging_reads_only_the_months_that_a_delivery_touches(spark, store, tmp
 
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, store):
     late = date(2010, 3, 1)
-    ledger = spark.createDataFrame(
+    lines = spark.createDataFrame(
         [
             line(invoice_ts=datetime(2010, 1, 1)),
             line(invoice_ts=datetime(2010, 1, 2)),
@@ -108,9 +111,9 @@ def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, store):
         ],
         INVOICE_LINES.schema,
     )
-    first, second = ledger.where(ledger.loaded_on < late), ledger.where(ledger.loaded_on == late)
+    first, second = lines.where(lines.loaded_on < late), lines.where(lines.loaded_on == late)
     preparation.refresh_daily(store, first, first, load_no=0)
     for load_no in (1, 1, 2):
-        days = preparation.refresh_daily(store, ledger, second, load_no)
+        days = preparation.refresh_daily(store, lines, second, load_no)
         assert [row[1:] for row in rows(days, "ds", "y", "orders")] == [(15.3, 1), (30.6, 1), (15.3, 1)]
     assert spark.read.parquet(store.path("refreshed_daily", "*1-changes")).count() == 2

@@ -6,13 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import day_of, month_label
+from tillworks.functions.columns import named
+from tillworks.functions.dates import month_label
 from tillworks.session import cached
 from tillworks.sources.store import Store
 from tillworks.sources.tables import LINE_CELLS, SALE, Table
 
 LEDGER = Table("ledger", SALE | {"year_month": "string"})
 
+# The 64-bit words of the filter that keeps unrelated stored lines out of a merge's shuffle. This bounds its
+# broadcast; a delivery that is large enough to fill the filter merely lets more lines through.
+FILTER_WORDS = 2**17
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -34,23 +39,24 @@ class Ledger:
         that the delivery touches are read. Lines are matched by grouping, not by joining: nulls then compare
         equal, and any number of copies of one line collapse before the shuffle.
         """
-        with cached(delivery.select(*SALE)) as lines:
+        with cached(_as_stored(delivery)) as lines:
             candidates = lines.withColumn("stored", F.lit(False))
             if self.store.has(LEDGER):
-                candidates = candidates.unionByName(self._same_days(lines).withColumn("stored", F.lit(True)))
-            distinct = candidates.groupBy(*LINE_CELLS).agg(
-                F.max("line_total").alias("line_total"), F.max("stored").alias("stored")
-            )
+                candidates = candidates.unionByName(self._possible_twins(lines).withColumn("stored", F.lit(True)))
+            merged = named(line_total=F.max("line_total"), stored=F.max("stored"))
+            distinct = candidates.groupBy(*LINE_CELLS).agg(*merged)
             # Rebalancing gives a small month one file and splits a large one over many tasks.
             self._write(_as_stored(distinct.where(~F.col("stored"))).hint("rebalance", "year_month"), "append")
 
-    def _same_days(self, lines: DataFrame) -> DataFrame:
-        """The stored lines of the days on which ``lines`` fall. The calendar bounds the list of days."""
-        days = lines.select(day_of("invoice_ts").alias("day")).distinct().toArrow()
-        months = sorted({day.isoformat()[:7] for day in days["day"].to_pylist()})
-        stored = self.read().where(F.col("year_month").isin(months))
-        touched = F.broadcast(self.store.spark.createDataFrame(days))
-        return stored.join(touched, day_of("invoice_ts") == F.col("day"), "left_semi").select(*SALE)
+    def _possible_twins(self, lines: DataFrame) -> DataFrame:
+        """The stored lines that may equal one of ``lines``: those of the same months that pass their Bloom filter."""
+        months = lines.agg(F.collect_set("year_month")).first()[0]
+        position = F.pmod(F.xxhash64(*LINE_CELLS), F.lit(64 * FILTER_WORDS))
+        word, bit = F.shiftright(position, 6), (position % 64).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        bloom = lines.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+        passes = (word == F.col("word")) & (F.bit_get("bits", bit) == 1)
+        return self.read().where(F.col("year_month").isin(months)).join(F.broadcast(bloom), passes, "left_semi")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
         # Hadoop commits all finished tasks that it finds under a job's attempt number, which is always 0. With a

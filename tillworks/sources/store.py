@@ -47,7 +47,7 @@ class Store:
         """Read a table with its declared schema.
 
         ``spread`` is for costly work per row: it deals a table out over all cores if its files would
-        leave some of them idle. A large table is never shuffled by it.
+        leave most of them idle. A large table is never shuffled by it.
         """
         location = self.location(table)
         if not self.has(table):
@@ -58,7 +58,7 @@ class Store:
         else:
             rows = self.spark.read.schema(table.schema).parquet(location).select(*table.columns)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if spread and rows.rdd.getNumPartitions() < cores else rows
+        return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() < cores else rows
 
     def read_first(self, *tables: Table) -> DataFrame | None:
         """The first of the tables that exists, with only those declared columns that it really has."""
