@@ -7,9 +7,9 @@ from tests.support import assert_same_rows, line, raw_line, rows
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning
 from tillworks.sources import ledger
-from tillworks.sources.ledger import LEDGER, Ledger
+from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CLEAN, INVOICE_LINES, RAW_LINES
+from tillworks.sources.tables import CLEAN, INVOICE_LINES, LEDGER, RAW_LINES
 
 
 def raw(spark, *lines):

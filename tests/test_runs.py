@@ -6,7 +6,7 @@ from tests.support import rows, to_pandas
 from tillworks import cli
 from tillworks.jobs import training
 from tillworks.jobs.run import combined_customers, run_steps
-from tillworks.plans import intake, runs
+from tillworks.plans import churn, clusters, customers, forecasts, intake, inventory, runs, sales
 from tillworks.settings import Boosting, Settings
 from tillworks.sources import tables
 from tillworks.sources.logs import read_metrics_log, read_run_log
@@ -46,6 +46,21 @@ def test_a_run_follows_its_settings_and_keeps_its_models(finished):
     assert saved == {"churn_baseline.json", "churn_boosted", "clusters.json", "revenue_forecast.parquet"}
 
 
+def test_reports_read_what_a_run_has_stored(spark, finished):
+    store, totals = finished
+
+    def report(query):
+        return to_pandas(query(spark, store.root))
+
+    assert report(sales.monthly_revenue).revenue.sum() == pytest.approx(totals.revenue["clean"])
+    assert report(forecasts.weekly_actuals).y_actual.sum() == pytest.approx(totals.revenue["clean"])
+    assert len(report(forecasts.forecast_horizon)) == 30
+    assert len(report(churn.top_churn_risks)) == 20
+    assert set(report(inventory.inventory_risk_list).total_skus) == {totals.row_count["inventory"]}
+    for query in (customers.segment_distribution, clusters.cluster_summary):
+        assert report(query).customers.sum() == totals.row_count["rfm"]
+
+
 def test_a_resumed_run_equals_one_that_never_stopped(spark, store, datasets):
     resumed = runs.resume_run(spark, datasets["small"], settings=SETTINGS)
     store.write(tables.RAW, Store(spark, datasets["small"]).read(tables.RAW_LINES))

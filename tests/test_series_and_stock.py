@@ -84,7 +84,7 @@ def test_the_stock_job_takes_its_settings_and_writes_in_order(spark, store, data
 
 
 def test_the_risk_list_takes_any_case_and_falls_back_to_demand(sales):
-    plan = inventory.stock_levels(sales)
+    plan = inventory.stock_plan(sales)
     listed = inventory_reports.risk_list(plan, "LOW", limit=1, sort="colour")
     counts = ("total_skus", "high_risk_count", "matched_count", "returned_count")
     assert rows(listed, "stock_code", *counts) == [("C", 5, 2, 2, 1)]

@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '1 minute'; without one, catch up and stop")
     stream.set_defaults(action=_stream)
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of input tables")
+    query = commands.add_parser("query", help="run a ready-made query on a run's store or a folder of input tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing its start")

@@ -110,12 +110,10 @@ def _forecast_mape(source: Store) -> float | None:
 
 
 def _silhouette(source: Store) -> float | None:
-    clustered = source.read_first(tables.CLUSTERED, tables.SCORED_CUSTOMERS)
-    if _has(clustered, "cluster_no"):
-        clustered = clustered.withColumnRenamed("cluster_no", "cluster")
-    if not _has(clustered, "cluster", *MEASURES):
+    clustered = source.clustered_customers() if any(map(source.has, tables.CLUSTER_TABLES)) else None
+    if not _has(clustered, "cluster_no", *MEASURES):
         return None
-    any_cluster = cluster_separation(clustered).first()
+    any_cluster = cluster_separation(clustered, "cluster_no").first()
     return None if any_cluster is None else any_cluster["overall_silhouette"]
 
 

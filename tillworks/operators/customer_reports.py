@@ -82,8 +82,9 @@ def segment_kpis(customers: DataFrame) -> DataFrame:
 
 def histogram(customers: DataFrame, measure: str, low: float, high: float, bins: int) -> DataFrame:
     """Customers per bin of equal width, empty bins included. The outer bins take what lies on or past the edges."""
-    position = F.floor((F.col(measure) - low) * bins / (high - low))
-    hits = customers.where(F.col(measure).isNotNull()).select(
+    value = optional(customers, measure, "double")
+    position = F.floor((value - low) * bins / (high - low))
+    hits = customers.where(value.isNotNull()).select(
         clamped(position, 0, bins - 1).alias("bin"), F.lit(1).alias("hit")
     )
     every_bin = customers.sparkSession.range(0, bins, 1, 1).select(F.col("id").alias("bin"), F.lit(0).alias("hit"))
@@ -98,8 +99,9 @@ def histogram(customers: DataFrame, measure: str, low: float, high: float, bins:
 
 
 def likeliest_to_churn(customers: DataFrame, limit: int = 20) -> DataFrame:
-    scored = customers.where(F.col("churn_prob").isNotNull())
-    shown = scored.select("customer_id", *MEASURES, optional(customers, "segment", "string"), "churn_prob")
+    """The ranked customers with the highest churn probability; none if the table has no scores."""
+    segment, score = optional(customers, "segment", "string"), optional(customers, "churn_prob", "double")
+    shown = customers.select("customer_id", *MEASURES, segment, score).dropna(subset="churn_prob")
     return top(shown, limit, F.desc("churn_prob"), "customer_id")
 
 

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder that holds the input tables, and returns a DataFrame.
 
+Reports also work on the store of a run, whose sales, customers, forecast and stock plan they then read.
 Those that store something also take an ``output_dir``; without one they use a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` module beside each module states the same results in plain DuckDB SQL,
 as a second opinion for the tests.

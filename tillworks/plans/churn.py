@@ -11,7 +11,7 @@ from tillworks.operators.sampling import with_split
 from tillworks.session import materialize, side_by_side
 from tillworks.settings import Settings
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, RAW_LINES
+from tillworks.sources.tables import CHURN_REQUESTS, RAW_LINES
 
 
 def churn_scores(
@@ -66,14 +66,14 @@ def score_saved_churn_model(
 
 def churn_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict who buys nothing in the last 90 days from what was known before them, so the label cannot leak."""
-    outcomes = customers.outcomes_after_cutoff(Store(spark, data_dir).read(INVOICE_LINES), days=90)
+    outcomes = customers.outcomes_after_cutoff(Store(spark, data_dir).sales(), days=90)
     examples = with_split(materialize(outcomes))
     return churn.train_logistic(examples).score(examples)
 
 
 def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lapsed customers and the churn rate by each customer's main country."""
-    lines = Store(spark, data_dir).read(INVOICE_LINES)
+    lines = Store(spark, data_dir).sales()
     last_purchases = lines.groupBy("customer_id").agg(F.max("invoice_ts").alias("last_ts"))
     labelled = customers.with_main_country(customers.with_churned(customers.with_recency(last_purchases)), lines)
     return customer_reports.churn_rates(labelled.fillna({"country": "Unknown"}), "country")
@@ -106,7 +106,7 @@ def churn_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.rfm_table(Store(spark, data_dir).read(INVOICE_LINES))
+    return customers.rfm_table(Store(spark, data_dir).sales())
 
 
 def _train_and_save(spark: SparkSession, data_dir: str, folder: str, settings: Settings) -> DataFrame:

@@ -8,12 +8,12 @@ from tillworks.operators.cleaning import clean_lines
 from tillworks.operators.customers import MEASURES, customer_measures, rfm_table
 from tillworks.session import side_by_side, small_table
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES, RAW_LINES, SCORED_CUSTOMERS
+from tillworks.sources.tables import RAW_LINES
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster all customers into six named segments, and store the model and the clustered table."""
-    rfm = rfm_table(Store(spark, data_dir).read(INVOICE_LINES))
+    rfm = rfm_table(Store(spark, data_dir).sales())
     clustered = training.segment_customers(Store.for_output(spark, output_dir), rfm)
     return clustered.select("customer_id", *MEASURES, "cluster", "cluster_label")
 
@@ -42,13 +42,13 @@ def assign_saved_clusters(spark: SparkSession, data_dir: str, output_dir: str |
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored cluster, and the clustering as a whole, is separated."""
-    return clusters.cluster_separation(Store(spark, data_dir).read(SCORED_CUSTOMERS), "cluster_no")
+    return clusters.cluster_separation(Store(spark, data_dir).clustered_customers(), "cluster_no")
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clusters, named by their rank in mean spend, with their size and mean measures."""
-    return clusters.describe_clusters(Store(spark, data_dir).read(SCORED_CUSTOMERS), "cluster_no")
+    return clusters.describe_clusters(Store(spark, data_dir).clustered_customers(), "cluster_no")
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_measures(Store(spark, data_dir).read(INVOICE_LINES))
+    return customer_measures(Store(spark, data_dir).sales())

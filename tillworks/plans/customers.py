@@ -10,35 +10,35 @@ from tillworks.operators.cleaning import clean_lines
 from tillworks.operators.customers import MEASURES
 from tillworks.operators.sampling import sample_rows
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES, RAW_LINES
+from tillworks.sources.tables import RAW_LINES
 
 MID_2011 = datetime(2011, 6, 1)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer table: recency, frequency and spend, their scores, and one of nine segments."""
-    return features.build_rfm(Store.for_output(spark, output_dir), _lines(spark, data_dir))
+    return features.build_rfm(Store.for_output(spark, output_dir), Store(spark, data_dir).sales())
 
 
 def customer_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the alternative customer table: five segments, order averages and main country."""
-    return features.build_profiles(Store.for_output(spark, output_dir), _lines(spark, data_dir))
+    return features.build_profiles(Store.for_output(spark, output_dir), Store(spark, data_dir).sales())
 
 
 def rfm_at_snapshot(spark: SparkSession, data_dir: str, snapshot: datetime = MID_2011) -> DataFrame:
     """Each customer's measures, with recency counted to a chosen time."""
-    measured = customers.with_recency(customers.customer_totals(_lines(spark, data_dir)), snapshot)
+    measured = customers.with_recency(customers.customer_totals(Store(spark, data_dir).sales()), snapshot)
     return measured.select("customer_id", "last_ts", *MEASURES)
 
 
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer base in one row: typical recency, and mean and largest frequency and spend."""
-    return customer_reports.measure_summary(customers.customer_measures(_lines(spark, data_dir)))
+    return customer_reports.measure_summary(customers.customer_measures(Store(spark, data_dir).sales()))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from sketched quintile edges, for when sorting all customers is not worth it."""
-    scored = customers.with_approximate_scores(customers.customer_measures(_lines(spark, data_dir)))
+    scored = customers.with_approximate_scores(customers.customer_measures(Store(spark, data_dir).sales()))
     return scored.drop("rfm_score", "rfm_total")
 
 
@@ -50,7 +50,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str, since: datetime = MID_2011) -> DataFrame:
     """How customers have moved between segments since an earlier time."""
-    return customers.segment_moves(_lines(spark, data_dir), since)
+    return customers.segment_moves(Store(spark, data_dir).sales(), since)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,3 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Store(spark, data_dir).customers()
     probabilities = customer_reports.histogram(stored, "churn_prob", low=0, high=1, bins=30)
     return probabilities.unionByName(customer_reports.histogram(stored, "rfm_total", low=3, high=16, bins=13))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).read(INVOICE_LINES)

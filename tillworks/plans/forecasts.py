@@ -9,7 +9,7 @@ from tillworks.operators.series import best_seller_days, daily_totals
 from tillworks.session import materialize
 from tillworks.settings import HORIZON_DAYS, Settings
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES, OUTLET_DAYS, SAVED_FORECASTS
+from tillworks.sources.tables import FORECAST, OUTLET_DAYS, SAVED_FORECASTS
 
 OUTLET, SKU, SERIES = ("outlet_id",), ("stock_code",), ("series_id",)
 OUTLET_MODELS = "models/outlet_forecasts"
@@ -19,7 +19,7 @@ def revenue_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Forecast total daily revenue with 95% intervals, and store history and forecast as one timeline."""
-    daily = materialize(daily_totals(Store(spark, data_dir).read(INVOICE_LINES)).select("ds", "y"))
+    daily = materialize(daily_totals(Store(spark, data_dir).sales()).select("ds", "y"))
     return training.forecast_revenue(Store.for_output(spark, output_dir), daily, settings)
 
 
@@ -34,7 +34,7 @@ def outlet_forecasts(
 
 def top_sku_forecasts(spark: SparkSession, data_dir: str, top_n: int = 50, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the daily revenue of each best-selling SKU."""
-    best_sellers = best_seller_days(Store(spark, data_dir).read(INVOICE_LINES), top_n)
+    best_sellers = best_seller_days(Store(spark, data_dir).sales(), top_n)
     return forecasting.forecast(forecasting.fit_models(best_sellers, SKU), SKU, days)
 
 
@@ -65,27 +65,31 @@ def outlet_timelines(spark: SparkSession, data_dir: str, days: int = HORIZON_DAY
 
 def forecast_horizon(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """The next days of every saved forecast, with their intervals, mean and total."""
-    return forecast_reports.next_days(_saved(spark, data_dir), SERIES, days)
+    return forecast_reports.next_days(*_timelines(spark, data_dir), days)
 
 
 def forecast_kpis(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Each saved series' days of history, and its mean and peak forecast over the next days."""
-    return forecast_reports.outlook(_saved(spark, data_dir), SERIES, days)
+    return forecast_reports.outlook(*_timelines(spark, data_dir), days)
 
 
 def weekly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual revenue of each saved series per week."""
-    return forecast_reports.actuals_by_week(_saved(spark, data_dir), SERIES)
+    return forecast_reports.actuals_by_week(*_timelines(spark, data_dir))
 
 
 def forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved series' mean absolute percentage error, and whether it meets the target."""
-    return forecast_reports.fit_error(_saved(spark, data_dir), SERIES)
+    return forecast_reports.fit_error(*_timelines(spark, data_dir))
 
 
 def _outlet_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read(OUTLET_DAYS)
 
 
-def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_reports.parse_timelines(Store(spark, data_dir).read(SAVED_FORECASTS))
+def _timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """A run's single timeline, or else the saved forecasts, with the keys that tell their series apart."""
+    source = Store(spark, data_dir)
+    if source.has(FORECAST):
+        return source.read(FORECAST), ()
+    return forecast_reports.parse_timelines(source.read(SAVED_FORECASTS)), SERIES

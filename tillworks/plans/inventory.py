@@ -10,10 +10,9 @@ from tillworks.jobs import features
 from tillworks.operators import inventory, inventory_reports
 from tillworks.operators.grouping import ALL
 from tillworks.operators.series import sku_days
-from tillworks.session import materialize
 from tillworks.settings import Settings
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES
+from tillworks.sources.tables import INVENTORY
 
 _LISTED = (
     "rank",
@@ -31,24 +30,24 @@ def inventory_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the stock plan: every SKU's demand, safety stock, reorder point, risk tier and description."""
-    return features.plan_stock(Store.for_output(spark, output_dir), _lines(spark, data_dir), settings)
+    return features.plan_stock(Store.for_output(spark, output_dir), Store(spark, data_dir).sales(), settings)
 
 
 def sku_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU's daily demand over its days with sales: mean, deviation, peak and total."""
-    return inventory.demand_stats(sku_days(_lines(spark, data_dir)))
+    return inventory.demand_stats(sku_days(Store(spark, data_dir).sales()))
 
 
 def inventory_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs, their share, reorder points and safety stock per risk tier and overall."""
-    return inventory_reports.tier_summary(inventory.stock_levels(_lines(spark, data_dir)))
+    return inventory_reports.tier_summary(_plan(spark, data_dir))
 
 
 def inventory_risk_list(
     spark: SparkSession, data_dir: str, tier: str | None = "high", limit: int = 50, sort: str | None = None
 ) -> DataFrame:
     """The top SKUs of a tier with overall counts, by one ``sort`` or else by demand, reorder point and revenue."""
-    plan = materialize(_described_levels(spark, data_dir))
+    plan = _plan(spark, data_dir, described=True)
     lists = [
         inventory_reports.risk_list(plan, tier, limit, sort_by).withColumn("sort_by", F.lit(sort_by))
         for sort_by in ([sort] if sort else inventory_reports.SORT_COLUMNS)
@@ -59,7 +58,7 @@ def inventory_risk_list(
 
 def inventory_table(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
     """The SKUs in highest demand for every choice of the tier filter."""
-    plan = materialize(_described_levels(spark, data_dir))
+    plan = _plan(spark, data_dir, described=True)
     lists = [
         inventory_reports.top_skus(plan, tier, limit).withColumn("tier_filter", F.lit(tier or ALL))
         for tier in (None, *inventory.TIERS)
@@ -69,15 +68,13 @@ def inventory_table(spark: SparkSession, data_dir: str, limit: int = 200) -> Dat
 
 def top_high_risk_skus(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The high-risk SKUs in highest demand, in order of their reorder points."""
-    return inventory_reports.most_urgent(inventory.stock_levels(_lines(spark, data_dir)), limit)
+    return inventory_reports.most_urgent(_plan(spark, data_dir), limit)
 
 
 def inventory_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand against reorder point, without the fastest sellers that would squeeze a plot."""
-    usual = inventory_reports.without_outliers(inventory.stock_levels(_lines(spark, data_dir)))
-    return inventory.with_description(usual, _lines(spark, data_dir)).select(
-        "stock_code", "description", "avg_daily_demand", "reorder_point", "total_sold", "risk_tier"
-    )
+    usual = inventory_reports.without_outliers(_plan(spark, data_dir, described=True))
+    return usual.select("stock_code", "description", "avg_daily_demand", "reorder_point", "total_sold", "risk_tier")
 
 
 def reorder_scenarios(
@@ -90,10 +87,11 @@ def reorder_scenarios(
     return inventory.reorder_grid(sku_demand_stats(spark, data_dir), lead_times, service_percents)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).read(INVOICE_LINES)
-
-
-def _described_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    return inventory.with_description(inventory.stock_levels(lines), lines)
+def _plan(spark: SparkSession, data_dir: str, described: bool = False) -> DataFrame:
+    """The plan that a run has stored, or else as much of it as a report needs, built from the sales."""
+    source = Store(spark, data_dir)
+    if source.has(INVENTORY):
+        return source.read(INVENTORY)
+    lines = source.sales()
+    stats = inventory.demand_stats(sku_days(lines))
+    return inventory.with_stock_levels(inventory.with_description(stats, lines) if described else stats)

@@ -6,7 +6,7 @@ from tillworks.jobs import monitoring
 from tillworks.operators import drift, evaluation, metric_history
 from tillworks.operators.sales_reports import LINE_MEASURES
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES, METRIC_LOGS
+from tillworks.sources.tables import METRIC_LOGS
 
 
 def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def classification_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_line_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far quantity, price and amount of the latest 30% of the lines have moved from the earlier 70%."""
-    sided = drift.split_by_time(Store(spark, data_dir).read(INVOICE_LINES))
+    sided = drift.split_by_time(Store(spark, data_dir).sales())
     return drift.feature_drift(sided, LINE_MEASURES, large_sample=0)
 
 

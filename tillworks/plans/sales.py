@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import sales_reports
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES
 
 Years = Collection[int] | None
 
@@ -77,4 +76,4 @@ def sales_preview(
 
 
 def _sales(spark: SparkSession, data_dir: str, years: Years = None, country: str | None = None) -> DataFrame:
-    return sales_reports.select_sales(Store(spark, data_dir).read(INVOICE_LINES), years, country)
+    return sales_reports.select_sales(Store(spark, data_dir).sales(), years, country)

@@ -5,32 +5,33 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs import features
 from tillworks.operators import series
 from tillworks.sources.store import Store
-from tillworks.sources.tables import INVOICE_LINES, OUTLET_DAYS
+from tillworks.sources.tables import OUTLET_DAYS
 
 
 def time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily, weekly and best-seller series; return the daily one with lag, rolling and calendar features."""
-    return series.with_features(features.build_series(Store.for_output(spark, output_dir), _lines(spark, data_dir)))
+    daily = features.build_series(Store.for_output(spark, output_dir), Store(spark, data_dir).sales())
+    return series.with_features(daily)
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and units per day with sales."""
-    return series.daily_totals(_lines(spark, data_dir))
+    return series.daily_totals(Store(spark, data_dir).sales())
 
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and units per week from Monday to Sunday."""
-    return series.weekly_totals(_lines(spark, data_dir))
+    return series.weekly_totals(Store(spark, data_dir).sales())
 
 
 def top_sku_daily_sales(spark: SparkSession, data_dir: str, top_n: int = 50) -> DataFrame:
     """Daily revenue and units of the SKUs with the highest revenue."""
-    return series.best_seller_days(_lines(spark, data_dir), top_n)
+    return series.best_seller_days(Store(spark, data_dir).sales(), top_n)
 
 
 def sku_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag and rolling revenue features for every SKU's daily series."""
-    return series.with_history(series.sku_days(_lines(spark, data_dir)), ["stock_code"])
+    return series.with_history(series.sku_days(Store(spark, data_dir).sales()), ["stock_code"])
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,3 @@ def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outlet's series with its calendar gaps filled by zero, and lags in true calendar days."""
     dense = series.fill_calendar(Store(spark, data_dir).read(OUTLET_DAYS), ["outlet_id"])
     return series.with_history(dense.drop("reported"), ["outlet_id"], windows=())
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Store(spark, data_dir).read(INVOICE_LINES)

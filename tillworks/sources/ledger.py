@@ -10,9 +10,7 @@ from tillworks.functions.columns import named
 from tillworks.functions.dates import month_label
 from tillworks.session import cached
 from tillworks.sources.store import Store
-from tillworks.sources.tables import LINE_CELLS, SALE, Table
-
-LEDGER = Table("ledger", SALE | {"year_month": "string"})
+from tillworks.sources.tables import LEDGER, LINE_CELLS, SALE
 
 # The 64-bit words of the filter that keeps unrelated stored lines out of a merge's shuffle. This bounds its
 # broadcast; a delivery that is large enough to fill the filter merely lets more lines through.
@@ -62,7 +60,7 @@ class Ledger:
         # Hadoop commits all finished tasks that it finds under a job's attempt number, which is always 0. With a
         # number of its own, a write cannot pick up what a killed one left behind.
         options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31), "partitionOverwriteMode": "static"}
-        lines.write.mode(mode).options(**options).partitionBy("year_month").parquet(self.store.location(LEDGER))
+        lines.write.mode(mode).options(**options).partitionBy(*LEDGER.partition_by).parquet(self.store.location(LEDGER))
 
 
 def _as_stored(lines: DataFrame) -> DataFrame:

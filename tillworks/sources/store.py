@@ -11,7 +11,7 @@ from tillworks.functions.columns import optional
 from tillworks.session import new_folder
 from tillworks.sources import files
 from tillworks.sources.csv_files import read_csv, write_csv
-from tillworks.sources.tables import CUSTOMER_TABLES, Table
+from tillworks.sources.tables import CLUSTER_TABLES, CUSTOMER_TABLES, SALES_TABLES, Table
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +71,18 @@ class Store:
         stored = self.spark.read.parquet(self.location(table)).columns
         return rows.select(*[name for name in table.columns if name in stored])
 
+    def sales(self) -> DataFrame:
+        """The typed sales lines: those delivered, else those that a run cleaned, else the merged ledger."""
+        return self.read(self._require(SALES_TABLES, "sales", "clean"))
+
     def customers(self) -> DataFrame:
         """The richest customer table that exists: churn-scored, else clustered, else plain."""
-        rows = self.read_first(*CUSTOMER_TABLES)
-        if rows is None:
-            raise MissingInputError(f"No customer table is stored in {self.root}. Run the 'features' step first.")
-        return rows
+        return self.read_first(self._require(CUSTOMER_TABLES, "customer", "features"))
+
+    def clustered_customers(self) -> DataFrame:
+        """The customers with their ``cluster_no``, whether a run clustered them or they were delivered so."""
+        table = self._require(CLUSTER_TABLES, "clustered customer", "segmentation")
+        return self.read_first(table).withColumnRenamed("cluster", "cluster_no")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored so that later work does not compute it again."""
@@ -105,3 +111,9 @@ class Store:
     def reported(self, name: str) -> Any:
         """The figures last reported under ``name``."""
         return files.read_json(self.spark, self.path("reports", f"{name}.json"))
+
+    def _require(self, tables: Sequence[Table], kind: str, step: str) -> Table:
+        for table in filter(self.has, tables):
+            return table
+        names = ", ".join(table.name for table in tables)
+        raise MissingInputError(f"No {kind} table ({names}) is stored in {self.root}. Run the '{step}' step first.")

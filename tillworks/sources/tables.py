@@ -103,11 +103,14 @@ INVENTORY = Table(
 )
 
 # Written on request, outside the steps of a run.
+LEDGER = Table("ledger", SALE | {"year_month": "string"}, partition_by=("year_month",))
 PROFILE = Table(
     "customer_profile",
     RFM.columns | {"avg_order_value": "double", "avg_items_per_order": "double", "country": "string"},
     "csv",
 )
 
-# The customer tables from richest to plainest: churn-scored here or elsewhere, clustered, plain.
+# Where reports look for their input, in order of preference. Customer tables go from the richest to the plainest.
+SALES_TABLES = (INVOICE_LINES, CLEAN, LEDGER)
 CUSTOMER_TABLES = (CHURN, SCORED_CUSTOMERS, CLUSTERED, RFM)
+CLUSTER_TABLES = (CLUSTERED, SCORED_CUSTOMERS)

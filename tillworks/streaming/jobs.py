@@ -20,9 +20,8 @@ from tillworks.operators.inventory import demand_stats, with_reorder_points
 from tillworks.operators.series import sku_days
 from tillworks.settings import Settings
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.ledger import LEDGER
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, RAW_LINES
+from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, LEDGER, RAW_LINES
 from tillworks.streaming.runner import arrivals, first_sightings, start
 
 COUNTRY_DAYS = KeyedTable(
