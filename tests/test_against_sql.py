@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, run_sql
+from tillworks.execution import side_by_side
 from tillworks.plans import (
     churn,
     churn_sql,
@@ -28,7 +29,6 @@ from tillworks.plans import (
     streams,
     streams_sql,
 )
-from tillworks.session import side_by_side
 
 STATEMENTS = {
     intake.clean_sales: intake_sql.CLEAN_SALES,

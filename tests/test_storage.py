@@ -1,5 +1,6 @@
 import json
 import random
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -100,6 +101,14 @@ def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_single_machine_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+    assert Path(chosen[0]).parent == tmp_path
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_temporary_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import side_by_side, small_table
 from tillworks.models.clusters import cluster_separation
 from tillworks.operators import drift, evaluation, forecast_reports, metric_history
 from tillworks.operators.customers import MEASURES
-from tillworks.session import side_by_side, small_table
 from tillworks.sources import logs, tables
 from tillworks.sources.store import Store
 
@@ -28,26 +28,22 @@ def monitor(source: Store, store: Store, report: str = "all") -> dict[str, DataF
     customers = source.customers()
     features, sided = drift.monitored_features(customers), drift.split_by_key(customers)
 
-    # Each table with the report that it belongs to, the columns that it needs, and how it is built.
-    catalogue = {
-        "feature_drift": ("drift", [], lambda: drift.with_drift_totals(drift.feature_drift(sided, features))),
-        "feature_profile": ("quality", [], lambda: drift.side_profiles(sided, features)),
-        "target_drift": ("target", ["churned"], lambda: drift.label_drift(sided)),
-        "target_correlations": ("target", ["churned"], lambda: drift.label_correlations(sided, features)),
-        "classification_by_side": (
-            "performance",
-            ["churned", "churn_prob"],
-            lambda: evaluation.classification_quality(sided, ["side"]),
-        ),
-    }
+    def wanted(kind: str, *needed: str) -> bool:
+        if report in ("all", kind) and not _has(customers, *needed):
+            log.warning("Skipping the %s report, which needs the columns %s.", kind, ", ".join(needed))
+            return False
+        return report in ("all", kind)
+
     builders = {}
-    for name, (kind, needed, build) in catalogue.items():
-        if report not in ("all", kind):
-            continue
-        if _has(customers, *needed):
-            builders[name] = build
-        else:
-            log.warning("Skipping %s, which needs the columns %s.", name, needed)
+    if wanted("drift"):
+        builders["feature_drift"] = lambda: drift.with_drift_totals(drift.feature_drift(sided, features))
+    if wanted("quality"):
+        builders["feature_profile"] = lambda: drift.side_profiles(sided, features)
+    if wanted("target", "churned"):
+        builders["target_drift"] = lambda: drift.label_drift(sided)
+        builders["target_correlations"] = lambda: drift.label_correlations(sided, features)
+    if wanted("performance", "churned", "churn_prob"):
+        builders["classification_by_side"] = lambda: evaluation.classification_quality(sided, ["side"])
 
     def save(name: str) -> DataFrame:
         return store.save(f"monitoring/{name}", builders[name]())
@@ -61,15 +57,17 @@ def track_performance(source: Store, store: Store) -> DataFrame:
     A metric whose table or columns are absent, or that the data does not define, is left out.
     """
     earlier_entries = logs.read_metrics_log(store).count()
-    measures = {
-        ("churn_boosted", "auc_roc", 4): _churn_auc,
-        ("sarima_forecast", "mape", 2): _forecast_mape,
-        ("kmeans_segmentation", "silhouette", 4): _silhouette,
-    }
-    values = side_by_side(store.spark, *[partial(measure, source) for measure in measures.values()])
+    auc, mape, silhouette = side_by_side(
+        store.spark, lambda: _churn_auc(source), lambda: _forecast_mape(source), lambda: _silhouette(source)
+    )
+    measured = [
+        ("churn_boosted", "auc_roc", auc, 4),
+        ("sarima_forecast", "mape", mape, 2),
+        ("kmeans_segmentation", "silhouette", silhouette, 4),
+    ]
     metrics = [
         {"model": model, "metric": metric, "value": round(value, places)}
-        for (model, metric, places), value in zip(measures, values)
+        for model, metric, value, places in measured
         if value is not None
     ]
     logs.log_metrics(store, metrics)

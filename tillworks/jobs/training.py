@@ -6,12 +6,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize, side_by_side
 from tillworks.models import attribution, churn, clusters, forecasting
 from tillworks.operators.customer_reports import churn_rates
 from tillworks.operators.customers import with_churned
 from tillworks.operators.evaluation import class_report
 from tillworks.operators.sampling import with_split
-from tillworks.session import materialize, side_by_side
 from tillworks.settings import CHURN_DAYS, HORIZON_DAYS, Settings
 from tillworks.sources.logs import log_run, log_runs
 from tillworks.sources.store import Store

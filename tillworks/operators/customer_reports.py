@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize
 from tillworks.functions.columns import first_match, named, optional
 from tillworks.functions.numbers import cents, clamped, or_zero, rounded_mean, rounded_mean_money, sum_money
 from tillworks.functions.text import stripped
@@ -10,7 +11,6 @@ from tillworks.operators.customers import MEASURES
 from tillworks.operators.evaluation import predicted_class
 from tillworks.operators.grouping import ALL, salted_lookup, with_share
 from tillworks.operators.ordering import top
-from tillworks.session import materialize
 from tillworks.settings import CHURN_DAYS, require_between
 
 # The lowest churn probability of each risk level in an answer to a request.

@@ -10,12 +10,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize, side_by_side
 from tillworks.functions.columns import first_match, named
 from tillworks.functions.dates import wall_clock, whole_days
 from tillworks.functions.numbers import cents, rounded_mean, rounded_mean_money, sum_money
 from tillworks.operators.grouping import most_frequent
 from tillworks.operators.ordering import rows_at_ranks, sorts_after
-from tillworks.session import materialize, side_by_side
 from tillworks.settings import CHURN_DAYS
 
 MEASURES = ("recency", "frequency", "monetary")

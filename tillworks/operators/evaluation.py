@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize
 from tillworks.functions.columns import ColumnOrName, column, first_match, named
 from tillworks.functions.numbers import or_zero, ratio_or_zero
 from tillworks.operators.ordering import running_totals
-from tillworks.session import materialize
 
 DECISION_THRESHOLD = 0.5
 

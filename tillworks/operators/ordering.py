@@ -14,9 +14,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
-from tillworks.session import materialize, parallelism
+from tillworks.session import parallelism
 
 
 class Picked(NamedTuple):

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize, side_by_side
 from tillworks.jobs import training
 from tillworks.models import attribution, churn
 from tillworks.operators import customer_reports, customers, evaluation
 from tillworks.operators.cleaning import clean_lines
 from tillworks.operators.sampling import with_split
-from tillworks.session import materialize, side_by_side
 from tillworks.settings import Settings
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CHURN_REQUESTS, RAW_LINES

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.execution import side_by_side, small_table
 from tillworks.jobs import training
 from tillworks.models import clusters
 from tillworks.operators.cleaning import clean_lines
 from tillworks.operators.customers import MEASURES, customer_measures, rfm_table
-from tillworks.session import side_by_side, small_table
 from tillworks.sources.store import Store
 from tillworks.sources.tables import RAW_LINES
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.execution import materialize
 from tillworks.jobs import training
 from tillworks.models import forecasting
 from tillworks.operators import forecast_reports
 from tillworks.operators.series import best_seller_days, daily_totals
-from tillworks.session import materialize
 from tillworks.settings import HORIZON_DAYS, Settings
 from tillworks.sources.store import Store
 from tillworks.sources.tables import FORECAST, OUTLET_DAYS, SAVED_FORECASTS

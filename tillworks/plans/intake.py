@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.execution import materialize
 from tillworks.functions.columns import first_match, named
 from tillworks.functions.numbers import or_zero, sum_money
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning
-from tillworks.session import materialize, new_folder
+from tillworks.session import new_folder
 from tillworks.sources.csv_files import read_csv, write_csv
 from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store

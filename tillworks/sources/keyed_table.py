@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import small_table
+from tillworks.execution import small_table
 from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import Table

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.execution import cached
 from tillworks.functions.columns import named
 from tillworks.functions.dates import month_label
-from tillworks.session import cached
 from tillworks.sources.store import Store
 from tillworks.sources.tables import LEDGER, LINE_CELLS, SALE
 
