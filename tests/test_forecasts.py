@@ -103,6 +103,19 @@ def test_every_outlet_gets_a_forecast_that_its_saved_model_reproduces(spark, sto
     assert rows(forecasting.forecast(saved, plans.OUTLET)) == rows(found)
 
 
+def test_a_failed_seasonal_fit_falls_back_to_the_plain_model(spark, datasets, monkeypatch):
+    estimate = arima.estimate
+
+    def fail_if_seasonal(values, lags):
+        if len(lags) > 1:
+            raise FloatingPointError("failed for the test")
+        return estimate(values, lags)
+
+    monkeypatch.setattr(arima, "estimate", fail_if_seasonal)
+    found = plans.top_sku_forecasts(spark, datasets["small"], top_n=3)
+    assert rows(found.dropna().groupBy("model_type").count()) == [("ARIMA", 3 * 90)]
+
+
 def test_a_series_that_breaks_the_arithmetic_fails_alone(spark):
     days = [
         (key, date(2011, 1, 1) + timedelta(days=day), scale * (day * day % 5))

@@ -49,6 +49,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Missing input and bad arguments end in a message instead of a traceback."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)

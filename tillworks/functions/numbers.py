@@ -22,6 +22,7 @@ def whole(value: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
+    """An amount as a whole number of cents."""
     return F.rint(column(amount) * 100)
 
 

@@ -11,6 +11,7 @@ LOG_SCALED = ("frequency", "monetary")
 
 
 def model_input(feature: str) -> Column:
+    """A feature as models see it, before any standardising."""
     return F.log1p(feature) if feature in LOG_SCALED else F.col(feature).cast("double")
 
 

@@ -86,6 +86,7 @@ def with_approximate_scores(measures: DataFrame, accuracy: int = 1000) -> DataFr
 
 
 def with_segment(scored: DataFrame, segments: dict[str, tuple[int, int, int]] = NINE_SEGMENTS) -> DataFrame:
+    """Add the first ``segment`` whose lowest scores a customer reaches."""
     rules = [
         (name, (F.col("r_score") >= r) & (F.col("f_score") >= f) & (F.col("m_score") >= m))
         for name, (r, f, m) in segments.items()

@@ -56,6 +56,7 @@ def split_by_time(rows: DataFrame, time: str = "invoice_ts", percent: int = REFE
 
 
 def monitored_features(rows: DataFrame) -> list[str]:
+    """The numeric columns of a table, without its labels and codes."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     return [name for name in numeric if name not in UNMONITORED]
 

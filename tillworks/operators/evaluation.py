@@ -25,6 +25,7 @@ TARGETS = {
 
 
 def target_of(metric: Column) -> Column:
+    """A metric's target; null if it has none."""
     return first_match((target, metric == name) for name, (_, target) in TARGETS.items())
 
 
@@ -34,6 +35,7 @@ def meets_target(metric: Column, value: Column) -> Column:
 
 
 def predicted_class(probability: ColumnOrName) -> Column:
+    """1 from the decision threshold on, else 0."""
     return (column(probability) >= DECISION_THRESHOLD).cast("int")
 
 

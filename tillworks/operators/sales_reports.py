@@ -107,11 +107,13 @@ def kpis_by_filter(lines: DataFrame) -> DataFrame:
 
 
 def revenue_by_month(lines: DataFrame) -> DataFrame:
+    """Revenue per month with sales, labelled ``yyyy-MM``."""
     months = _by_month(lines).agg(_revenue())
     return months.select(month_label("month").alias("year_month"), "revenue")
 
 
 def revenue_by_weekday(lines: DataFrame) -> DataFrame:
+    """Revenue per weekday with sales; Monday is 0."""
     days = lines.groupBy(F.weekday("invoice_ts").alias("day_of_week")).agg(_revenue())
     return days.select("day_of_week", F.get(F.lit(list(DAY_NAMES)), "day_of_week").alias("day_name"), "revenue")
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Stored bytes per shuffle partition; Parquet grows several times over in memory. Beyond the most partitions,
+# tracking shuffle blocks costs more than spilling does.
+BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 50_000
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -25,6 +32,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, where one file system and one set of cores serve all tasks."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -53,7 +61,7 @@ def parallelism(spark: SparkSession) -> int:
     """A partition count for work whose cost lies in computing rather than in bytes."""
     cores = spark.sparkContext.defaultParallelism
     # A cluster may not have all its executors yet, but its shuffle setting tells how large it is meant to be.
-    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager
@@ -70,3 +78,10 @@ def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffles_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Raise the shuffle partitions for a block if its input needs more. Spark merges small ones again by itself."""
+    needed = min(stored_bytes // BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    too_few = int(spark.conf.get(SHUFFLE_PARTITIONS)) < needed
+    return configured(spark, {SHUFFLE_PARTITIONS: str(needed)} if too_few else {})

@@ -19,6 +19,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, naming the file system on which Spark would look for it."""
     file_system, location = _locate(spark, path)
@@ -34,6 +40,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Replace a file by one line of JSON. Dates and times are written as text."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:

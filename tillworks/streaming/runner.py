@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.dates import day_of
-from tillworks.session import configured, is_single_machine, parallelism
+from tillworks.session import SHUFFLE_PARTITIONS, configured, is_single_machine, parallelism
 from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import Table
@@ -74,7 +74,7 @@ def replay(source: Store, table: Table, arrival: str, store: Store, job: Streami
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """How a new query lays out its state. On a cluster it goes to disk, unless the session names another store."""
-    settings = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    settings = {SHUFFLE_PARTITIONS: str(parallelism(spark))}
     if not is_single_machine(spark):
         settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
     return settings
