@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows
-from tillworks.operators import cleaning, ordering
+from tillworks.operators import cleaning, metric_history, ordering
 from tillworks.plans import churn, customers, forecasts, sales, series
 from tillworks.sources.store import Store
-from tillworks.sources.tables import RAW_LINES
+from tillworks.sources.tables import METRIC_LOGS, RAW_LINES
 
 
 def shuffles(frame):
@@ -43,6 +43,13 @@ def test_the_final_plan_shuffles_no_more_than_it_must(spark, datasets, query, ex
     assert shuffles(query(spark, datasets["small"])) == expected
 
 
+def test_the_latest_metrics_parse_each_level_of_a_log_once_and_shuffle_once(spark, datasets):
+    history = metric_history.flatten_logs(Store(spark, datasets["small"]).read(METRIC_LOGS))
+    latest = metric_history.latest_values(history)
+    assert physical_plan(latest).count("from_json(") == 3
+    assert shuffles(latest) == 1
+
+
 def test_report_filters_and_columns_reach_the_scan(spark, datasets, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     plan = physical_plan(sales.monthly_revenue(spark, datasets["small"], years=[2010], country="Norvessa"))

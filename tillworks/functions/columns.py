@@ -30,3 +30,8 @@ def named(**columns: Column) -> list[Column]:
 def optional(rows: DataFrame, name: str, data_type: str) -> Column:
     """A column that a table may lack, in which case it is null."""
     return F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``. Spark would copy it into every later filter, but cannot pass a generator."""
+    return F.explode(F.array(value))

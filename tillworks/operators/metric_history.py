@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import named
+from tillworks.functions.columns import computed_once, named
 from tillworks.functions.text import parse_iso_timestamp
 from tillworks.operators.evaluation import meets_target
 
@@ -23,14 +23,13 @@ def unreadable_logs(logs: DataFrame) -> DataFrame:
 def flatten_logs(logs: DataFrame) -> DataFrame:
     """One row per logged metric, with its place in the log and whether it met its target."""
     entries = logs.select("log_id", F.posexplode(_entries()).alias("entry_at", "entry"))
-    entries = entries.withColumn("entry", F.from_json("entry", _ENTRY, _STRICT))
+    entries = entries.withColumn("entry", computed_once(F.from_json("entry", _ENTRY, _STRICT)))
     run_ts = parse_iso_timestamp("entry.timestamp").alias("run_ts")
     timed = entries.select("log_id", "entry_at", run_ts, "entry.metrics")
     metrics = timed.select("*", F.posexplode("metrics").alias("metric_at", "logged"))
     places = named(entry_no=F.col("entry_at") + 1, metric_no=F.col("metric_at") + 1)
-    history = metrics.withColumn("logged", F.from_json("logged", _METRIC, _STRICT)).select(
-        "log_id", *places, "run_ts", "logged.*"
-    )
+    parsed = metrics.withColumn("logged", computed_once(F.from_json("logged", _METRIC, _STRICT)))
+    history = parsed.select("log_id", *places, "run_ts", "logged.*")
     return history.withColumn("meets_target", meets_target(F.col("metric"), F.col("value")))
 
 
@@ -41,9 +40,9 @@ def latest_values(history: DataFrame) -> DataFrame:
     """
     keys = ["log_id", "model", "metric"]
     complete = history.dropna(subset=["run_ts", "model", "metric", "value"])
-    place = F.shiftleft(F.col("entry_no").cast("bigint"), 32) + F.col("metric_no")
-    runs = complete.groupBy(*keys, "run_ts").agg(F.max_by("value", place).alias("value"))
-    in_time = Window.partitionBy(*keys).orderBy("run_ts")
+    in_time = Window.partitionBy(*keys).orderBy("run_ts", "entry_no", "metric_no")
+    superseded = F.lead("run_ts").over(in_time).eqNullSafe(F.col("run_ts"))
+    runs = complete.withColumn("superseded", superseded).where(~F.col("superseded"))
     numbered = runs.select(
         *keys,
         F.row_number().over(in_time).cast("bigint").alias("runs"),
