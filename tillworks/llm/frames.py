@@ -62,9 +62,10 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if it is within the bound."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast only if it has few rows, or few ``entries`` in all where rows hold lists."""
+    size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

@@ -4,13 +4,23 @@ Each applies one operator to the whole corpus. Texts, spans and token ids are re
 results are small and easy to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import lines, near_duplicates, substrings
+from tillworks.llm import (
+    decontamination,
+    language,
+    licenses,
+    lines,
+    near_duplicates,
+    quality,
+    recipes,
+    secrets,
+    substrings,
+)
 from tillworks.llm.frames import whole_text
 from tillworks.llm.minhash import MinHash
-from tillworks.llm.tables import DOCUMENTS
+from tillworks.llm.tables import BENCHMARK, DOCUMENTS
 from tillworks.sources.store import Store
 
 
@@ -31,3 +41,77 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates at a similarity of 85%, and whether it is the one kept."""
     groups = near_duplicates.group_near_duplicates(Store(spark, data_dir).read(DOCUMENTS), MinHash(percent=85))
     return groups.drop("document")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its measures and whether it passes the fixed rules and those of its language and source."""
+    verdicts = quality.assess_quality(Store(spark, data_dir).read(DOCUMENTS))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", failed_rules)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the matches of each secret pattern with their digest, and all spans including tagged ones."""
+    documents = Store(spark, data_dir).read(DOCUMENTS)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [pattern.kind for pattern in secrets.PATTERNS]
+    return secrets.fit_tagger(documents).scan(documents).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is rejected as toxic, and the probabilities of the chain learned from the labels."""
+    store = Store(spark, data_dir)
+    scored = recipes.with_toxicity(store.read(DOCUMENTS), store)
+    return scored.select("doc_id", "toxic", "p_toxic", "p_junk")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, each with a checksum of its token ids."""
+    pieces = recipes.pack(Store(spark, data_dir).read(DOCUMENTS))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the predicted language. A fifth of the documents is held out of training to judge it by."""
+    documents = Store(spark, data_dir).read(DOCUMENTS)
+    documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    model = language.fit_languages(documents.where("NOT held_out"))
+    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds 13 words of a benchmark item with at most two changed, and how many."""
+    store = Store(spark, data_dir)
+    flagged = decontamination.flag_contamination(store.read(DOCUMENTS), store.read(BENCHMARK))
+    return flagged.select("doc_id", "contaminated", "n_leaked_words", "leaked_item")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a licence, all licences named or quoted, and the best template's containment."""
+    found = licenses.scan_licenses(Store(spark, data_dir).read(DOCUMENTS))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
