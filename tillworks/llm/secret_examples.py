@@ -27,6 +27,7 @@ TOKEN_SHAPES = [
     ("", ALPHANUMERIC + "+/", 40),
     ("", HEX, 32),
     ("", HEX, 64),
+    ("", HEX.upper(), 40),
 ]
 
 
