@@ -128,7 +128,7 @@ def parsing_table(sample: bytes) -> dict:
 
     rows = [*states, {}, *(states[states[0][symbol]] for symbol in alphabet)]
     table = np.tile(len(states) + np.arange(width, dtype="<i4"), (len(rows), 1))
-    table[:, -1] = np.arange(len(rows))
+    table[:, -1] = 0
     for row, transitions in enumerate(rows):
         for symbol, target in transitions.items():
             table[row, columns[symbol]] = target
