@@ -25,8 +25,10 @@ from tillworks.session import parallelism
 # The weight of the squared coefficients against the summed log loss.
 PENALTY = 0.02
 
-# A model uses the words that are significant for its category, and at least this many of the most telling.
-MIN_WORDS = 40
+# A model uses the words that are significant for its category. With few labels few are, so this many of the most
+# telling get a trial, and those stay whose weight reaches a share of the largest.
+TRIED_WORDS = 40
+LEAST_WEIGHT_SHARE = 0.4
 
 # The opening of a word counts as a word too, which carries what is learned over to unseen inflections.
 STEM_BYTES = 5
@@ -191,16 +193,21 @@ def _fit_link(features: Features, target: np.ndarray, used: np.ndarray, words: i
     """The weights of one logistic model, whose words too are chosen on the used rows alone."""
     classes = [used & (target == 1), used & (target == 0)]
     sizes = [int(members.sum()) for members in classes]
-    size = words + features.dense.shape[1]
     if not sizes[0]:
-        return np.where(np.arange(size) == words, -np.inf, 0)
+        return np.where(np.arange(words + features.dense.shape[1]) == words, -np.inf, 0)
 
     holders = [np.bincount(features.columns, members[features.rows], words) for members in classes]
     strength = _association(*holders, *sizes)
     # The largest of n standard normal values stays near sqrt(2 ln n), so hardly any word passes by chance.
-    chosen = strength > np.sqrt(2 * np.log(max(all_words, 1)))
-    chosen[np.argsort(-strength, kind="stable")[:MIN_WORDS]] = True
-    entries = (chosen & (strength > 0))[features.columns] & used[features.rows]
+    significant = strength > np.sqrt(2 * np.log(max(all_words, 1)))
+    on_trial = np.isin(np.arange(words), np.argsort(-strength, kind="stable")[:TRIED_WORDS]) & (strength > 0)
+    weights = _fit_logistic(features, target, used, significant | on_trial)
+    dismissed = on_trial & ~significant & (weights[:words] < LEAST_WEIGHT_SHARE * weights[:words].max(initial=0))
+    return _fit_logistic(features, target, used, (significant | on_trial) & ~dismissed) if dismissed.any() else weights
+
+
+def _fit_logistic(features: Features, target: np.ndarray, used: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    entries, words = chosen[features.columns] & used[features.rows], len(chosen)
     features = Features(features.rows[entries], features.columns[entries], features.values[entries], features.dense)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -212,7 +219,7 @@ def _fit_link(features: Features, target: np.ndarray, used: np.ndarray, words: i
         loss = used @ (normalisers - target * margins)
         return loss + PENALTY / 2 * (weights @ weights), gradient + PENALTY * weights
 
-    return minimize(objective, size)
+    return minimize(objective, words + features.dense.shape[1])
 
 
 def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
