@@ -132,6 +132,13 @@ def test_boosting_does_not_depend_on_how_its_input_is_laid_out(spark, datasets):
     assert rows(models[0].score(examples)) == rows(models[1].score(examples))
 
 
+def test_boosting_separates_customers_whose_spend_differs_by_a_few_cents(spark):
+    customers = [(str(at), 1000 + at / 100, int(at >= 200), "train") for at in range(400)]
+    examples = spark.createDataFrame(customers, "customer_id string, monetary double, churned int, split string")
+    model = churn.train_boosted(examples, ["monetary"], Boosting(trees=3, row_sampling=1))
+    assert churn.with_decision(model.score(examples)).where("churn_label != churned").isEmpty()
+
+
 @pytest.mark.parametrize("dataset", ["medium", "awkward"])
 def test_the_baseline_reaches_the_optimum_of_its_objective(spark, datasets, dataset):
     customers = run_sql(CUSTOMER_RFM, datasets[dataset]).to_pandas()

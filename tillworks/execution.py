@@ -1,6 +1,7 @@
 """How jobs reuse an intermediate result, and run independent work at the same time."""
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillworks.session import shared_folder
 
+# Training runs hundreds of short Spark jobs, so a partition should be worth its task.
+TRAINING_ROWS_PER_PARTITION = 100_000
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
@@ -19,6 +23,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, partitioned and ordered by a unique key and by nothing else.
+
+    MLlib draws rows by their place in a partition. This makes its draws independent of how the input was stored,
+    of the number of cores, and of whether executors are lost on the way.
+    """
+    partitions = max(math.ceil(size / TRAINING_ROWS_PER_PARTITION), 1)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
@@ -31,9 +45,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one uses the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(at_once or len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

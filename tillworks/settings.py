@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 SEED = 42
+CLUSTER_STARTS = 10
 CHURN_DAYS = 90
 HORIZON_DAYS = 90
 LEAD_TIME_DAYS = 7
 SERVICE_LEVEL = 0.95
+TIME_FORMATS = ("yyyy-MM-dd HH:mm[:ss]",)
 
 
 @dataclass(frozen=True)
@@ -23,20 +25,29 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Settings:
-    """What an end-to-end run can be tuned by. Bad values are refused before any step starts."""
+    """What an end-to-end run can be tuned by. Bad values are refused before any step starts.
+
+    Cleaning reads a time by the first of the ``time_formats`` that fits. With ``keep_fitted``, the history in the
+    forecast table carries the model's one-day-ahead predictions, from which tracking measures its error.
+    """
 
     churn_days: int = CHURN_DAYS
     horizon_days: int = HORIZON_DAYS
     lead_time_days: int = LEAD_TIME_DAYS
     service_level: float = SERVICE_LEVEL
     boosting: Boosting = Boosting()
+    time_formats: tuple[str, ...] = TIME_FORMATS
+    keep_fitted: bool = False
+    cluster_starts: int = CLUSTER_STARTS
 
     def __post_init__(self) -> None:
-        for name in ("churn_days", "horizon_days", "lead_time_days"):
+        for name in ("churn_days", "horizon_days", "lead_time_days", "cluster_starts"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, got {getattr(self, name)}")
         if not 0 < self.service_level < 1:
             raise ValueError(f"service_level must lie strictly between 0 and 1, got {self.service_level}")
+        if not self.time_formats:
+            raise ValueError("time_formats must name at least one format")
 
 
 def require_between(name: str, value: int, lowest: int, highest: int) -> None:
