@@ -106,7 +106,7 @@ def test_every_outlet_gets_a_forecast_that_its_saved_model_reproduces(spark, sto
 def test_a_failed_seasonal_fit_falls_back_to_the_plain_model(spark, datasets, monkeypatch):
     estimate = arima.estimate
 
-    def fail_if_seasonal(values, lags):
+    def fail_if_seasonal(values, lags, _):
         if len(lags) > 1:
             raise FloatingPointError("failed for the test")
         return estimate(values, lags)
@@ -211,3 +211,37 @@ def test_timelines_with_fitted_values_feed_the_error_report(spark, datasets):
 def test_a_horizon_out_of_range_is_refused(spark, datasets, days):
     with pytest.raises(ValueError, match="between 1 and 90"):
         plans.forecast_horizon(spark, datasets["small"], days)
+
+
+def test_a_seasonal_fit_that_runs_out_of_iterations_falls_back(spark, monkeypatch):
+    values = 100 + simulate(0.4, 0.2, -0.3, -0.5, days=120)
+    days = [(date(2011, 1, 1) + timedelta(at), float(value)) for at, value in enumerate(values)]
+    series = spark.createDataFrame(days, "ds date, y double")
+    assert forecasting.fit_models(series).first().model_type == "SARIMA"
+    monkeypatch.setattr(arima, "MAX_ITERATIONS", 1)
+    predicted = forecasting.forecast(forecasting.fit_models(series), days=3).dropna()
+    assert rows(predicted, "model_type") == [("ARIMA",)] * 3
+
+
+def test_saved_models_take_in_later_days_without_being_fitted_again(spark, store, datasets, monkeypatch):
+    histories, cutoff = outlet_histories(datasets["medium"]), pd.Timestamp("2012-01-01")
+    advanced = plans.advance_saved_forecasts(spark, datasets["medium"], store.root)
+    found, refitted = to_pandas(advanced), to_pandas(plans.outlet_forecasts(spark, datasets["medium"]))
+    gaps, ended = [], 0
+    for outlet, history in histories.items():
+        own, known = found[found.outlet_id == outlet].sort_values("ds"), (history.index < cutoff).sum()
+        assert list(own.ds) == [history.index[-1].date() + timedelta(day) for day in range(1, 91)]
+        if known == len(history):
+            ended += 1
+            assert len(own.merge(refitted)) == 90
+        elif known >= 112:
+            gaps.append(weekday_gap(history, own))
+        elif not known:
+            assert own.model_type.eq("none").all() and own.yhat.isna().all()
+    assert ended and len(gaps) >= 20 and np.nanmedian(gaps) <= 0.15
+
+    monkeypatch.setattr(arima, "_search", None)
+    saved = spark.read.parquet(store.path(f"{plans.OUTLET_MODELS}.parquet"))
+    days = spark.read.parquet(f"{datasets['medium']}/outlet_days.parquet").join(saved, "outlet_id", "left_semi")
+    parameters = ("outlet_id", "model_type", "coefficients", "sigma")
+    assert rows(forecasting.advance(saved, days, plans.OUTLET), *parameters) == rows(saved, *parameters)

@@ -24,9 +24,9 @@ CHURN_BASELINE = "models/churn_baseline.json"
 REVENUE_MODEL = "models/revenue_forecast"
 
 
-def segment_customers(store: Store, customers: DataFrame) -> DataFrame:
+def segment_customers(store: Store, customers: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Cluster the customers into six named segments. The best number of clusters is reported but not used."""
-    comparison = clusters.compare_clusterings(customers, to_use=clusters.CLUSTERS)
+    comparison = clusters.compare_clusterings(customers, starts=settings.cluster_starts)
     store.report("cluster_sweep", comparison.scores())
     if not comparison.candidates:
         return store.write(CLUSTERED, customers)
@@ -81,15 +81,26 @@ def score_churn(store: Store, rfm: DataFrame, settings: Settings = Settings()) -
 
 def forecast_revenue(store: Store, daily: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Forecast the total daily revenue, and store history and forecast as one timeline."""
-    model = fit_series(store, REVENUE_MODEL, daily, (), settings.horizon_days)
+    model = fit_series(store, REVENUE_MODEL, daily, (), settings.horizon_days, settings.keep_fitted)
+    return store_timeline(store, daily, model, settings)
+
+
+def store_timeline(store: Store, daily: DataFrame, model: DataFrame, settings: Settings) -> DataFrame:
+    """Replace the forecast table by the daily history and what the model expects after it."""
     return store.write(FORECAST, forecasting.timeline(daily, model, days=settings.horizon_days).orderBy("ds"))
 
 
 def fit_series(
-    store: Store, name: str, series: DataFrame, keys: Sequence[str], horizon_days: int = HORIZON_DAYS
+    store: Store,
+    name: str,
+    series: DataFrame,
+    keys: Sequence[str],
+    horizon_days: int = HORIZON_DAYS,
+    keep_fitted: bool = False,
 ) -> DataFrame:
     """Fit a model to every series, save them as the table ``name`` and log one run for each."""
-    models = store.save(name, forecasting.fit_models(series, keys).withColumn("horizon_days", F.lit(horizon_days)))
+    fitted = forecasting.fit_models(series, keys, keep_fitted=keep_fitted)
+    models = store.save(name, fitted.withColumn("horizon_days", F.lit(horizon_days)))
     log_runs(store, "sarima_forecast", diagnostics(models, keys), metrics=["train_mape"])
     return models
 

@@ -1,6 +1,9 @@
 """Revenue forecasts, and reports on saved ones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.execution import materialize
 from tillworks.jobs import training
@@ -32,6 +35,20 @@ def outlet_forecasts(
     return store.save("outlet_forecasts", forecasting.forecast(models, OUTLET, days))
 
 
+def advance_saved_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_before: date = date(2012, 1, 1),
+    days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Save each outlet's model of its earlier days, load it again, and forecast from its latest day with it."""
+    history = _outlet_days(spark, data_dir)
+    earlier = history.where(F.col("ds") < trained_before)
+    saved = training.fit_series(Store.for_output(spark, output_dir), OUTLET_MODELS, earlier, OUTLET, days)
+    return forecasting.forecast(forecasting.advance(saved, history, OUTLET), OUTLET, days)
+
+
 def top_sku_forecasts(spark: SparkSession, data_dir: str, top_n: int = 50, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the daily revenue of each best-selling SKU."""
     best_sellers = best_seller_days(Store(spark, data_dir).sales(), top_n)
