@@ -39,6 +39,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_listing(spark: SparkSession, path: str, pattern: str, listing: str) -> str | None:
+    """Write the paths in a folder that match a pattern, or that of one file, to a new file, each ended by NUL.
+
+    Unlike Spark's readers, this also sees empty files and names that start with ``_`` or ``.``. The paths never
+    leave the JVM. Returns the URI of the folder that holds the files, or ``None`` if there are none.
+    """
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    found = file_system.listStatus(location, hadoop.GlobFilter(pattern)) if file_system.exists(location) else []
+    if not len(found):
+        return None
+    target_system, target = _locate(spark, listing)
+    stream = target_system.create(target, False)
+    try:
+        commons = spark._jvm.org.apache.commons
+        paths = commons.collections4.IteratorUtils.arrayIterator(hadoop.FileUtil.stat2Paths(found))
+        commons.io.IOUtils.writeLines(commons.collections4.IteratorUtils.toList(paths), "\0", stream, "UTF-8")
+    finally:
+        stream.close()
+    return found[0].getPath().getParent().toUri().toASCIIString()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Replace a file by one line of JSON. Dates and times are written as text."""
     file_system, location = _locate(spark, path)
