@@ -1,12 +1,14 @@
 """Trimming and strict parsing of text cells. A cell that cannot be parsed becomes null."""
 
 import math
+import re
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, column
+from tillworks.settings import TIME_FORMATS
 
 # The characters with Unicode's White_Space property: six controls, and the separators, of which U+3000 is the last.
 WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
@@ -16,9 +18,12 @@ WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
 # Spark's casts are lenient ('1d', 'NaN', a bare year), so a cell must have one of these shapes first.
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIMESTAMP = DATE + r" [0-9]{2}:[0-9]{2}(?::[0-9]{2})?"
 ISO_TIMESTAMP = DATE + r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 
+# The letters of a time format, and the digits that each stands for.
+TIME_FIELDS = {"yyyy": "(?!0000)[0-9]{4}"}
+TIME_FIELDS |= dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], "[0-9]{2}") | dict.fromkeys("MdH", "[0-9]{1,2}")
+
 
 def stripped(text: ColumnOrName) -> Column:
     """The text without outer white space, tabs and no-break spaces included."""
@@ -42,9 +47,24 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(rf"\A{DATE}\z"), column(text).try_cast("date"))
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """A real ``yyyy-MM-dd HH:mm[:ss]`` wall-clock time."""
-    return _parse(text, TIMESTAMP, "timestamp_ntz")
+def parse_timestamp(text: ColumnOrName, time_format: str = TIME_FORMATS[0]) -> Column:
+    """A real wall-clock time in a format made of ``TIME_FIELDS``, other characters, and ``[optional parts]``.
+
+    Spark's own parser is no use here: it passes through the session's time zone, or raises on bad text.
+    """
+    parts = re.findall(r"y+|M+|d+|H+|m+|s+|.", time_format)
+    fields = "".join(part[0] for part in parts if part in TIME_FIELDS)
+    unknown = [part for part in parts if part.isalpha() and part not in (*TIME_FIELDS, "T")]
+    if unknown or sorted(fields) not in map(sorted, ["yMd", "yMdHm", "yMdHms"]):
+        raise ValueError(f"'{time_format}' must name a day, or a day and a time, by {', '.join(TIME_FIELDS)}.")
+    groups = {name: f"({digits})" for name, digits in TIME_FIELDS.items()} | {"[": "(?:", "]": ")?"}
+    shape = "".join(groups.get(part, re.escape(part)) for part in parts)
+    if time_format == TIME_FORMATS[0]:
+        return _parse(text, shape, "timestamp_ntz")
+    # The fields are put in the order that a cast reads. Text of another shape leaves only the separators.
+    in_order = re.sub("[yMdHms]", lambda at: f"${fields.index(at[0]) + 1}" if at[0] in fields else "", "y-M-d H:m:s")
+    respelled = F.regexp_replace(text, rf"(?Us)\A(?:\s*+{shape}\s*+|.*)\z", in_order)
+    return F.rtrim(respelled, F.lit(": ")).try_cast("timestamp_ntz")
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
