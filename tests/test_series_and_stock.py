@@ -85,9 +85,24 @@ def test_the_stock_job_takes_its_settings_and_writes_in_order(spark, store, data
 
 def test_the_risk_list_takes_any_case_and_falls_back_to_demand(sales):
     plan = inventory.stock_plan(sales)
-    listed = inventory_reports.risk_list(plan, "LOW", limit=1, sort="colour")
+    listed = inventory_reports.risk_lists(plan, "LOW", limit=1, sorts=["colour"])
     counts = ("total_skus", "high_risk_count", "matched_count", "returned_count")
-    assert rows(listed, "stock_code", *counts) == [("C", 5, 2, 2, 1)]
+    assert rows(listed, "sort_by", "stock_code", *counts) == [("demand", "C", 5, 2, 2, 1)]
     for limit in (0, 1001):
         with pytest.raises(ValueError, match="between 1 and 1000"):
-            inventory_reports.risk_list(plan, limit=limit)
+            inventory_reports.risk_lists(plan, limit=limit)
+
+
+def test_the_backtest_counts_windows_whose_demand_is_above_the_reorder_point(spark):
+    def sold(stock_code, day, quantity):
+        return line(stock_code=stock_code, invoice_ts=datetime(2010, 1, 1, 8) + timedelta(day), quantity=quantity)
+
+    # Days 1 to 10 are tested. One earlier day of 2 units gives a reorder point of 6 for three days.
+    earlier = [sold(code, 0, 2) for code in ("level", "short", "idle")]
+    tested = [sold("level", 1, 6), sold("short", 4, 3), sold("short", 5, 4), sold("new", 5, 99), sold(None, 10, 1)]
+    found = inventory.backtest(spark.createDataFrame(earlier + tested, INVOICE_LINES.schema), 3, 0.8, test_days=10)
+    assert rows(found.drop("risk_tier")) == [
+        ("idle", 6, 0, 0, 0, 1.0, True),
+        ("level", 6, 6, 6, 0, 1.0, True),
+        ("short", 6, 7, 7, 2, 0.75, False),
+    ]

@@ -48,12 +48,9 @@ def inventory_risk_list(
 ) -> DataFrame:
     """The top SKUs of a tier with overall counts, by one ``sort`` or else by demand, reorder point and revenue."""
     plan = _plan(spark, data_dir, described=True)
-    lists = [
-        inventory_reports.risk_list(plan, tier, limit, sort_by).withColumn("sort_by", F.lit(sort_by))
-        for sort_by in ([sort] if sort else inventory_reports.SORT_COLUMNS)
-    ]
+    lists = inventory_reports.risk_lists(plan, tier, limit, [sort] if sort else inventory_reports.SORT_COLUMNS)
     counts = ("total_skus", "high_risk_count", "matched_count", "returned_count")
-    return reduce(DataFrame.unionByName, lists).select("sort_by", *_LISTED, "total_revenue", *counts)
+    return lists.select("sort_by", *_LISTED, "total_revenue", *counts)
 
 
 def inventory_table(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
@@ -87,11 +84,17 @@ def reorder_scenarios(
     return inventory.reorder_grid(sku_demand_stats(spark, data_dir), lead_times, service_percents)
 
 
+def reorder_backtest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Test the stock plan of 90 days ago against the demand since: how often each SKU would have run out."""
+    return inventory.backtest(Store(spark, data_dir).sales(), settings.lead_time_days, settings.service_level)
+
+
 def _plan(spark: SparkSession, data_dir: str, described: bool = False) -> DataFrame:
     """The plan that a run has stored, or else as much of it as a report needs, built from the sales."""
     source = Store(spark, data_dir)
     if source.has(INVENTORY):
         return source.read(INVENTORY)
     lines = source.sales()
-    stats = inventory.demand_stats(sku_days(lines))
-    return inventory.with_stock_levels(inventory.with_description(stats, lines) if described else stats)
+    if described:
+        return inventory.with_stock_levels(inventory.described_demand(lines, with_country=False))
+    return inventory.with_stock_levels(inventory.demand_stats(sku_days(lines)))

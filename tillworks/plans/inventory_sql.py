@@ -74,3 +74,16 @@ SELECT stock_code, lead_time_days, service_pct,
        round_even(avg_daily_demand * lead_time_days, 0)::BIGINT AS lead_time_demand,
        safety_stock + lead_time_demand AS reorder_point
 FROM scenarios"""
+
+REORDER_BACKTEST = f"""
+WITH aged AS (SELECT *, (SELECT max(invoice_ts)::DATE FROM invoice_lines) - invoice_ts::DATE AS age FROM invoice_lines),
+plan AS (WITH invoice_lines AS (FROM aged WHERE age >= 90) FROM ({INVENTORY_PLAN})),
+windows AS (
+    SELECT stock_code, risk_tier, reorder_point, newest, coalesce(sum(quantity), 0) AS units,
+           coalesce(sum(quantity) FILTER (age BETWEEN newest AND newest + 6), 0) AS demand
+    FROM (SELECT *, unnest(range(84)) AS newest FROM plan) LEFT JOIN (FROM aged WHERE age < 90) USING (stock_code)
+    GROUP BY stock_code, risk_tier, reorder_point, newest)
+SELECT stock_code, risk_tier, reorder_point, max(units)::BIGINT AS test_units, max(demand)::BIGINT AS peak_demand,
+       (count(*) FILTER (demand > reorder_point))::INT AS stockout_windows,
+       1 - stockout_windows / 84 AS service_level, service_level >= 0.95 AS meets_target
+FROM windows GROUP BY stock_code, risk_tier, reorder_point"""
