@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.execution import materialize
 from tillworks.functions.columns import first_match, named, optional
-from tillworks.functions.numbers import cents, clamped, or_zero, rounded_mean, rounded_mean_money, sum_money
-from tillworks.functions.text import stripped
+from tillworks.functions.numbers import cents, clamped, or_zero, rounded, rounded_mean, rounded_mean_money, sum_money
+from tillworks.functions.text import WHITE_SPACE, stripped
 from tillworks.operators.customers import MEASURES
 from tillworks.operators.evaluation import predicted_class
 from tillworks.operators.grouping import ALL, salted_lookup, with_share
@@ -135,11 +134,20 @@ def churn_answers(customers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
     return customers.select("customer_id", *answer, "frequency", "monetary")
 
 
+def look_up_customer(customers: DataFrame, customer_id: str, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """The one answer for an id, as in ``answer_requests``. The id reaches the scan, which skips what it can."""
+    answers = churn_answers(customers.where(F.col("customer_id") == customer_id.strip(WHITE_SPACE)), churn_days)
+    answers = answers.drop("customer_id").withColumns(
+        {"churn_prob": rounded("churn_prob", 4), "monetary": rounded("monetary")}
+    )
+    asked = named(customer_id=F.lit(customer_id), found=F.count("*") > 0)
+    return answers.agg(*asked, *[F.first(name).alias(name) for name in answers.columns])
+
+
 def answer_requests(requests: DataFrame, customers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """One answer per distinct request. Ids match once trimmed; an unknown one has ``found`` false and nulls."""
-    distinct = requests.select("request_id", "customer_id").distinct()
-    asked = materialize(distinct.withColumn("id", stripped("customer_id")))
+    asked = requests.select("request_id", "customer_id", stripped("customer_id").alias("id"))
     answers = churn_answers(customers, churn_days).withColumnRenamed("customer_id", "id")
-    answered = salted_lookup(asked, answers, key="id", row_id="request_id")
+    answered = salted_lookup(asked.distinct(), answers, key="id", row_id="request_id", keys_like=asked)
     found = F.col("risk_level").isNotNull().alias("found")
     return answered.select("request_id", "customer_id", found, *answers.drop("id").columns)

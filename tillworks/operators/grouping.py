@@ -24,14 +24,17 @@ def with_share(counts: DataFrame, count: str) -> DataFrame:
     return counts.withColumn("share", F.col(count) / counts.agg(F.sum(count)).scalar())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``rows`` to a table of any size that holds each key once.
 
-    One pass finds the hot keys, null among them. Their rows are dealt out over all partitions by ``row_id``,
-    and only those keys' rows of the table are copied to match.
+    One pass finds the hot keys, null among them; it reads ``keys_like`` if that is cheaper to scan than ``rows``.
+    Their rows are dealt out over all partitions by ``row_id``, and only those keys' rows of the table are copied.
     """
     fingerprint = F.xxhash64(key)
-    frequent = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    keys = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
+    frequent = keys.stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     ways = F.when(fingerprint.isin(frequent), parallelism(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -105,6 +105,11 @@ def churn_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_reports.answer_requests(source.read(CHURN_REQUESTS), source.customers())
 
 
+def customer_lookup(spark: SparkSession, data_dir: str, customer_id: str = " D42 ") -> DataFrame:
+    """One customer's churn risk, segment and purchase measures from the stored customer table."""
+    return customer_reports.look_up_customer(Store(spark, data_dir).customers(), customer_id)
+
+
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_table(Store(spark, data_dir).sales())
 
