@@ -2,14 +2,17 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, line, raw_line, rows
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning
+from tillworks.plans import sales
+from tillworks.settings import Settings
 from tillworks.sources import ledger
 from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CLEAN, INVOICE_LINES, LEDGER, RAW_LINES
+from tillworks.sources.tables import CLEAN, INVOICE_LINES, RAW_LINES
 
 
 def raw(spark, *lines):
@@ -69,9 +72,10 @@ def test_the_cleaning_job_replaces_the_table_and_reports_on_it(spark, store, dat
     assert store.reported("sales_quality")[0]["row_count"] == store.reported("clean_funnel")[-1]["remaining"]
 
 
-@pytest.mark.parametrize("filter_words", [1, ledger.FILTER_WORDS])
-def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store, monkeypatch, filter_words):
-    monkeypatch.setattr(ledger, "FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("limits", [{}, {"LINES_PER_WORD": 1000}, {"MAX_PORTION_LINES": 2}])
+def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(ledger, name, value)
     Ledger(store).start(spark.createDataFrame([line(), line(), line(invoice=None)], INVOICE_LINES.schema))
     delivery = raw(spark, raw_line(), raw_line(invoice=None), raw_line(invoice=""), *[raw_line(quantity="2.5")] * 2)
     for _ in range(2):
@@ -86,18 +90,60 @@ def test_what_a_killed_merge_left_behind_is_not_added_as_well(spark, store, tmp_
     preparation.merge_delivery(elsewhere, delivery)
     Ledger(store).start(spark.createDataFrame([line()], INVOICE_LINES.schema))
     # A job that is killed after a task has finished leaves that task's files here.
-    shutil.copytree(elsewhere.location(LEDGER), f"{store.location(LEDGER)}/_temporary/0/task_1_0001_m_000000")
+    shutil.copytree(elsewhere.location(CLEAN), f"{store.location(CLEAN)}/_temporary/0/task_1_0001_m_000000")
     preparation.merge_delivery(store, delivery)
     assert rows(Ledger(store).read(), "invoice") == [("1001",), ("new",)]
 
 
 def test_merging_reads_only_the_months_that_a_delivery_touches(spark, store, tmp_path):
-    Ledger(store).start(spark.createDataFrame([line(), line(invoice_ts=datetime(2011, 5, 1))], INVOICE_LINES.schema))
+    Ledger(store).start(spark.createDataFrame([line(), line(invoice_ts=datetime(2010, 5, 1))], INVOICE_LINES.schema))
     # Reading the other month would now fail.
-    for part in tmp_path.glob("store/ledger.parquet/year_month=2011-05/*.parquet"):
-        part.write_bytes(b"not parquet")
+    (part,) = tmp_path.glob("store/clean.parquet/year=2010/month=5/*.parquet")
+    part.write_bytes(b"not parquet")
     preparation.merge_delivery(store, raw(spark, raw_line(), raw_line(invoice="new")))
-    assert Ledger(store).read().where("year_month = '2010-01'").count() == 2
+    assert Ledger(store).read().where("month = 1").count() == 2
+
+
+def test_the_merge_filter_stays_selective_for_a_large_delivery(spark):
+    def numbered(first, count):
+        cells = {name: F.lit(value) for name, value in line().items()}
+        return spark.range(first, first + count).withColumns(cells | {"invoice": F.col("id").cast("string")})
+
+    size = 1_000_000
+    twins = ledger.possible_twins(numbered(size - 100, 50_100), numbered(0, size), size)
+    assert twins.where(F.col("id") < size).count() == 100 and twins.count() < 100 + 500
+
+
+@pytest.mark.parametrize("first_lines", ["cleaned", "delivered"])
+def test_reports_count_merged_lines_once(spark, store, first_lines):
+    if first_lines == "cleaned":
+        preparation.clean(store, raw(spark, raw_line()))
+    else:
+        store.write(INVOICE_LINES, spark.createDataFrame([line()], INVOICE_LINES.schema))
+    preparation.merge_delivery(store, raw(spark, raw_line(), raw_line(invoice="new", quantity="2")))
+    assert rows(sales.overview_kpis(spark, store.root), "revenue", "orders") == [(20.4, 2)]
+
+
+def test_times_are_read_by_the_first_format_that_gives_a_real_one(spark, store):
+    formats = ("yyyy-MM-dd HH:mm[:ss]", "M/d/yyyy H:mm[:ss]", "d/M/yyyy H:mm[:ss]", "dd.MM.yyyy")
+    # New York's clocks skipped 2:30 on 14 March 2010.
+    spelled = ["12/1/2010 8:26", "2010-12-01 08:26", "13/4/2010 9:00", "\xa03/14/2010 2:30:05 ", "05.06.2011"]
+    unreal = ["2/29/2011 10:15", "1/1/2011 24:00", "1/1/2011 1:00:60", "1/1/11 1:00", "1/1/2011 1:00 x", "2011", ""]
+    export = raw(spark, *[raw_line(invoice_ts=text) for text in [*spelled, *unreal, None]])
+    assert rows(cleaning.clean_by_formats(export, formats), "invoice_ts", "format_no") == [
+        (datetime(2010, 3, 14, 2, 30, 5), 2),
+        (datetime(2010, 4, 13, 9), 3),
+        (datetime(2010, 12, 1, 8, 26), 1),
+        (datetime(2011, 6, 5), 4),
+    ]
+    assert preparation.clean(store, export, Settings(time_formats=formats)).count() == 4
+    assert preparation.clean(store, export).count() == 1
+
+
+@pytest.mark.parametrize("time_format", ["yy-MM-dd", "HH:mm", "yyyy-MM-dd hh:mm a", "d/d/yyyy"])
+def test_an_unsupported_time_format_is_refused(spark, time_format):
+    with pytest.raises(ValueError, match="must name a day"):
+        cleaning.clean_lines(raw(spark), [time_format])
 
 
 def test_a_refresh_rewrites_only_touched_days_and_can_be_repeated(spark, store):

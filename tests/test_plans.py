@@ -2,13 +2,18 @@
 
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, rows
-from tillworks.operators import cleaning, metric_history, ordering
+from tillworks.jobs import preparation
+from tillworks.operators import cleaning, inventory, metric_history, ordering
+from tillworks.operators.series import on_days
 from tillworks.plans import churn, customers, forecasts, sales, series
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
 from tillworks.sources.tables import METRIC_LOGS, RAW_LINES
 
@@ -67,3 +72,29 @@ def test_running_totals_of_one_large_group_use_many_tasks(spark, many_partitions
     totals = ordering.running_totals(spark.range(8000).withColumn("weight", F.lit(1)), "id", ["weight"])
     per_task = Counter(task for task, _ in rows(totals, F.spark_partition_id(), "weight_before"))
     assert max(per_task.values()) < 8000 / 4
+
+
+def test_a_customer_lookup_reaches_the_scan(spark, datasets):
+    assert "EqualTo(customer_id,D42)" in physical_plan(churn.customer_lookup(spark, datasets["small"], "\xa0D42 "))
+
+
+def test_a_refresh_hands_its_days_to_the_scan(spark, store, datasets, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans, lines = [], Store(spark, datasets["small"]).sales()
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, store, days, load_no: plans.append(physical_plan(days)))
+    preparation.refresh_daily(store, lines, spark.sql("SELECT TIMESTAMP_NTZ '2010-03-04 09:00' AS invoice_ts"), 0)
+    assert "GreaterThanOrEqual(invoice_ts,2010-03-04T00:00), LessThanOrEqual(invoice_ts,2010-03-04T23:59" in plans[0]
+
+
+def test_years_and_scattered_days_prune_the_partitions_of_stored_sales(spark, store, datasets, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    Ledger(store).start(Store(spark, datasets["small"]).sales())
+    plan = physical_plan(sales.monthly_revenue(spark, store.root, years=[2010]))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 201001[^]]*<= 201012", plan)
+    days = [date(2010, 1, 1) + timedelta(step * step % 700) for step in range(100)]
+    assert rows(on_days(store.sales(), set(days))) == rows(store.sales().where(F.col("date").isin(days)))
+
+
+def test_the_stock_plan_scans_the_lines_once_and_joins_nothing(spark, datasets):
+    described = inventory.described_demand(Store(spark, datasets["small"]).sales())
+    assert physical_plan(described).count("FileScan") == 1 and shuffles(described) == 2

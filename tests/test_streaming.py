@@ -1,7 +1,10 @@
 """The streaming jobs give the same tables whatever the batches, the order of arrival and the stops."""
 
+import os
 import random
 import shutil
+import time
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -9,16 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, line, physical_plan, rows, run_sql
 from tillworks import cli
 from tillworks.plans import intake_sql, streams, streams_sql
 from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
+from tillworks.sources.tables import INVOICE_LINES, SALE
 from tillworks.streaming import jobs, runner
 
 
 def read_ledger(store):
-    return Ledger(store).read().drop("year_month")
+    return Ledger(store).read().select(*SALE)
 
 
 # Each job with its input table, how its output is read, and the statement that gives the same from all input at once.
@@ -26,7 +30,7 @@ CASES = {
     "ledger": (jobs.keep_ledger, "raw_lines", read_ledger, intake_sql.DISTINCT_SALES),
     "country_days": (jobs.keep_country_days, "invoice_lines", jobs.COUNTRY_DAYS.read, streams_sql.COUNTRY_DAYS),
     "customers": (jobs.keep_customer_totals, "invoice_lines", jobs.CUSTOMER_TOTALS.read, streams_sql.CUSTOMER_TOTALS),
-    "reorder_points": (jobs.keep_reorder_points, "invoice_lines", jobs.REORDER_POINTS.read, streams_sql.REORDER_POINTS),
+    "reorder_points": (jobs.keep_reorder_points, "invoice_lines", jobs.read_reorder_points, streams_sql.REORDER_POINTS),
     "requests": (
         jobs.keep_requests_by_risk,
         "churn_requests",
@@ -47,7 +51,7 @@ def start_and_crash_after_writing(stream, store, name, write, every):
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_a_job_survives_shuffled_arrival_and_a_crash(spark, store, datasets, tmp_path, monkeypatch, case):
+def test_a_job_survives_shuffled_old_files_and_a_crash(spark, store, datasets, tmp_path, monkeypatch, case):
     job, table_name, read, statement = CASES[case]
     if case == "requests":
         job = partial(job, customers=Store(spark, datasets["awkward"]).customers())
@@ -58,6 +62,8 @@ def test_a_job_survives_shuffled_arrival_and_a_crash(spark, store, datasets, tmp
 
     for part in range(3):
         pq.write_table(table.take(order[part::3]), inbox / f"{part}.parquet")
+        # Each file is dated a year before the one that came before it.
+        os.utime(inbox / f"{part}.parquet", (time.time() - part * 365 * 86400,) * 2)
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
                 patch.setattr(jobs, "start", start_and_crash_after_writing)
@@ -75,6 +81,33 @@ def test_a_backfill_runs_in_several_batches_and_can_be_repeated(spark, store, da
     assert len(list(tmp_path.glob("store/requests_by_risk/*-changes"))) == 3
 
 
+def test_backfills_of_one_table_can_share_a_store(spark, store, datasets):
+    for query, statement in [
+        (streams.stream_reorder_points, streams_sql.REORDER_POINTS),
+        (streams.stream_daily_sales, streams_sql.COUNTRY_DAYS),
+        (streams.stream_customer_totals, streams_sql.CUSTOMER_TOTALS),
+    ]:
+        assert_same_rows(query(spark, datasets["small"], store.root).toArrow(), run_sql(statement, datasets["small"]))
+
+
+def test_a_reorder_batch_reads_only_the_days_that_it_touches(spark, store, tmp_path, configure):
+    def deliver(*lines):
+        spark.createDataFrame(list(lines), INVOICE_LINES.schema).write.mode("append").parquet(str(tmp_path / "inbox"))
+        jobs.keep_reorder_points(store, str(tmp_path / "inbox")).awaitTermination()
+
+    deliver(line(quantity=1), line(quantity=2, invoice_ts=datetime(2010, 5, 1)))
+    # Reading the other month would now fail.
+    (part,) = tmp_path.glob("store/sku_days/*/month=2010-05-01/*.parquet")
+    part.write_bytes(b"not parquet")
+    deliver(line(quantity=5))
+    figures = ("days_with_sales", "avg_daily_demand", "std_daily_demand")
+    assert rows(jobs.REORDER_POINTS.read(store), *figures) == [(2, 4.0, 2.83)]
+
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    added = spark.createDataFrame([(date(2010, 1, 1), date(2010, 1, 9))], "month date, ds date")
+    assert "EqualTo(ds,2010-01-09)" in physical_plan(jobs.touched_sku_days(store, added, batch_no=2))
+
+
 def test_on_a_cluster_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, store, datasets, monkeypatch):
     monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
     before = spark.conf.getAll

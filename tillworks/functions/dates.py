@@ -4,7 +4,9 @@
 moves their results. These functions do not.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +47,16 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed 24-hour days, rounded down, also when negative. ``datediff`` would count midnights."""
     seconds = (column(end) - column(start)).cast("interval second").cast("decimal(20,6)")
     return F.floor(F.floor(seconds).cast("bigint") / 86400)
+
+
+def is_any_day(day: str, days: Collection[date]) -> Column:
+    """Whether an SQL expression is one of the days. As one text, a list of thousands is built in a single call."""
+    return F.expr(f"{day} IN ({', '.join(f"DATE '{each}'" for each in sorted(days))})") if days else F.lit(False)
+
+
+def stretches(days: Collection[date], most: int) -> list[tuple[date, date]]:
+    """At most so many (first, last) stretches that cover the days and leave out the widest gaps between them."""
+    gaps = [(before, after) for before, after in pairwise(sorted(days)) if (after - before).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    edges = [min(days), *(day for gap in widest for day in gap), max(days)] if days else []
+    return list(zip(edges[::2], edges[1::2]))

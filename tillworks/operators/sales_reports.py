@@ -1,18 +1,18 @@
 """Reports on sales lines. Narrow any of them to some years and a country with ``select_sales`` first."""
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
-from tillworks.functions.dates import month_label, month_of, wall_clock
+from tillworks.functions.dates import month_label, month_of
 from tillworks.functions.numbers import or_zero, sum_money
 from tillworks.operators.grouping import ALL
 from tillworks.operators.ordering import running_totals, top
+from tillworks.operators.series import in_periods
 from tillworks.session import parallelism
 from tillworks.sources.tables import SALE
 
@@ -26,10 +26,7 @@ SKETCH_PRECISION = 14
 def select_sales(lines: DataFrame, years: Collection[int] | None = None, country: str | None = None) -> DataFrame:
     """The lines of these years and of exactly this country. ``None`` means all; no years at all select nothing."""
     if years is not None:
-        # Time ranges, unlike ``year(invoice_ts)``, are pushed down to the files.
-        spans = [(datetime.min.replace(year=year), datetime.max.replace(year=year)) for year in sorted(years)]
-        within = [F.col("invoice_ts").between(wall_clock(first), wall_clock(last)) for first, last in spans]
-        lines = lines.where(reduce(or_, within, F.lit(False)))
+        lines = in_periods(lines, [(date(year, 1, 1), date(year, 12, 31)) for year in sorted(years)])
     return lines if country is None else lines.where(F.col("country") == country)
 
 

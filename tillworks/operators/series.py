@@ -4,13 +4,16 @@ A series has one row per day ``ds`` with its revenue ``y``; ``keys`` tell series
 such rows, so the calendar bounds every window partition however many lines a series sums.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
-from tillworks.functions.dates import day_of, week_of
+from tillworks.functions.dates import day_of, is_any_day, stretches, wall_clock, week_of
 from tillworks.functions.numbers import cents, or_zero, rounded, rounded_mean_money, sum_money
 from tillworks.settings import require_between
 
@@ -18,6 +21,26 @@ LAGS = (1, 7, 14, 28)
 ROLLING_WINDOWS = (7, 14, 28)
 MAX_BEST_SELLERS = 100_000
 
+# The most time ranges that one filter hands to a scan.
+MAX_RANGES = 32
+
+
+def in_periods(lines: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
+    """The lines from the first to the last day of any period, by filters that prune files and partitions."""
+    bounds = [(datetime.combine(first, time.min), datetime.combine(last, time.max)) for first, last in periods]
+    within = [F.col("invoice_ts").between(wall_clock(first), wall_clock(last)) for first, last in bounds]
+    lines = lines.where(reduce(or_, within, F.lit(False)))
+    if not {"year", "month"} <= set(lines.columns):
+        return lines
+    month = 100 * F.col("year") + F.col("month")
+    months = [month.between(100 * first.year + first.month, 100 * last.year + last.month) for first, last in periods]
+    return lines.where(reduce(or_, months, F.lit(False)))
+
+
+def on_days(lines: DataFrame, days: Collection[date]) -> DataFrame:
+    """The lines of exactly these days."""
+    return in_periods(lines, stretches(days, MAX_RANGES)).where(is_any_day("date(invoice_ts)", days))
+
 
 def period_totals() -> list[Column]:
     """Aggregates over lines: revenue, distinct invoices and units."""

@@ -27,7 +27,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload before loading it: is it readable, which sheets count, which columns are missing."""
-    return audit_uploads(Store(spark, data_dir).read(WORKBOOKS))
+    return audit_uploads(Store(spark, data_dir).read(WORKBOOKS, spread=True))
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,16 +67,17 @@ def merge_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store.for_output(spark, output_dir)
     ledger = Ledger(store)
     ledger.start(Store(spark, data_dir).read(INVOICE_LINES))
-    before = materialize(ledger.read().groupBy("year_month").agg(F.count("*").alias("rows_before")))
+    before = materialize(ledger.read().groupBy("year", "month").agg(F.count("*").alias("rows_before")))
 
     raw = _raw(spark, data_dir)
     for year in sorted(raw.agg(F.collect_set(F.year("loaded_on"))).first()[0]):
         preparation.merge_delivery(store, raw.where(F.col("loaded_on").between(date(year, 1, 1), date(year, 12, 31))))
 
     totals = named(rows_after=F.count("*"), revenue_after=sum_money("line_total"))
-    after = ledger.read().groupBy("year_month").agg(*totals)
+    after = ledger.read().groupBy("year", "month").agg(*totals)
     counts = named(rows_before=or_zero("rows_before"), rows_inserted=F.col("rows_after") - or_zero("rows_before"))
-    return after.join(before, "year_month", "left").select("year_month", *counts, "rows_after", "revenue_after")
+    year_month = F.format_string("%04d-%02d", "year", "month").alias("year_month")
+    return after.join(before, ["year", "month"], "left").select(year_month, *counts, "rows_after", "revenue_after")
 
 
 def refresh_daily_sales(

@@ -37,7 +37,7 @@ def stream_reorder_points(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep every SKU's demand statistics and reorder point current."""
     store = Store.for_output(spark, output_dir)
     _replay_ledger(data_dir, store, jobs.keep_reorder_points, "stock_code", "quantity")
-    return jobs.REORDER_POINTS.read(store)
+    return jobs.read_reorder_points(store)
 
 
 def stream_churn_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,12 +19,14 @@ class KeyedTable:
     A load writes only its changed rows, to a folder of its own number, and readers take each key's newest
     row. So a load costs what it changes, a repeated load replaces only itself, and a stopped one harms nothing.
     When more than ``max_folders`` have piled up they are folded into a snapshot, and are then no longer read.
+    Each folder can be split by a key, ``partition_by``, so that a reader who filters on it skips the other parts.
     """
 
     name: str
     keys: dict[str, str]
     values: dict[str, str]
     max_folders: int = 16
+    partition_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -33,17 +35,23 @@ class KeyedTable:
     def upsert(self, store: Store, rows: DataFrame, load_no: int) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
         changes = store.path(self.name, f"{load_no:012d}-changes")
-        rows.select(*self.keys, *self.values).write.mode("overwrite").parquet(changes)
+        self._write(rows.select(*self.keys, *self.values), changes)
         live = [*self._live_folders(store, before=load_no), changes]
         if len(live) > self.max_folders:
             snapshot = store.path(self.name, f"{load_no:012d}-snapshot")
-            self._newest(store, live).write.mode("overwrite").parquet(snapshot)
+            self._write(self._newest(store, live), snapshot)
         return self._newest(store, [changes])
 
     def read(self, store: Store, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the load of that number."""
         return self._newest(store, self._live_folders(store, before))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.keys)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, partitionBy=self.partition_by)
+
     def _live_folders(self, store: Store, before: int | None) -> list[str]:
         """The finished folders from the latest snapshot on, oldest first."""
         live = []
@@ -57,7 +65,8 @@ class KeyedTable:
         return live
 
     def _newest(self, store: Store, folders: list[str]) -> DataFrame:
-        loads = [store.spark.read.schema(self.schema).parquet(folder) for folder in folders]
+        reader = store.spark.read.schema(self.schema)
+        loads = [reader.parquet(folder).select(*self.keys, *self.values) for folder in folders]
         if len(loads) < 2:
             return loads[0] if loads else small_table(store.spark, [], self.schema)
         stacked = reduce(DataFrame.unionByName, (rows.withColumn("_load", F.lit(at)) for at, rows in enumerate(loads)))

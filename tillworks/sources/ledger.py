@@ -1,68 +1,99 @@
-"""The ledger of accepted sales lines: Parquet partitioned by month, which only ever grows."""
+"""Adding to a store's one table of sales lines, ``clean``, which all reports and steps read."""
 
+import math
 import secrets
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.execution import cached
 from tillworks.functions.columns import named
-from tillworks.functions.dates import month_label
+from tillworks.operators.cleaning import with_date_parts
+from tillworks.operators.series import on_days
+from tillworks.sources import files
 from tillworks.sources.store import Store
-from tillworks.sources.tables import LEDGER, LINE_CELLS, SALE
+from tillworks.sources.tables import CLEAN, INVOICE_LINES, LINE_CELLS, SALE
 
-# The 64-bit words of the filter that keeps unrelated stored lines out of a merge's shuffle. This bounds its
-# broadcast; a delivery that is large enough to fill the filter merely lets more lines through.
-FILTER_WORDS = 2**17
+# A Bloom filter keeps unrelated stored lines out of a merge's shuffle. A line sets a few bits of one 64-bit word,
+# and at this load about one unrelated line in 200 gets through.
+LINES_PER_WORD = 4
+BITS_PER_LINE = 4
+
+# This bounds the filter's broadcast. A larger delivery is merged in portions, each with a filter of its own.
+MAX_PORTION_LINES = 2**24
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A store's ledger. It expects one writer at a time."""
+    """A store's sales lines, which only ever grow. It expects one writer at a time."""
 
     store: Store
 
     def start(self, lines: DataFrame) -> None:
-        """Replace the ledger by these lines, repeats included."""
-        self._write(_as_stored(lines), "overwrite")
+        """Replace the stored lines by these, repeats included."""
+        self._write(_typed(lines), "overwrite")
 
     def read(self) -> DataFrame:
-        return self.store.read(LEDGER)
+        """All stored lines, also those of a merge that was stopped while it committed."""
+        return self.store.spark.read.schema(CLEAN.schema).parquet(self.store.location(CLEAN)).select(*CLEAN.columns)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert each distinct clean line unless the ledger holds an equal one already.
+        """Insert each distinct clean line unless an equal one is stored already.
 
-        As lines are only added, merging again after a stop adds just what is still missing. Only the months
-        that the delivery touches are read. Lines are matched by grouping, not by joining: nulls then compare
-        equal, and any number of copies of one line collapse before the shuffle.
+        A store that has only delivered ``invoice_lines`` starts from those. As lines are only added, merging again
+        after a stop adds just what is still missing. Only the days that the delivery touches are read. Lines are
+        matched by grouping, not by joining: nulls then compare equal, and any number of copies of one line
+        collapse before the shuffle.
         """
-        with cached(_as_stored(delivery)) as lines:
-            candidates = lines.withColumn("stored", F.lit(False))
-            if self.store.has(LEDGER):
-                candidates = candidates.unionByName(self._possible_twins(lines).withColumn("stored", F.lit(True)))
-            merged = named(line_total=F.max("line_total"), stored=F.max("stored"))
-            distinct = candidates.groupBy(*LINE_CELLS).agg(*merged)
-            # Rebalancing gives a small month one file and splits a large one over many tasks.
-            self._write(_as_stored(distinct.where(~F.col("stored"))).hint("rebalance", "year_month"), "append")
-
-    def _possible_twins(self, lines: DataFrame) -> DataFrame:
-        """The stored lines that may equal one of ``lines``: those of the same months that pass their Bloom filter."""
-        months = lines.agg(F.collect_set("year_month")).first()[0]
-        position = F.pmod(F.xxhash64(*LINE_CELLS), F.lit(64 * FILTER_WORDS))
-        word, bit = F.shiftright(position, 6), (position % 64).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        bloom = lines.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-        passes = (word == F.col("word")) & (F.bit_get("bits", bit) == 1)
-        return self.read().where(F.col("year_month").isin(months)).join(F.broadcast(bloom), passes, "left_semi")
+        if not self.store.has(CLEAN) and self.store.has(INVOICE_LINES):
+            self.start(self.store.read(INVOICE_LINES))
+        with cached(_typed(delivery)) as lines:
+            for portion, days, size in _portions(lines):
+                candidates = portion.withColumn("stored", F.lit(False))
+                if files.exists(self.store.spark, self.store.location(CLEAN)):
+                    twins = possible_twins(on_days(self.read(), days), portion, size)
+                    candidates = candidates.unionByName(twins.select(*SALE, F.lit(True).alias("stored")))
+                merged = named(line_total=F.max("line_total"), stored=F.max("stored"))
+                self._write(candidates.groupBy(*LINE_CELLS).agg(*merged).where(~F.col("stored")), "append")
 
     def _write(self, lines: DataFrame, mode: str) -> None:
+        # Rebalancing gives a small month one task and splits a large one. Order in time lets later scans skip days.
+        dealt = with_date_parts(lines.select(*SALE)).hint("rebalance", *CLEAN.partition_by)
         # Hadoop commits all finished tasks that it finds under a job's attempt number, which is always 0. With a
         # number of its own, a write cannot pick up what a killed one left behind.
         options = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31), "partitionOverwriteMode": "static"}
-        lines.write.mode(mode).options(**options).partitionBy(*LEDGER.partition_by).parquet(self.store.location(LEDGER))
+        writer = dealt.sortWithinPartitions(*CLEAN.partition_by, "date").write.mode(mode).options(**options)
+        writer.partitionBy(*CLEAN.partition_by).parquet(self.store.location(CLEAN))
+
+
+def possible_twins(stored: DataFrame, lines: DataFrame, size: int) -> DataFrame:
+    """The stored lines that may equal one of about ``size`` other ``lines``: those that pass their Bloom filter."""
+    word = F.pmod(F.xxhash64(*LINE_CELLS), F.lit(size // LINES_PER_WORD + 1))
+    # A shift uses only the lowest six bits of its distance.
+    places = [F.shiftright(F.hash(*LINE_CELLS), 6 * number) for number in range(BITS_PER_LINE)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    marks = {"word": word, "mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)}
+    bloom = lines.withColumns(marks).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    probed = stored.withColumns(marks).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).select(*stored.columns)
+
+
+def _portions(lines: DataFrame) -> Iterator[tuple[DataFrame, list[date], int]]:
+    """The lines in portions of bounded size, each with its days and size. Equal lines stay together."""
+    stretches = [([], 0)]
+    for day, count in sorted(with_date_parts(lines).groupBy("date").count().collect()):
+        days, size = stretches.pop() if stretches[-1][1] + count <= max(MAX_PORTION_LINES, count) else ([], 0)
+        days.append(day)
+        stretches.append((days, size + count))
+    for days, size in stretches:
+        stretch, ways = on_days(lines, days), max(math.ceil(size / MAX_PORTION_LINES), 1)
+        for way in range(ways):
+            yield stretch.where(F.pmod(F.hash("invoice", "stock_code", "invoice_ts"), ways) == way), days, size // ways
 
 
-def _as_stored(lines: DataFrame) -> DataFrame:
-    typed = [F.col(name).cast(data_type) for name, data_type in SALE.items()]
-    return lines.select(*typed, month_label("invoice_ts").alias("year_month"))
+def _typed(lines: DataFrame) -> DataFrame:
+    return lines.select(*[F.col(name).cast(data_type) for name, data_type in SALE.items()])

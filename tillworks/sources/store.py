@@ -15,6 +15,8 @@ from tillworks.sources.tables import CLUSTER_TABLES, CUSTOMER_TABLES, SALES_TABL
 
 log = logging.getLogger(__name__)
 
+MAX_REPORT_ROWS = 1000
+
 
 class MissingInputError(FileNotFoundError):
     """A job's input is not there. The message says where it was expected and how to make it."""
@@ -72,7 +74,7 @@ class Store:
         return rows.select(*[name for name in table.columns if name in stored])
 
     def sales(self) -> DataFrame:
-        """The typed sales lines: those delivered, else those that a run cleaned, else the merged ledger."""
+        """The typed sales lines: the store's own, which runs write and merges add to, or else those delivered."""
         return self.read(self._require(SALES_TABLES, "sales", "clean"))
 
     def customers(self) -> DataFrame:
@@ -104,7 +106,9 @@ class Store:
     def report(self, name: str, figures: DataFrame | dict[str, Any] | list[dict[str, Any]]) -> None:
         """Log a job's summary, a handful of rows, and keep it as ``reports/<name>.json``."""
         if isinstance(figures, DataFrame):
-            figures = [row.asDict() for row in figures.collect()]
+            figures = [row.asDict() for row in figures.take(MAX_REPORT_ROWS + 1)]
+            if len(figures) > MAX_REPORT_ROWS:
+                raise ValueError(f"Report '{name}' has more than {MAX_REPORT_ROWS} rows. Save it as a table instead.")
         log.info("%s: %s", name, figures)
         files.write_json(self.spark, self.path("reports", f"{name}.json"), figures)
 

@@ -65,7 +65,7 @@ CLEAN = Table(
     "clean",
     SALE | {"year": "int", "month": "int", "day_of_week": "int", "hour": "int", "date": "date"},
     made_by="clean",
-    partition_by=("year",),
+    partition_by=("year", "month"),
 )
 RFM = Table("rfm", _MEASURES | _SCORES | {"segment": "string"}, "csv", made_by="features")
 DAILY = Table("daily", _PERIOD_SALES, "csv", made_by="features")
@@ -103,7 +103,6 @@ INVENTORY = Table(
 )
 
 # Written on request, outside the steps of a run.
-LEDGER = Table("ledger", SALE | {"year_month": "string"}, partition_by=("year_month",))
 PROFILE = Table(
     "customer_profile",
     RFM.columns | {"avg_order_value": "double", "avg_items_per_order": "double", "country": "string"},
@@ -111,6 +110,6 @@ PROFILE = Table(
 )
 
 # Where reports look for their input, in order of preference. Customer tables go from the richest to the plainest.
-SALES_TABLES = (INVOICE_LINES, CLEAN, LEDGER)
+SALES_TABLES = (CLEAN, INVOICE_LINES)
 CUSTOMER_TABLES = (CHURN, SCORED_CUSTOMERS, CLUSTERED, RFM)
 CLUSTER_TABLES = (CLUSTERED, SCORED_CUSTOMERS)

@@ -10,18 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.execution import cached, materialize, side_by_side
 from tillworks.functions.columns import named
-from tillworks.functions.dates import day_of, hour_of
+from tillworks.functions.dates import day_of, hour_of, is_any_day, month_of
 from tillworks.functions.numbers import or_zero, sum_money
 from tillworks.functions.text import stripped
 from tillworks.jobs.preparation import merge_delivery
 from tillworks.operators.customer_reports import churn_answers
-from tillworks.operators.inventory import demand_stats, with_reorder_points
+from tillworks.operators.inventory import updated_moments, with_demand_from_moments, with_reorder_points
 from tillworks.operators.series import sku_days
 from tillworks.settings import Settings
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CHURN_REQUESTS, INVOICE_LINES, LEDGER, RAW_LINES
+from tillworks.sources.tables import CHURN_REQUESTS, CLEAN, INVOICE_LINES, RAW_LINES
 from tillworks.streaming.runner import arrivals, first_sightings, start
 
 COUNTRY_DAYS = KeyedTable(
@@ -32,30 +33,31 @@ CUSTOMER_TOTALS = KeyedTable(
     {"customer_id": "string"},
     {"last_ts": "timestamp_ntz", "frequency": "bigint", "monetary": "double"},
 )
-SKU_DAYS = KeyedTable("sku_days", {"stock_code": "string", "ds": "date"}, {"y": "double", "qty": "bigint"})
+SKU_DAYS = KeyedTable(
+    "sku_days", {"month": "date", "ds": "date", "stock_code": "string"}, {"qty": "bigint"}, partition_by="month"
+)
+PLANNED = {
+    "days_with_sales": "bigint",
+    "avg_daily_demand": "double",
+    "std_daily_demand": "double",
+    "safety_stock": "bigint",
+    "reorder_point": "bigint",
+}
 REORDER_POINTS = KeyedTable(
-    "reorder_points",
-    {"stock_code": "string"},
-    {
-        "days_with_sales": "bigint",
-        "avg_daily_demand": "double",
-        "std_daily_demand": "double",
-        "safety_stock": "bigint",
-        "reorder_point": "bigint",
-    },
+    "reorder_points", {"stock_code": "string"}, PLANNED | {"total_sold": "bigint", "squares": "decimal(38, 0)"}
 )
 REQUESTS_BY_RISK = KeyedTable(
     "requests_by_risk", {"hour_start": "timestamp_ntz", "risk_level": "string"}, {"requests": "bigint"}
 )
 
 
-def keep_ledger(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Clean raw lines and append each sale to the ledger exactly once.
+def keep_ledger(store: Store, inbox: str, every: str | None = None, settings: Settings = Settings()) -> StreamingQuery:
+    """Clean raw lines and append each sale to the store's sales table exactly once.
 
-    The ledger itself remembers which lines were seen, so no second copy of them is held as stream state.
+    The table itself remembers which lines were seen, so no second copy of them is held as stream state.
     """
     deliveries = arrivals(store.spark, inbox, RAW_LINES)
-    return start(deliveries, store, LEDGER.name, lambda raw, _: merge_delivery(store, raw), every)
+    return start(deliveries, store, CLEAN.name, lambda raw, _: merge_delivery(store, raw, settings), every)
 
 
 def keep_country_days(store: Store, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -82,16 +84,36 @@ def keep_reorder_points(
 ) -> StreamingQuery:
     """Keep each SKU's demand statistics and reorder point in ``REORDER_POINTS``.
 
-    A late line changes an old day's demand, so the days are kept too, and changed SKUs are planned again from them.
+    A SKU carries the count, sum and sum of squares of its daily units. A late line changes an old day's square,
+    so the days are kept too, but a batch reads only those that it touches.
     """
 
-    def write(changed_days: DataFrame, batch_no: int) -> None:
-        changed = SKU_DAYS.upsert(store, changed_days, batch_no).select("stock_code").distinct()
-        stats = demand_stats(SKU_DAYS.read(store).join(changed, "stock_code", "left_semi"))
+    def write(lines: DataFrame, batch_no: int) -> None:
+        with cached(sku_days(lines).select(month_of("ds").alias("month"), "ds", "stock_code", "qty")) as added:
+            before = touched_sku_days(store, added, batch_no).withColumnRenamed("qty", "qty_before")
+            days = added.join(before, list(SKU_DAYS.keys), "left")
+            days = materialize(days.withColumn("qty", F.col("qty") + or_zero("qty_before")))
+        stats = with_demand_from_moments(updated_moments(REORDER_POINTS.read(store, before=batch_no), days))
         planned = with_reorder_points(stats, settings.lead_time_days, settings.service_level)
-        REORDER_POINTS.upsert(store, planned, batch_no)
+        side_by_side(
+            store.spark,
+            lambda: SKU_DAYS.upsert(store, days, batch_no),
+            lambda: REORDER_POINTS.upsert(store, planned, batch_no),
+        )
+
+    needed = INVOICE_LINES.only("stock_code", "quantity", "invoice_ts", "line_total")
+    return start(arrivals(store.spark, inbox, needed), store, REORDER_POINTS.name, write, every)
+
+
+def read_reorder_points(store: Store) -> DataFrame:
+    """The current plan, without the sums that it is updated from."""
+    return REORDER_POINTS.read(store).select("stock_code", *PLANNED)
+
 
-    return start(sku_days(arrivals(store.spark, inbox, INVOICE_LINES)), store, REORDER_POINTS.name, write, every)
+def touched_sku_days(store: Store, added: DataFrame, batch_no: int) -> DataFrame:
+    """What was stored before a batch for the days that it adds to. The calendar bounds their list."""
+    months, days = added.agg(F.collect_set("month"), F.collect_set("ds")).first()
+    return SKU_DAYS.read(store, before=batch_no).where(is_any_day("month", months) & is_any_day("ds", days))
 
 
 def keep_requests_by_risk(store: Store, inbox: str, customers: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -18,6 +18,9 @@ StreamingJob = Callable[[Store, str], StreamingQuery]
 # A backlog is worked off in batches of this many files.
 FILES_PER_BATCH = 2000
 
+# Spark passes over files dated this long before the newest that it has seen. Its default is a week.
+MAX_FILE_AGE = "365000d"
+
 # The number of tasks that share the rows of one key before it is deduplicated for good.
 LANES = 64
 
@@ -26,8 +29,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def arrivals(spark: SparkSession, inbox: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """The Parquet files that land in a folder, whatever their dates, as a stream with the declared schema."""
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(inbox)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,12 +62,12 @@ def replay(source: Store, table: Table, arrival: str, store: Store, job: Streami
     """Backfill a streaming job from a stored table, in deliveries of equal stretches of its ``arrival`` column.
 
     The job catches up and stops after each delivery. A delivery that is already in the inbox is not sent again,
-    so a stopped backfill can be repeated.
+    so a stopped backfill can be repeated. Only backfills of the same columns share an inbox.
     """
     history, day = source.read(table), F.unix_date(day_of(arrival))
     first, last = history.agg(F.min(day), F.max(day)).first()
     stretch = F.lit(0) if first is None else F.floor((day - first) * deliveries / (last - first + 1))
-    inbox = store.path("inbox", table.name)
+    inbox = store.path("inbox", table.name, "-".join(table.columns))
     unsent = [number for number in range(deliveries) if not files.is_complete(store.spark, f"{inbox}/{number}")]
     for number in unsent:
         history.where(stretch == number).write.mode("overwrite").parquet(f"{inbox}/{number}")
