@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from tests.support import rows, to_pandas
 from tillworks import cli, session
 from tillworks.jobs import features, training
 from tillworks.jobs.run import combined_customers, run_steps
+from tillworks.jobs.update import apply_delivery
 from tillworks.plans import churn, clusters, customers, forecasts, intake, inventory, runs, sales
 from tillworks.session import SHUFFLE_PARTITIONS
 from tillworks.settings import Boosting, Settings
@@ -13,8 +15,8 @@ from tillworks.sources import tables
 from tillworks.sources.logs import read_metrics_log, read_run_log
 from tillworks.sources.store import MissingInputError, Store
 
-# These tests are about the steps and their tables, so the size of the churn model does not matter.
-SETTINGS = Settings(churn_days=60, horizon_days=30, boosting=Boosting(trees=5))
+# These tests are about the steps and their tables, so the size of the models does not matter.
+SETTINGS = Settings(churn_days=60, horizon_days=30, boosting=Boosting(trees=5), cluster_starts=1)
 
 
 def files_of(store, *stored_tables):
@@ -70,6 +72,48 @@ def test_a_resumed_run_equals_one_that_never_stopped(spark, store, datasets):
     assert resumed.count() == store.read(tables.RFM).count()
 
 
+def test_a_delivery_updates_every_table_as_a_fresh_build_would(spark, store, datasets, tmp_path):
+    source, rebuilt = Store(spark, datasets["small"]), (tables.RFM, tables.DAILY, tables.SKU_DAILY, tables.INVENTORY)
+    counts = {row.table_name: row for row in runs.incremental_run(spark, source.root, store.root, SETTINGS).collect()}
+    before, after = (Store(spark, str(tmp_path / name)) for name in ("before", "after"))
+    for fresh, lines in [(before, source.sales()), (after, store.sales())]:
+        features.build_features(fresh, lines)
+        features.plan_stock(fresh, lines)
+    for table in rebuilt:
+        old, new = rows(before.read(table)), rows(after.read(table))
+        assert rows(store.read(table)) == new
+        assert counts[table.name][1:4] == (len(old), len(new), (Counter(old) & Counter(new)).total())
+
+    clean = counts["clean"]
+    assert len(counts) == 9 and clean.rows_before == clean.rows_unchanged < clean.rows_after
+    assert sales.overview_kpis(spark, store.root).first().revenue == clean.revenue
+    for name in ("clustered", "churn", "forecast"):
+        assert (counts[name].rows_unchanged, counts[name].revenue) == (None, clean.revenue)
+    assert counts["forecast"].rows_after == counts["daily"].rows_after + 30
+
+    everything = (tables.CLEAN, *rebuilt, tables.CLUSTERED, tables.CHURN, tables.FORECAST)
+    updated = [rows(store.read(table)) for table in everything]
+    cli.main(["update", store.root, source.location(tables.RAW_LINES), "--churn-days=60", "--horizon-days=30"])
+    assert [rows(store.read(table)) for table in everything] == updated
+    assert read_run_log(store).count() == 3
+
+
+def test_a_delivery_is_not_applied_to_an_unfinished_run(spark, store, datasets):
+    with pytest.raises(MissingInputError, match="Run the 'segmentation' step first"):
+        apply_delivery(store, Store(spark, datasets["small"]).read(tables.RAW_LINES))
+    assert not store.has(tables.CLEAN)
+
+
+def test_a_run_that_keeps_fitted_values_is_judged_on_its_forecast_too(spark, store, datasets):
+    judged = to_pandas(runs.monitored_run(spark, datasets["medium"], store.root, SETTINGS)).set_index("metric")
+    assert list(judged.index) == ["auc_roc", "mape", "silhouette"] and read_metrics_log(store).count() == 1
+    days = to_pandas(store.read(tables.FORECAST).where("type = 'actual'"))
+    assert judged.value["mape"] == round(100 * (1 - days.yhat / days.y_actual).abs().mean(), 2)
+    revenue = days.set_index(days.ds.astype("datetime64[s]")).y_actual.sort_index().asfreq("D").fillna(0)
+    last_week_error = 100 * (1 - revenue.shift(7) / revenue.where(revenue > 0))[16:].abs().mean()
+    assert 0.5 <= judged.value["mape"] / last_week_error <= 1.3
+
+
 def test_a_failed_step_stops_the_run_and_is_replaced_on_resuming(spark, store, datasets, monkeypatch):
     leftover = Path(store.location(tables.CLUSTERED), "part-0.parquet")
 
@@ -85,7 +129,7 @@ def test_a_failed_step_stops_the_run_and_is_replaced_on_resuming(spark, store, d
     assert not any(map(store.has, (tables.CLUSTERED, tables.FORECAST, tables.CHURN, tables.INVENTORY)))
 
     earlier = files_of(store, tables.RAW, tables.CLEAN, tables.RFM, tables.DAILY)
-    run_steps(store, only="segmentation")
+    run_steps(store, settings=SETTINGS, only="segmentation")
     assert files_of(store, tables.RAW, tables.CLEAN, tables.RFM, tables.DAILY) == earlier
     assert store.has(tables.CLUSTERED) and not leftover.exists() and not store.has(tables.FORECAST)
 

@@ -1,6 +1,7 @@
-"""The command line: ``python -m tillworks run|monitor|track|stream|query``."""
+"""The command line: ``python -m tillworks run|update|monitor|track|stream|lookup|query``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.monitoring import REPORTS, monitor, track_performance
 from tillworks.jobs.run import STEPS, run_steps
+from tillworks.jobs.update import apply_delivery
 from tillworks.plans import (
     churn,
     clusters,
@@ -24,6 +26,7 @@ from tillworks.plans import (
 )
 from tillworks.session import build_session
 from tillworks.settings import Settings
+from tillworks.sources.headers import stack_exports
 from tillworks.sources.store import MissingInputError, Store
 from tillworks.streaming import jobs as streaming_jobs
 
@@ -69,12 +72,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--from", dest="first", choices=STEPS, default=STEPS[0], help="the step to resume from")
     run.add_argument("--to", dest="last", choices=STEPS, default=STEPS[-1], help="the step to stop after")
     run.add_argument("--only", choices=STEPS, help="a single step")
-    run.add_argument("--churn-days", type=int, default=Settings.churn_days)
-    run.add_argument("--horizon-days", type=int, default=Settings.horizon_days)
-    run.add_argument("--lead-time-days", type=int, default=Settings.lead_time_days)
-    run.add_argument("--service-level", type=float, default=Settings.service_level)
+    _add_settings(run)
     run.set_defaults(action=_run)
 
+    update = commands.add_parser("update", help="merge a delivery into a finished run and refresh all its tables")
+    update.add_argument("store")
+    update.add_argument("delivery", help="a Parquet file or folder of raw lines")
+    _add_settings(update)
+    update.set_defaults(action=_update)
+
+    lookup = commands.add_parser("lookup", help="show one customer's churn risk, segment and measures")
+    lookup.add_argument("store")
+    lookup.add_argument("customer_id")
+    lookup.set_defaults(action=_lookup)
+
     watch = commands.add_parser("monitor", help="store drift reports on a store's customer table")
     watch.add_argument("store")
     watch.add_argument("--report", choices=("all", *REPORTS), default="all")
@@ -99,10 +110,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--churn-days", type=int)
+    command.add_argument("--horizon-days", type=int)
+    command.add_argument("--lead-time-days", type=int)
+    command.add_argument("--service-level", type=float)
+    command.add_argument("--time-formats", nargs="+", help="such as 'M/d/yyyy H:mm[:ss]', in the order to try them")
+    command.add_argument("--keep-fitted", action="store_true", help="store fitted values, so that track has a MAPE")
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    given = {field.name: getattr(options, field.name, None) for field in dataclasses.fields(Settings)}
+    return Settings(**{name: value for name, value in given.items() if value is not None})
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = Settings(options.churn_days, options.horizon_days, options.lead_time_days, options.service_level)
     steps = {"first": options.first, "last": options.last, "only": options.only}
-    run_steps(Store(spark, options.store), options.uploads, settings=settings, **steps)
+    run_steps(Store(spark, options.store), options.uploads, settings=_settings(options), **steps)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    delivery = stack_exports(spark.read.parquet(options.delivery))
+    apply_delivery(Store(spark, options.store), delivery, _settings(options))
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    churn.customer_lookup(spark, options.store, options.customer_id).show(truncate=False)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
