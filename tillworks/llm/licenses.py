@@ -25,6 +25,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates travel with the plan and are broadcast.
 MAX_TEMPLATE_WORDS = 100_000
 
+MENTIONS = "array<struct<start: bigint, label: string>>"
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -128,5 +130,5 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
 
         return F.when(F.array_contains(words, parts[0]), F.array_compact(F.transform(words, mention)))
 
-    found = F.array(*map(of_phrase, phrases, phrases.values())).cast("array<array<struct<start: bigint, label: string>>>")
+    found = F.array(*map(of_phrase, phrases, phrases.values())).cast(f"array<{MENTIONS}>")
     return F.sort_array(F.flatten(F.array_compact(found))).alias("mentions")

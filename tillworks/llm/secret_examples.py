@@ -59,7 +59,7 @@ def look_alike(random: Random, word: str) -> str:
             f"{word}.{number(2)}@{word}{number(1)}.example.com",
             f"https://example.com/{word}/{number(4)}/{word}-{word}.html",
             random.choice([number(16), f"+1 ({number(3)}) 555-{number(4)}", ".".join(map(number, (3, 2, 3, 1)))]),
-            random.choice([f"{number(4)}-{number(2)}-{number(2)}T{number(2)}:{number(2)}", f"v{number(1)}.{number(2)}"]),
+            random.choice([f"{number(4)}-{number(2)}-{number(2)}T{number(2)}:00", f"v{number(1)}.{number(2)}"]),
             random.choice(["", "_", "-"]).join([random.choice([word, word.title(), word.upper()])] * 4),
         ]
     )

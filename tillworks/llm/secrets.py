@@ -140,7 +140,7 @@ def _find_secrets(texts: pa.Array, field: Crf) -> list[list[Span]]:
         covered = np.zeros(len(data), bool)
         for _, start, end in found[row]:
             covered[start:end] = True
-        found[row] += [Span(TAGGED, start, end) for start, end in in_characters.tolist() if not covered[start:end].all()]
+        found[row] += [Span(TAGGED, *span) for span in in_characters.tolist() if not covered[slice(*span)].all()]
     return [sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))) for spans in found]
 
 
