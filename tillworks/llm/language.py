@@ -7,7 +7,6 @@ The suffix automaton of a sample accepts exactly its substrings, so parsing is o
 language. Texts are parsed in stretches, each of which begins a new phrase, so that thousands advance together.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.frames import stored, whole_text, with_fields
+from tillworks.settings import require_between
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -31,6 +31,9 @@ PADDING = 0xFF
 # Naming a phrase takes a place in the sample, and this many bits for its length.
 LENGTH_BITS = 8
 
+# Up to this many rows of a group, Spark applies a limit before the shuffle.
+MAX_SAMPLE_DOCUMENTS = 1000
+
 MAX_MODEL_BYTES = 512 * 2**20
 AUTOMATON = "lang string, sample_bytes int, columns binary, moves binary, first_opening int"
 
@@ -64,11 +67,13 @@ def fit_languages(labelled: DataFrame, sample_documents: int = 128, sample_bytes
     A language's sample is bounded: ``sample_bytes`` in all, from ``sample_documents`` rows drawn by their hash.
     Each task hands on no more rows of a language than that, however common the language is.
     """
+    require_between("sample_documents", sample_documents, 1, MAX_SAMPLE_DOCUMENTS)
     usable = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(LETTER))
+    middle = F.greatest((F.length("text") - sample_bytes) / 2, F.lit(1)).cast("int")
     drawn = usable.select(
         F.col("lang").cast("string"),
         F.xxhash64("doc_id", "text").alias("draw"),
-        F.substring(whole_text(), 1, sample_bytes).alias("text"),
+        F.substring(whole_text(), middle, sample_bytes).alias("text"),
     )
     drawn = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
 
@@ -168,11 +173,12 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(texts: pa.Array, size: int) -> bytes:
-    """Equal shares of the texts; what short ones leave over goes to the longer."""
+    """Equal shares from the middles of the texts, away from headers and footers. Short ones leave more to the long."""
     data, offsets = _normalised(texts)
     sample = b""
     for done, text in enumerate(sorted(np.split(data, offsets[1:-1]), key=len)):
-        sample += (text.tobytes().rstrip() + b" ")[: (size - len(sample)) // (len(texts) - done)]
+        share = (size - len(sample)) // (len(texts) - done)
+        sample += (text[max(len(text) - share, 0) // 2 :].tobytes().rstrip() + b" ")[:share]
     return sample
 
 
