@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, line, raw_line, rows
 from tillworks.jobs import preparation
-from tillworks.operators import cleaning
+from tillworks.operators import cleaning, grouping
 from tillworks.plans import sales
 from tillworks.settings import Settings
 from tillworks.sources import ledger
 from tillworks.sources.ledger import Ledger
 from tillworks.sources.store import Store
-from tillworks.sources.tables import CLEAN, INVOICE_LINES, RAW_LINES
+from tillworks.sources.tables import CLEAN, INVOICE_LINES, LINE_CELLS, RAW_LINES
 
 
 def raw(spark, *lines):
@@ -72,10 +72,10 @@ def test_the_cleaning_job_replaces_the_table_and_reports_on_it(spark, store, dat
     assert store.reported("sales_quality")[0]["row_count"] == store.reported("clean_funnel")[-1]["remaining"]
 
 
-@pytest.mark.parametrize("limits", [{}, {"LINES_PER_WORD": 1000}, {"MAX_PORTION_LINES": 2}])
-def test_merging_keeps_stored_repeats_and_adds_each_new_line_once(spark, store, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(ledger, name, value)
+@pytest.mark.parametrize(("keys_per_word", "portion_lines"), [(1, 1000), (1000, 1000), (1, 2)])
+def test_merging_keeps_stored_repeats_and_adds_new_lines_once(spark, store, monkeypatch, keys_per_word, portion_lines):
+    monkeypatch.setattr(grouping, "KEYS_PER_WORD", keys_per_word)
+    monkeypatch.setattr(ledger, "MAX_PORTION_LINES", portion_lines)
     Ledger(store).start(spark.createDataFrame([line(), line(), line(invoice=None)], INVOICE_LINES.schema))
     delivery = raw(spark, raw_line(), raw_line(invoice=None), raw_line(invoice=""), *[raw_line(quantity="2.5")] * 2)
     for _ in range(2):
@@ -110,7 +110,7 @@ def test_the_merge_filter_stays_selective_for_a_large_delivery(spark):
         return spark.range(first, first + count).withColumns(cells | {"invoice": F.col("id").cast("string")})
 
     size = 1_000_000
-    twins = ledger.possible_twins(numbered(size - 100, 50_100), numbered(0, size), size)
+    twins = grouping.bloom_filtered(numbered(size - 100, 50_100), numbered(0, size), LINE_CELLS, size)
     assert twins.where(F.col("id") < size).count() == 100 and twins.count() < 100 + 500
 
 

@@ -1,5 +1,8 @@
 """Grouping and lookup patterns that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,13 @@ ALL = "All"
 # Keys above this share of the rows are salted; there can be no more of them than its inverse.
 HOT_KEY_SHARE = 0.005
 
+# In a Bloom filter, a key sets a few bits of one 64-bit word. At this load about one other key in 200 gets through.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
+
+# This bounds a filter's broadcast. With more keys it merely lets more rows through.
+MAX_FILTER_KEYS = 2**24
+
 
 def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, the non-null value with the most rows; of equally frequent ones the lowest."""
@@ -39,3 +49,15 @@ def salted_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def bloom_filtered(rows: DataFrame, others: DataFrame, keys: Iterable[str], size: int) -> DataFrame:
+    """The rows whose keys may equal those of one of about ``size`` others. ``rows`` are not shuffled."""
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(size, MAX_FILTER_KEYS) // KEYS_PER_WORD + 1))
+    # A shift uses only the lowest six bits of its distance.
+    places = [F.shiftright(F.hash(*keys), 6 * number) for number in range(BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    marks = {"_word": word, "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)}
+    bloom = others.withColumns(marks).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    probed = rows.withColumns(marks).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(F.col("_mask")) == F.col("_mask")).select(*rows.columns)

@@ -5,7 +5,6 @@ import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +12,15 @@ from pyspark.sql import functions as F
 from tillworks.execution import cached
 from tillworks.functions.columns import named
 from tillworks.operators.cleaning import with_date_parts
+from tillworks.operators.grouping import MAX_FILTER_KEYS, bloom_filtered
 from tillworks.operators.series import on_days
 from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import CLEAN, INVOICE_LINES, LINE_CELLS, SALE
 
-# A Bloom filter keeps unrelated stored lines out of a merge's shuffle. A line sets a few bits of one 64-bit word,
-# and at this load about one unrelated line in 200 gets through.
-LINES_PER_WORD = 4
-BITS_PER_LINE = 4
-
-# This bounds the filter's broadcast. A larger delivery is merged in portions, each with a filter of its own.
-MAX_PORTION_LINES = 2**24
+# A Bloom filter keeps unrelated stored lines out of a merge's shuffle. A delivery that would overfill it is merged
+# in portions, each with a filter of its own.
+MAX_PORTION_LINES = MAX_FILTER_KEYS
 
 
 @dataclass(frozen=True)
@@ -55,7 +51,7 @@ class Ledger:
             for portion, days, size in _portions(lines):
                 candidates = portion.withColumn("stored", F.lit(False))
                 if files.exists(self.store.spark, self.store.location(CLEAN)):
-                    twins = possible_twins(on_days(self.read(), days), portion, size)
+                    twins = bloom_filtered(on_days(self.read(), days), portion, LINE_CELLS, size)
                     candidates = candidates.unionByName(twins.select(*SALE, F.lit(True).alias("stored")))
                 merged = named(line_total=F.max("line_total"), stored=F.max("stored"))
                 self._write(candidates.groupBy(*LINE_CELLS).agg(*merged).where(~F.col("stored")), "append")
@@ -70,18 +66,6 @@ class Ledger:
         writer.partitionBy(*CLEAN.partition_by).parquet(self.store.location(CLEAN))
 
 
-def possible_twins(stored: DataFrame, lines: DataFrame, size: int) -> DataFrame:
-    """The stored lines that may equal one of about ``size`` other ``lines``: those that pass their Bloom filter."""
-    word = F.pmod(F.xxhash64(*LINE_CELLS), F.lit(size // LINES_PER_WORD + 1))
-    # A shift uses only the lowest six bits of its distance.
-    places = [F.shiftright(F.hash(*LINE_CELLS), 6 * number) for number in range(BITS_PER_LINE)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    marks = {"word": word, "mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)}
-    bloom = lines.withColumns(marks).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    probed = stored.withColumns(marks).join(F.broadcast(bloom), "word")
-    return probed.where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask")).select(*stored.columns)
-
-
 def _portions(lines: DataFrame) -> Iterator[tuple[DataFrame, list[date], int]]:
     """The lines in portions of bounded size, each with its days and size. Equal lines stay together."""
     stretches = [([], 0)]
