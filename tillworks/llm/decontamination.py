@@ -5,22 +5,22 @@ only a few places, some mask can be laid over them so that it skips all differen
 The seeds of every position of the corpus are joined with those of the benchmark, and the windows around each hit
 are then compared word by word.
 
-The benchmark is the broadcast side, in blocks of bounded size, so the seeds of the corpus are never shuffled.
+The seeds of the corpus are never shuffled as a whole: a small benchmark is broadcast, and a large one first sends
+a Bloom filter of its seeds.
 """
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import computed_once
+from tillworks.functions.columns import computed_once, named
 from tillworks.llm.frames import broadcast_if_small, document_key, let, positions, stored, whole_text, with_findings
+from tillworks.operators.grouping import bloom_filtered, salted_lookup
 
 WORD = r"[\p{L}\p{N}]+"
-BLOCK_SEEDS = 1_000_000
+MAX_BROADCAST_SEEDS = 250_000
 SEGMENT_WORDS = 256
 
 
@@ -40,19 +40,14 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self) -> None:
-        laid = [{shift + place for place in _hashed(mask)} for mask in self.masks for shift in self.shifts(mask)]
+        shifted = [(mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+        laid = [{shift + place for place in _hashed(mask)} for mask, shift in shifted]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(places.isdisjoint(changed) for places in laid):
                 raise ValueError(f"No mask fits a window with substitutions at {changed}.")
 
-    def shifts(self, mask: str) -> range:
-        """The offsets at which a mask lies within a window."""
-        return range(self.window - len(mask) + 1)
 
-
-def flag_contamination(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), block_seeds: int = BLOCK_SEEDS
-) -> DataFrame:
+def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Add ``contaminated``, the ``n_leaked_words`` inside matching windows, and the smallest ``leaked_item``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits, in lower case. An item
@@ -63,93 +58,75 @@ def flag_contamination(
     same result, and repeated items count once. An empty benchmark flags nothing, and an empty table stays empty.
     Other columns are carried along, unless a result column replaces them.
     """
-    flagged = with_findings(documents, broadcast_if_small(_leaks(documents, benchmark, seeds, block_seeds)))
+    flagged = with_findings(documents, broadcast_if_small(_leaks(documents, benchmark, seeds)))
     leaked_words = F.coalesce("n_leaked_words", F.lit(0))
     return flagged.withColumns({"contaminated": leaked_words > 0, "n_leaked_words": leaked_words})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, unchanged."""
-    leaks = broadcast_if_small(_leaks(documents, benchmark, seeds, BLOCK_SEEDS))
+    leaks = broadcast_if_small(_leaks(documents, benchmark, seeds))
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return keyed.join(leaks, "document", "left_anti").select("row.*")
 
 
-def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), block_seeds: int = BLOCK_SEEDS
-) -> DataFrame:
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The matching windows: ``document``, ``start`` and ``end`` in words from 0, and the smallest ``item_id``."""
-    index = stored(_benchmark_seeds(benchmark, seeds))
-    blocks = max(math.ceil(index.count() / block_seeds), 1)
-    # Seeds of one window stay together, and those that many windows share are spread over the blocks.
-    block_of = F.pmod(F.xxhash64("window"), F.lit(blocks))
-    probes = _corpus_seeds(documents, seeds)
-
-    def search(block: int) -> DataFrame:
-        hits = probes.join(F.broadcast(index.where(block_of == block)), "seed")
-        at, size = F.col("place") - F.col("shift"), F.size("window")
-        alike = [F.get("words", at + place) == F.get("window", place) for place in range(seeds.window)]
-        substituted = size - sum(F.when(same, 1).otherwise(0) for same in alike)
-        allowed = F.when(size == seeds.window, seeds.substitutions).otherwise(0)
-        matches = hits.where((at >= 0) & (at + size <= F.size("words")) & (substituted <= allowed))
-        start = F.col("first_word") + at
-        return stored(_first_items(matches.withColumns({"start": start, "end": start + size})))
-
-    return _first_items(reduce(DataFrame.union, map(search, range(blocks))))
-
-
-def _first_items(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("document", "start", "end").agg(F.min("item_id").alias("item_id"))
-
-
-def _leaks(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, block_seeds: int) -> DataFrame:
-    overlaps = find_overlaps(documents, benchmark, seeds, block_seeds)
+    index = _seeds(benchmark.select("item_id", "text"), seeds).withColumnsRenamed({"lead": "skip", "around": "item"})
+    index = stored(index.groupBy("seed", "skip", "item").agg(F.min("item_id").alias("item_id")))
+    probes = _seeds(documents.select(computed_once(document_key()).alias("document"), "text"), seeds)
+    if (count := index.count()) <= MAX_BROADCAST_SEEDS:
+        hits = probes.join(F.broadcast(index), "seed")
+    else:
+        hits = salted_lookup(stored(bloom_filtered(probes, index, ["seed"], count)), index, "seed", "document")
+
+    # Every window of the item around a hit is laid against the document, in line with the hit.
+    size = F.least(F.size("item"), F.lit(seeds.window))
+    windows = hits.withColumn("in_item", F.explode(positions(0, F.array_size("item") - size)))
+    shift = F.col("in_item") - F.col("skip")
+    at, start = F.col("lead") + shift, F.col("place") + shift
+    alike = [F.get("around", at + step) == F.get("item", F.col("in_item") + step) for step in range(seeds.window)]
+    substituted = size - sum(F.when(same, 1).otherwise(0) for same in alike)
+    allowed = F.when(size == seeds.window, seeds.substitutions).otherwise(0)
+    matches = windows.where((at >= 0) & (at + size <= F.size("around")) & (substituted <= allowed))
+    return matches.groupBy("document", *named(start=start, end=start + size)).agg(F.min("item_id").alias("item_id"))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    overlaps = find_overlaps(documents, benchmark, seeds)
     covered = F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))
     leaked_words = F.size(F.array_distinct(covered)).cast("bigint").alias("n_leaked_words")
     return stored(overlaps.groupBy("document").agg(leaked_words, F.min("item_id").alias("leaked_item")))
 
 
-def _corpus_seeds(documents: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The ``seed`` of every mask at every ``place``, with the ``words`` around it.
+def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Replace ``text`` by the ``seed`` of every mask at every ``place``, with the words ``around`` it.
 
-    Texts are first cut into overlapping segments, so that a row stays small however long its text is.
+    Those reach as far as any window over the mask can, and ``lead`` of them stand before the place. Texts are
+    first cut into overlapping segments, so that no row is large however long its text is.
     """
+    shortest = min(map(len, seeds.masks))
+    reach = F.lit(seeds.window - shortest)
 
     def segments_of(words: Column) -> Column:
         def segment(first: Column) -> Column:
-            own = F.slice(words, first + 1, SEGMENT_WORDS + seeds.window - 1)
-            return F.struct(first.alias("first_word"), own.alias("words"))
+            margin = F.least(first, reach)
+            own = F.slice(words, first - margin + 1, margin + SEGMENT_WORDS + seeds.window - 1)
+            return F.struct(*named(origin=first - margin, margin=margin, words=own))
 
         return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(SEGMENT_WORDS)), segment)
 
-    texts = documents.select(computed_once(document_key()).alias("document"), "text")
-    segments = texts.select("document", F.inline(let(_word_hashes(), segments_of)))
-    places = segments.withColumn("place", F.explode(positions(0, F.size("words") - min(map(len, seeds.masks)))))
-    at_place = [_seed(F.col("words"), F.col("place"), mask) for mask in seeds.masks]
-    return places.withColumn("seed", F.explode(F.array(*at_place)))
-
-
-def _benchmark_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """For each distinct ``window`` of the benchmark, the ``seed`` of every mask at every ``shift``."""
-
-    def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - seeds.window + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.slice(words, start, seeds.window))
-
-    def laid(mask: str, shift: int) -> Column:
-        seed = F.when(F.size("window") >= shift + len(mask), _seed(F.col("window"), F.lit(shift), mask))
-        return F.struct(seed.alias("seed"), F.lit(shift).alias("shift"))
-
-    windows = benchmark.select("item_id", F.explode(let(_word_hashes(), windows_of)).alias("window"))
-    windows = windows.groupBy("window").agg(F.min("item_id").alias("item_id"))
-    every_way = F.array(*[laid(mask, shift) for mask in seeds.masks for shift in seeds.shifts(mask)])
-    return windows.select("*", F.inline(every_way)).where("seed IS NOT NULL")
-
-
-def _word_hashes() -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-
-
-def _seed(words: Column, start: Column, mask: str) -> Column:
-    mask_number = sum(1 << place for place in _hashed(mask))
-    return F.xxhash64(F.lit(mask_number), *[F.get(words, start + place) for place in _hashed(mask)])
+    def seed(mask: str) -> Column:
+        mask_number = sum(1 << step for step in _hashed(mask))
+        return F.xxhash64(F.lit(mask_number), *[F.get("words", at + step) for step in _hashed(mask)])
+
+    carried = texts.drop("text").columns
+    hashes = F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+    segments = texts.select(*carried, F.inline(let(hashes, segments_of)))
+    steps = positions(0, F.least(F.size("words") - F.col("margin") - shortest, F.lit(SEGMENT_WORDS - 1)))
+    at = F.col("margin") + F.col("step")
+    seeded = segments.withColumn("step", F.explode(steps))
+    seeded = seeded.withColumn("seed", F.explode(F.array(*map(seed, seeds.masks))))
+    lead = F.least(at, reach)
+    around = F.slice("words", at - lead + 1, lead + seeds.window)
+    return seeded.select(*carried, "seed", *named(place=F.col("origin") + at, lead=lead, around=around))
