@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.frames import ordered_id, stored, whole_text, with_fields, with_findings
+from tillworks.llm.frames import broadcast_if_small, ordered_id, stored, whole_text, with_fields, with_findings
 from tillworks.session import MAX_SHUFFLE_PARTITIONS, parallelism
 
 SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u4"), ("id", "<i8"), ("version", "<i4"), ("start", "<i4")])
@@ -66,7 +66,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, subtree_suffixes:
     key = F.struct(ordered_id().alias("id"), (F.lit(0) if ids_suffice else F.hash(whole_text())).alias("version"))
     texts = documents.select(key.alias("key"), whole_text().alias("text")).select("key.*", "text")
 
-    marked = with_findings(documents, stored(repeated_spans(texts, min_words, subtree_suffixes)), key)
+    spans = stored(repeated_spans(texts, min_words, subtree_suffixes))
+    marked = with_findings(documents, broadcast_if_small(spans, F.size("removed_spans")), key)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")
     return with_fields(marked, cut(F.col("text").cast("string"), "removed_spans"))
