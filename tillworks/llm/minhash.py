@@ -17,7 +17,7 @@ from tillworks.llm import arrays
 SIGNATURE_DEVIATIONS = 6
 
 CHUNK_BYTES = 2**18
-SKETCH = "n_shingles bigint, set_hash binary, signature binary, shingles array<bigint>"
+SKETCH = "n_shingles bigint, set_hash binary, signature binary, digest binary, shingles array<bigint>"
 
 
 class Member(NamedTuple):
@@ -48,21 +48,38 @@ class MinHash:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("percent must lie between 1 and 100, and all sizes must be positive.")
 
+    @property
+    def least_agreement(self) -> float:
+        """The fewest equal minima with which a pair can still plausibly be alike."""
+        size, share = self.bands * self.band_rows, self.percent / 100
+        return size * share - SIGNATURE_DEVIATIONS * (size * share * (1 - share)) ** 0.5
+
     def sketch(self, batches: Iterator[pa.RecordBatch], with_shingles: bool) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by the columns of ``SKETCH``. The shingles are null unless they are asked for."""
+        """Replace ``text`` by the columns of ``SKETCH``. The shingles are null unless they are asked for.
+
+        The ``digest`` keeps one byte of each minimum of the signature.
+        """
         for batch in batches:
             for rows in arrays.chunks(batch["text"], CHUNK_BYTES):
                 shingles, offsets = self._shingle_sets(batch["text"][rows])
                 sets = pa.ListArray.from_arrays(offsets, shingles)
-                others = batch[rows].drop_columns("text")
+                signatures, others = self._signatures(shingles, offsets), batch[rows].drop_columns("text")
                 columns = {
                     "n_shingles": np.diff(offsets),
                     "set_hash": list(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1]))),
-                    "signature": [minima.tobytes() for minima in self._signatures(shingles, offsets)],
+                    "signature": [minima.tobytes() for minima in signatures],
+                    "digest": [minima.tobytes() for minima in signatures.astype(np.uint8)],
                     "shingles": sets if with_shingles else pa.nulls(len(sets), sets.type),
                 }
                 yield pa.record_batch(dict(zip(others.column_names, others.columns)) | columns)
 
+    def screen(self, digests: pa.Array) -> pa.Array:
+        """For each bucket's list of digests, the places of those that plausibly agree with any other."""
+        table = arrays.flat_bytes(digests.flatten())[0].reshape(-1, self.bands * self.band_rows)
+        buckets = np.split(table, np.cumsum(digests.value_lengths().to_numpy())[:-1])
+        plausible = ((bucket[:, None] == bucket).sum(axis=2) >= self.least_agreement for bucket in buckets)
+        return pa.array([np.flatnonzero(pairs.sum(axis=1) > 1).astype(np.int32) for pairs in plausible])
+
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From members sorted by tile, links between components: just enough to join all that are alike."""
         for _, tile in groupby(_members(batches), attrgetter("tile")):
@@ -104,15 +121,13 @@ class MinHash:
         signatures = signatures.reshape(len(tile), self.bands, self.band_rows)
         components = np.array([member.component for member in tile])
         asks = np.array([member.asks for member in tile])
-        size, share = self.bands * self.band_rows, self.percent / 100
-        least_agreement = size * share - SIGNATURE_DEVIATIONS * (size * share * (1 - share)) ** 0.5
 
         for asker in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (components != components[asker]))
             agree = signatures[others] == signatures[asker]
             # A pair that shares an earlier band is looked at in that band's bucket.
             elsewhere = agree[:, : tile[0].band].all(axis=2).any(axis=1)
-            others = others[(agree.sum(axis=(1, 2)) >= least_agreement) & ~elsewhere]
+            others = others[(agree.sum(axis=(1, 2)) >= self.least_agreement) & ~elsewhere]
             if len(others):
                 alike = self._alike(tile[asker].shingles, [tile[other].shingles for other in others])
                 joined = np.unique(components[others[alike]])

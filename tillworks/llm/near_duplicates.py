@@ -3,9 +3,11 @@
 Documents with equal shingle sets become one node, and nodes that agree on a band of their signatures share a
 bucket. The pairs of a bucket are never listed, and no bucket is capped:
 
-1. Each member is compared with the bucket's pivot, its most central member. That joins a family of copies of
+1. Members of a small bucket whose signature resembles no other there leave it. Full sets are computed only for
+   the nodes that are still in some bucket.
+2. Each member is compared with the bucket's pivot, its most central member. That joins a family of copies of
    any size in linear work.
-2. Where a bucket still spans several components, the members outside its largest one are compared with all
+3. Where a bucket still spans several components, the members outside its largest one are compared with all
    others, in tiles of bounded size. A crowded bucket is first rid of the members that provably match nothing
    outside their component, such as texts that have only a boilerplate passage in common.
 
@@ -17,6 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import named
 from tillworks.llm.components import connected_components
 from tillworks.llm.frames import (
     LAST_ID,
@@ -31,8 +34,8 @@ from tillworks.llm.frames import (
 from tillworks.llm.minhash import SKETCH, MinHash
 from tillworks.session import parallelism
 
-# The expected number of sets on each side of a tile.
-TILE_SIDE = 256
+# The expected number of sets on each side of a tile. A bucket with more members is crowded.
+TILE_SIDE = 128
 
 
 def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -47,8 +50,8 @@ def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """
     texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
     rows = stored(_sketched(texts, minhash, with_shingles=False).drop("shingles"))
-    sets = rows.where("n_shingles > 0").groupBy("set_hash")
-    sets = sets.agg(F.min("document").alias("document"), F.first("signature").alias("signature"))
+    shared = named(document=F.min("document"), signature=F.first("signature"), digest=F.first("digest"))
+    sets = rows.where("n_shingles > 0").groupBy("set_hash").agg(*shared)
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
     members = stored(_bucket_members(nodes, minhash))
@@ -97,10 +100,22 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     members = look_up(bands, shared, "bucket", "node").where("size IS NOT NULL")
     # The original of a family shares a bucket with more of its copies than any copy does.
     members = members.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
-    members = with_group_totals(members, "bucket", "node", centre=(F.max, F.struct("centrality", "node")))
+    members = _screened(stored(members.join(nodes.select("node", "digest"), "node")), minhash)
+    totals = {"size": (F.sum, F.lit(1)), "centre": (F.max, F.struct("centrality", "node"))}
+    members = with_group_totals(stored(members), "bucket", "node", **totals)
     return members.select("bucket", "band", "size", "node", F.col("centre.node").alias("pivot"))
 
 
+def _screened(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """All members of crowded buckets, and of the others those whose digest resembles another member's."""
+    crowded = F.col("size") > TILE_SIDE
+    listed = F.collect_list(F.struct("node", "centrality", "digest")).alias("members")
+    buckets = members.where(~crowded).groupBy("bucket", "band").agg(listed)
+    buckets = buckets.withColumn("places", F.arrow_udf(minhash.screen, "array<int>")("members.digest"))
+    staying = buckets.select("bucket", "band", F.inline(F.transform("places", lambda place: F.col("members")[place])))
+    return staying.drop("digest").unionByName(members.where(crowded).drop("size", "digest"))
+
+
 def _profiles(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
     """The signature and the full set of each wanted node. No other document's set is ever stored."""
     found = texts.join(broadcast_if_small(stored(wanted.select("document", "node"))), "document")
