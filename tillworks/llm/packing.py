@@ -26,7 +26,10 @@ from tillworks.llm.frames import whole_text
 
 POOL_BYTES = 48 * 2**20
 PIECES_PER_BATCH = 1024
-ENCODED_BYTES = 2**16
+ENCODED_BYTES = 2**13
+
+# A word that hardly any text has. It stands between the words that are encoded together.
+DIVIDER = "\x01"
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -137,7 +140,10 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = partial(_encode_by_word if by_word else _encode, Tokenizer.from_str(vocabulary.value))
+    tokenizer = Tokenizer.from_str(vocabulary.value)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(_encode_by_word if by_word else _encode, tokenizer)
     next_sequence = TaskContext.get().partitionId() << 32
     for pool in (batch[rows] for batch in batches for rows in arrays.chunks(batch["text"], POOL_BYTES)):
         end = end_id.to_bytes(4, "little")
@@ -149,19 +155,30 @@ def _pack_partition(
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
     """Chunk by chunk, the ids of each text as bytes."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     for rows in arrays.chunks(texts, ENCODED_BYTES):
         encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable([encoding.ids for encoding in encodings]), "<u4")
         yield arrays.binary_rows(ids, arrays.offsets_of(list(map(len, encodings))))
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    """As ``_encode``, but with a chunk's words joined into one text, which costs the tokenizer a third less."""
+    divider = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+    for chunk in (words[rows] for rows in arrays.chunks(words, ENCODED_BYTES)):
+        joined = f" {DIVIDER} ".join([*chunk.to_pylist(), ""])
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(ends) == len(chunk):
+            yield arrays.binary_rows(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        else:
+            yield from _encode(tokenizer, chunk)
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
     split = pc.ascii_split_whitespace(texts)
     offsets, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
     del split
-    ids_of_word = pa.concat_arrays(list(_encode(tokenizer, words.dictionary)))
+    ids_of_word = pa.concat_arrays(list(_encode_words(tokenizer, words.dictionary)))
     for rows in arrays.chunks(texts):
         bounds = offsets[rows.start : rows.stop + 1]
         ids, word_offsets = arrays.flat_bytes(ids_of_word.take(words.indices[bounds[0] : bounds[-1]]))
