@@ -30,7 +30,9 @@ def test_a_rank_outside_the_table_is_refused(spark):
 
 
 @pytest.mark.parametrize("size", [1, 2, 21, 500])
-def test_percentiles_interpolate_linearly(spark, size):
+@pytest.mark.parametrize("counted_values", [0, ordering.MAX_COUNTED_VALUES])
+def test_percentiles_interpolate_linearly(spark, monkeypatch, size, counted_values):
+    monkeypatch.setattr(ordering, "MAX_COUNTED_VALUES", counted_values)
     values = np.random.default_rng(size).integers(0, 40, size) / 4
     frame = spark.createDataFrame([*enumerate(values.tolist()), (-1, None)], "key int, value double")
     percents = [0, 25, 50, 95, 100]

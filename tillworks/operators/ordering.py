@@ -6,9 +6,11 @@ their bounds come from sampling, and every later step must see the same ones.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -19,6 +21,9 @@ from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.numbers import or_zero
 from tillworks.session import parallelism
 
+# Percentiles of up to this many distinct values are read off their counts, which takes one job instead of five.
+MAX_COUNTED_VALUES = 100_000
+
 
 class Picked(NamedTuple):
     """The size of a group, and its rows at the requested ranks."""
@@ -81,11 +86,18 @@ def exact_percentiles(rows: DataFrame, value: str, key: str, percents: Sequence[
     def neighbours(size: int) -> list[int]:
         return [rank for position in positions(size) for rank in (math.floor(position), math.ceil(position))]
 
-    picked = rows_at_ranks(rows.where(F.col(value).isNotNull()), [value, key], neighbours).get(None)
-    if picked is None:
+    known = rows.where(F.col(value).isNotNull())
+    counts = known.groupBy(value).count().orderBy(value).take(MAX_COUNTED_VALUES + 1)
+    if not counts:
         return [None] * len(percents)
-    values = [row[value] for row in picked.rows]
-    bounds = zip(positions(picked.size), values[::2], values[1::2])
+    if len(counts) <= MAX_COUNTED_VALUES:
+        last_ranks = list(accumulate(count for _, count in counts))
+        size = last_ranks[-1]
+        values = [counts[bisect_left(last_ranks, rank)][value] for rank in neighbours(size)]
+    else:
+        size, picked = rows_at_ranks(known, [value, key], neighbours)[None]
+        values = [row[value] for row in picked]
+    bounds = zip(positions(size), values[::2], values[1::2])
     return [low + float(position % 1) * (high - low) for position, low, high in bounds]
 
 
