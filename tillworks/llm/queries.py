@@ -20,32 +20,32 @@ from tillworks.llm import (
 )
 from tillworks.llm.frames import whole_text
 from tillworks.llm.minhash import MinHash
-from tillworks.llm.tables import BENCHMARK, DOCUMENTS
+from tillworks.llm.tables import BENCHMARK, read_documents
 from tillworks.sources.store import Store
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that repeat an earlier run of 20, and a digest of the others joined by spaces."""
-    cut = substrings.remove_repeats(Store(spark, data_dir).read(DOCUMENTS))
+    cut = substrings.remove_repeats(read_documents(Store(spark, data_dir)))
     single_spaced = F.trim(F.regexp_replace(whole_text(), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the lines lost because three or more documents share them, and a digest of the rest."""
-    cut = lines.remove_shared_lines(Store(spark, data_dir).read(DOCUMENTS))
+    cut = lines.remove_shared_lines(read_documents(Store(spark, data_dir)))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates at a similarity of 85%, and whether it is the one kept."""
-    groups = near_duplicates.group_near_duplicates(Store(spark, data_dir).read(DOCUMENTS), MinHash(percent=85))
+    groups = near_duplicates.group_near_duplicates(read_documents(Store(spark, data_dir)), MinHash(percent=85))
     return groups.drop("document")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures and whether it passes the fixed rules and those of its language and source."""
-    verdicts = quality.assess_quality(Store(spark, data_dir).read(DOCUMENTS))
+    verdicts = quality.assess_quality(read_documents(Store(spark, data_dir)))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *measures, "base_failed", "kept", failed_rules)
@@ -53,7 +53,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the matches of each secret pattern with their digest, and all spans including tagged ones."""
-    documents = Store(spark, data_dir).read(DOCUMENTS)
+    documents = read_documents(Store(spark, data_dir))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -73,19 +73,19 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it is rejected as toxic, and the probabilities of the chain learned from the labels."""
     store = Store(spark, data_dir)
-    scored = recipes.with_toxicity(store.read(DOCUMENTS), store)
+    scored = recipes.with_toxicity(read_documents(store), store)
     return scored.select("doc_id", "toxic", "p_toxic", "p_junk")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, each with a checksum of its token ids."""
-    pieces = recipes.pack(Store(spark, data_dir).read(DOCUMENTS))
+    pieces = recipes.pack(read_documents(Store(spark, data_dir)))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the predicted language. A fifth of the documents is held out of training to judge it by."""
-    documents = Store(spark, data_dir).read(DOCUMENTS)
+    documents = read_documents(Store(spark, data_dir))
     documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.fit_languages(documents.where("NOT held_out"))
     return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
@@ -94,13 +94,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds 13 words of a benchmark item with at most two changed, and how many."""
     store = Store(spark, data_dir)
-    flagged = decontamination.flag_contamination(store.read(DOCUMENTS), store.read(BENCHMARK))
+    flagged = decontamination.flag_contamination(read_documents(store), store.read(BENCHMARK))
     return flagged.select("doc_id", "contaminated", "n_leaked_words", "leaked_item")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names a licence, all licences named or quoted, and the best template's containment."""
-    found = licenses.scan_licenses(Store(spark, data_dir).read(DOCUMENTS))
+    found = licenses.scan_licenses(read_documents(Store(spark, data_dir)))
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

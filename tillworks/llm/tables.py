@@ -1,5 +1,9 @@
 """The tables of a corpus."""
 
+from pyspark.sql import DataFrame
+
+from tillworks.sources import files
+from tillworks.sources.store import Store
 from tillworks.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -7,3 +11,15 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+
+# Below the larger size per core, a table's row groups may be too few to keep the cores busy. Below the smaller,
+# a partition is not worth its task.
+SPREAD_BELOW_BYTES, MIN_PARTITION_BYTES = 4 * 2**20, 2**20
+
+
+def read_documents(corpus: Store) -> DataFrame:
+    """All documents. A small table is dealt out over the cores; a large one is never shuffled for that."""
+    documents, cores = corpus.read(DOCUMENTS), corpus.spark.sparkContext.defaultParallelism
+    size = files.size_in_bytes(corpus.spark, corpus.location(DOCUMENTS))
+    parts = min(cores, size // MIN_PARTITION_BYTES)
+    return documents.repartition(parts) if parts > 1 and size < cores * SPREAD_BELOW_BYTES else documents
