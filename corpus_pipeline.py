@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import decontamination, lines, near_duplicates, recipes
 from tillworks.llm.frames import stored
-from tillworks.llm.tables import BENCHMARK, DOCUMENTS
+from tillworks.llm.tables import BENCHMARK, DOCUMENTS, read_documents
 from tillworks.sources.store import Store
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet to the shared folder and read again."""
-    docs = Store(spark, sf_dir).read(DOCUMENTS)
+    docs = read_documents(Store(spark, sf_dir))
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
