@@ -28,7 +28,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return with_group_totals(edges, "a", "b", smallest=(F.min, F.least("a", "b")))
+    return with_group_totals(edges, "a", "b", smallest=F.min(F.least("a", "b")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

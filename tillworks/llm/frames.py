@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import named
 from tillworks.operators.grouping import salted_lookup
 from tillworks.session import configured, new_folder, parallelism
 
@@ -83,17 +84,9 @@ def with_findings(documents: DataFrame, findings: DataFrame, key: Column | None
     return _spread(documents.join(packed, matches, "left").drop(joined_on), name)
 
 
-def with_group_totals(
-    rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
-) -> DataFrame:
-    """Add totals over each row's group, given as ``name=(min | max | sum, value)``, without gathering any group.
-
-    The rows of a key are salted by ``spread_by``, and only one subtotal per salt meets the others.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
-    subtotals = salted.groupBy(key, "salt").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
-    merged = {name: total(F.col(name)).over(Window.partitionBy(key)) for name, (total, _) in totals.items()}
-    return salted.join(subtotals.withColumns(merged), [key, "salt"]).drop("salt")
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group. Unlike a window, this never gathers a group in one task."""
+    return look_up(rows, stored(rows.groupBy(key).agg(*named(**totals))), key, spread_by)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

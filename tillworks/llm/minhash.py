@@ -12,19 +12,19 @@ import pyarrow.compute as pc
 import xxhash
 
 from tillworks.llm import arrays
+from tillworks.models.matrices import from_matrix
 
 # A pair whose signatures agree this many standard deviations less than the threshold implies is not looked at.
 SIGNATURE_DEVIATIONS = 6
 
 CHUNK_BYTES = 2**18
-SKETCH = "n_shingles bigint, set_hash binary, signature binary, digest binary, shingles array<bigint>"
+SKETCH = "n_shingles bigint, set_hash binary, buckets array<bigint>, signature binary, shingles array<bigint>"
 
 
 class Member(NamedTuple):
     """A set in a tile. Every member that ``asks`` is compared with every member that does not."""
 
     tile: int
-    band: int
     asks: bool
     component: int
     signature: bytes
@@ -57,26 +57,26 @@ class MinHash:
     def sketch(self, batches: Iterator[pa.RecordBatch], with_shingles: bool) -> Iterator[pa.RecordBatch]:
         """Replace ``text`` by the columns of ``SKETCH``. The shingles are null unless they are asked for.
 
-        The ``digest`` keeps one byte of each minimum of the signature.
+        ``buckets`` holds a hash of each band of minima, and the ``signature`` keeps one byte of each minimum.
         """
         for batch in batches:
             for rows in arrays.chunks(batch["text"], CHUNK_BYTES):
                 shingles, offsets = self._shingle_sets(batch["text"][rows])
                 sets = pa.ListArray.from_arrays(offsets, shingles)
-                signatures, others = self._signatures(shingles, offsets), batch[rows].drop_columns("text")
+                minima, others = self._minima(shingles, offsets), batch[rows].drop_columns("text")
                 columns = {
                     "n_shingles": np.diff(offsets),
                     "set_hash": list(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1]))),
-                    "signature": [minima.tobytes() for minima in signatures],
-                    "digest": [minima.tobytes() for minima in signatures.astype(np.uint8)],
+                    "buckets": from_matrix(self._buckets(minima)),
+                    "signature": [own.tobytes() for own in minima.astype(np.uint8)],
                     "shingles": sets if with_shingles else pa.nulls(len(sets), sets.type),
                 }
                 yield pa.record_batch(dict(zip(others.column_names, others.columns)) | columns)
 
-    def screen(self, digests: pa.Array) -> pa.Array:
-        """For each bucket's list of digests, the places of those that plausibly agree with any other."""
-        table = arrays.flat_bytes(digests.flatten())[0].reshape(-1, self.bands * self.band_rows)
-        buckets = np.split(table, np.cumsum(digests.value_lengths().to_numpy())[:-1])
+    def screen(self, signatures: pa.Array) -> pa.Array:
+        """For each bucket's list of signatures, the places of those that plausibly agree with any other."""
+        table = arrays.flat_bytes(signatures.flatten())[0].reshape(-1, self.bands * self.band_rows)
+        buckets = np.split(table, np.cumsum(signatures.value_lengths().to_numpy())[:-1])
         plausible = ((bucket[:, None] == bucket).sum(axis=2) >= self.least_agreement for bucket in buckets)
         return pa.array([np.flatnonzero(pairs.sum(axis=1) > 1).astype(np.int32) for pairs in plausible])
 
@@ -103,7 +103,7 @@ class MinHash:
         distinct = arrays.starts_run(shingles, arrays.owners(offsets))
         return shingles[distinct], arrays.offsets_of(distinct)[offsets]
 
-    def _signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _minima(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Minima under the universal family ``(a * x + b) mod 2**64 div 2**32`` (Dietzfelbinger, 1996)."""
         size = self.bands * self.band_rows
         factors, addends = arrays.mixed(np.arange(1, 2 * size + 1, dtype=np.uint64) * arrays.GOLDEN).reshape(2, -1)
@@ -114,20 +114,22 @@ class MinHash:
             np.multiply(keys, factors[number], out=hashed)
             hashed += addends[number]
             minima[filled, number] = np.minimum.reduceat(hashed, starts)
-        return (minima >> np.uint64(32)).astype("<u4")
+        return minima >> np.uint64(32)
+
+    def _buckets(self, minima: np.ndarray) -> np.ndarray:
+        buckets = np.arange(self.bands, dtype=np.uint64) * arrays.GOLDEN
+        for row in range(self.band_rows):
+            buckets = arrays.mixed(buckets + minima[:, row :: self.band_rows])
+        return buckets.view(np.int64)
 
     def _link_tile(self, tile: list[Member]) -> Iterator[tuple[int, int]]:
-        signatures = np.frombuffer(b"".join(member.signature for member in tile), "<u4")
-        signatures = signatures.reshape(len(tile), self.bands, self.band_rows)
+        signatures = np.frombuffer(b"".join(member.signature for member in tile), np.uint8).reshape(len(tile), -1)
         components = np.array([member.component for member in tile])
         asks = np.array([member.asks for member in tile])
 
         for asker in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (components != components[asker]))
-            agree = signatures[others] == signatures[asker]
-            # A pair that shares an earlier band is looked at in that band's bucket.
-            elsewhere = agree[:, : tile[0].band].all(axis=2).any(axis=1)
-            others = others[(agree.sum(axis=(1, 2)) >= self.least_agreement) & ~elsewhere]
+            others = others[(signatures[others] == signatures[asker]).sum(axis=1) >= self.least_agreement]
             if len(others):
                 alike = self._alike(tile[asker].shingles, [tile[other].shingles for other in others])
                 joined = np.unique(components[others[alike]])

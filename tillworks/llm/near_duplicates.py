@@ -5,11 +5,11 @@ bucket. The pairs of a bucket are never listed, and no bucket is capped:
 
 1. Members of a small bucket whose signature resembles no other there leave it. Full sets are computed only for
    the nodes that are still in some bucket.
-2. Each member is compared with the bucket's pivot, its most central member. That joins a family of copies of
-   any size in linear work.
-3. Where a bucket still spans several components, the members outside its largest one are compared with all
-   others, in tiles of bounded size. A crowded bucket is first rid of the members that provably match nothing
-   outside their component, such as texts that have only a boilerplate passage in common.
+2. Each bucket is put under a pivot, its most central member, and the buckets of one pivot form its circle. Every
+   node of a circle is compared with the pivot, which joins a family of copies of any size in linear work.
+3. Where a circle still spans several components, the nodes outside its largest one are compared with all others,
+   in tiles of bounded size. A crowded circle is first rid of the nodes that provably match nothing outside their
+   component, such as texts that have only a boilerplate passage in common.
 
 A comparison checks the signatures and then the full sets, so every link is a true one.
 """
@@ -34,7 +34,7 @@ from tillworks.llm.frames import (
 from tillworks.llm.minhash import SKETCH, MinHash
 from tillworks.session import parallelism
 
-# The expected number of sets on each side of a tile. A bucket with more members is crowded.
+# The expected number of sets on each side of a tile. A bucket or circle with more members is crowded.
 TILE_SIDE = 128
 
 
@@ -50,21 +50,20 @@ def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """
     texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
     rows = stored(_sketched(texts, minhash, with_shingles=False).drop("shingles"))
-    shared = named(document=F.min("document"), signature=F.first("signature"), digest=F.first("digest"))
+    shared = named(document=F.min("document"), buckets=F.first("buckets"), signature=F.first("signature"))
     sets = rows.where("n_shingles > 0").groupBy("set_hash").agg(*shared)
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
     members = stored(_bucket_members(nodes, minhash))
     profiles = stored(_profiles(texts, nodes.join(members, "node", "left_semi"), minhash))
-    labels = connected_components(_links(_pivot_tiles(members), profiles, minhash))
-    others = members.where("size > 2 AND node <> pivot").select("bucket", "band", "node")
-    others = _with_component(others, labels)
-    unsettled = _without_loners(_unsettled(others), profiles, minhash.percent)
+    circles = stored(_circles(members))
+    labels = connected_components(_links(_pivot_tiles(circles), profiles, minhash))
+    unsettled = _without_loners(_unsettled(_with_component(circles, labels)), profiles, minhash.percent)
     late_links = stored(_links(_stray_tiles(unsettled), profiles, minhash))
     if not late_links.isEmpty():
         labels = connected_components(late_links.union(labels))
 
-    groups = look_up(rows.drop("signature"), stored(_first_ids(rows, nodes, labels)), "set_hash", "document")
+    groups = look_up(rows, stored(_first_ids(rows, nodes, labels)), "set_hash", "document")
     first = F.coalesce("first", "document")
     return groups.select(
         "doc_id",
@@ -92,28 +91,26 @@ def _sketched(texts: DataFrame, minhash: MinHash, with_shingles: bool) -> DataFr
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``node``, ``band``, ``size`` and ``pivot`` of each ``bucket`` that holds more than one node."""
-    width = 4 * minhash.band_rows
-    keys = [F.xxhash64(F.substring("signature", band * width + 1, width), F.lit(band)) for band in range(minhash.bands)]
-    bands = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    """All members of crowded buckets, and of the others those whose signature resembles another member's."""
+    bands = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = stored(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = look_up(bands, shared, "bucket", "node").where("size IS NOT NULL")
     # The original of a family shares a bucket with more of its copies than any copy does.
     members = members.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
-    members = _screened(stored(members.join(nodes.select("node", "digest"), "node")), minhash)
-    totals = {"size": (F.sum, F.lit(1)), "centre": (F.max, F.struct("centrality", "node"))}
-    members = with_group_totals(stored(members), "bucket", "node", **totals)
-    return members.select("bucket", "band", "size", "node", F.col("centre.node").alias("pivot"))
+    members = stored(members.join(nodes.select("node", "signature"), "node"))
 
-
-def _screened(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """All members of crowded buckets, and of the others those whose digest resembles another member's."""
     crowded = F.col("size") > TILE_SIDE
-    listed = F.collect_list(F.struct("node", "centrality", "digest")).alias("members")
-    buckets = members.where(~crowded).groupBy("bucket", "band").agg(listed)
-    buckets = buckets.withColumn("places", F.arrow_udf(minhash.screen, "array<int>")("members.digest"))
-    staying = buckets.select("bucket", "band", F.inline(F.transform("places", lambda place: F.col("members")[place])))
-    return staying.drop("digest").unionByName(members.where(crowded).drop("size", "digest"))
+    listed = F.collect_list(F.struct("node", "centrality", "signature")).alias("members")
+    buckets = members.where(~crowded).groupBy("bucket").agg(listed)
+    buckets = buckets.withColumn("places", F.arrow_udf(minhash.screen, "array<int>")("members.signature"))
+    staying = buckets.select("bucket", F.inline(F.transform("places", lambda place: F.col("members")[place])))
+    return staying.unionByName(members.where(crowded).drop("size")).drop("signature")
+
+
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``pivot`` with every other ``node`` of its buckets, of which it has at most one per band."""
+    placed = with_group_totals(members, "bucket", "node", pivot=F.max(F.struct("centrality", "node"))["node"])
+    return placed.where("node <> pivot").select("pivot", "node").distinct()
 
 
 def _profiles(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
@@ -132,31 +129,31 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_SIDE) - 1)
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Each pivot against a block of the nodes that share any bucket with it."""
-    pairs = members.where("node <> pivot").select("pivot", "node").distinct()
-    pairs = with_group_totals(pairs, "pivot", "node", partners=(F.sum, F.lit(1)))
-    pairs = stored(pairs.select(F.xxhash64("pivot", _block("partners")).alias("tile"), "pivot", "node"))
+def _pivot_tiles(circles: DataFrame) -> DataFrame:
+    """Each pivot against each block of its circle."""
+    pairs = with_group_totals(circles, "pivot", "node", size=F.count("*"))
+    pairs = pairs.withColumn("tile", F.xxhash64("pivot", _block("size")))
     pivots = pairs.select("tile", F.col("pivot").alias("node"), F.lit(True).alias("asks")).distinct()
     tiles = pivots.union(pairs.select("tile", "node", F.lit(False)))
-    return tiles.withColumns({"band": F.lit(0), "component": F.col("node")})
+    return tiles.withColumn("component", F.col("node"))
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a bucket's strays against each block of all its members."""
+    """Each block of a circle's strays against each block of all its members."""
 
     def side(rows: DataFrame, asks: bool, stray_blocks: Column, member_blocks: Column) -> DataFrame:
         dealt = rows.withColumn("down", F.explode(stray_blocks)).withColumn("across", F.explode(member_blocks))
-        tile = F.xxhash64("bucket", "down", "across").alias("tile")
-        return dealt.select(tile, "node", F.lit(asks).alias("asks"), "band", "component")
+        tile = F.xxhash64("pivot", "down", "across").alias("tile")
+        return dealt.select(tile, "node", F.lit(asks).alias("asks"), "component")
 
     strays = side(members.where("component <> largest"), True, _block("strays"), _all_blocks("size"))
     return strays.union(side(members, False, _all_blocks("strays"), _block("size")))
 
 
 def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
-    filled = tiles.join(profiles, "node").repartition(parallelism(tiles.sparkSession), "tile")
-    return filled.sortWithinPartitions("tile").mapInArrow(minhash.link_tiles, "a bigint, b bigint")
+    filled = profiles.join(broadcast_if_small(stored(tiles)), "node")
+    together = filled.repartition(parallelism(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    return together.mapInArrow(minhash.link_tiles, "a bigint, b bigint")
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -165,36 +162,36 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with ``size``, the ``largest`` and the ``strays`` outside it."""
-    parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
+    """The members of circles with several components, with ``size``, the ``largest`` and the ``strays`` outside it."""
+    parts = members.groupBy("pivot", "component").count()
+    circles = parts.groupBy("pivot").agg(
         F.sum("count").alias("size"),
         F.max_by("component", "count").alias("largest"),
         (F.sum("count") - F.max("count")).alias("strays"),
     )
-    return stored(look_up(members, stored(buckets.where("strays > 0")), "bucket", "node").where("strays > 0"))
+    return stored(look_up(members, stored(circles.where("strays > 0")), "pivot", "node").where("strays > 0"))
 
 
 def _without_loners(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Rid crowded buckets of the nodes that share too few shingles with all other components taken together."""
+    """Rid crowded circles of the nodes that share too few shingles with all other components taken together."""
     crowded = F.col("size") > TILE_SIDE
     if members.where(crowded).isEmpty():
         return members
-    crowd = members.where(crowded).select("node", "component").distinct()
-    shingles = crowd.join(profiles, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    holders = {"lowest": (F.min, F.col("component")), "highest": (F.max, F.col("component"))}
-    shingles = with_group_totals(shingles, "shingle", "node", **holders)
-    hopeless = 100 * F.count_if(F.col("lowest") != F.col("highest")) < percent * F.count("*")
+    crowd = broadcast_if_small(stored(members.where(crowded).select("node", "component").distinct()))
+    shingles = profiles.join(crowd, "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
+    shingles = look_up(shingles, stored(shared), "shingle", "node")
+    hopeless = 100 * F.count("shared") < percent * F.count("*")
     loners = stored(shingles.groupBy("node").agg(hopeless.alias("loner")).where("loner"))
     remaining = members.join(broadcast_if_small(loners), "node", "left").where(~crowded | F.col("loner").isNull())
-    return _unsettled(remaining.select("bucket", "band", "node", "component"))
+    return _unsettled(remaining.select("pivot", "node", "component"))
 
 
 def _first_ids(rows: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``first`` document of the group of each ``set_hash`` that is copied or linked."""
     linked = labels.union(labels.select("component", "component").distinct())
     linked = nodes.join(broadcast_if_small(linked), "node").select("set_hash", "document", "component")
-    linked = with_group_totals(linked, "component", "set_hash", first=(F.min, F.col("document")))
+    linked = with_group_totals(linked, "component", "set_hash", first=F.min("document"))
     claims = rows.where("n_shingles > 0").select("set_hash", "document").union(linked.select("set_hash", "first"))
     firsts = claims.groupBy("set_hash").agg(F.min("document").alias("first"), F.count("*").alias("claims"))
     return firsts.where("claims > 1").drop("claims")
