@@ -20,8 +20,12 @@ _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows that hold about ``size`` bytes of text. A text is never cut."""
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    bounds = [*np.flatnonzero(starts_run(before // size)).tolist(), len(texts)]
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def slices_by_size(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows whose lengths add up to about ``size``."""
+    bounds = [*np.flatnonzero(starts_run(offsets_of(lengths)[:-1] // size)).tolist(), len(lengths)]
     return map(slice, bounds, bounds[1:])
 
 

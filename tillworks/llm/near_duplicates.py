@@ -31,6 +31,7 @@ from tillworks.llm.frames import (
     whole_text,
     with_group_totals,
 )
+from tillworks.llm.loners import find_loners
 from tillworks.llm.minhash import SKETCH, MinHash
 from tillworks.session import parallelism
 
@@ -117,7 +118,7 @@ def _profiles(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFram
     """The signature and the full set of each wanted node. No other document's set is ever stored."""
     found = texts.join(broadcast_if_small(stored(wanted.select("document", "node"))), "document")
     once = found.select("node", "text").dropDuplicates(["node"])
-    return _sketched(once, minhash, with_shingles=True).select("node", "signature", "shingles")
+    return _sketched(once, minhash, with_shingles=True).select("node", "signature", "n_shingles", "shingles")
 
 
 def _block(count: str) -> Column:
@@ -152,7 +153,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
     filled = profiles.join(broadcast_if_small(stored(tiles)), "node")
-    together = filled.repartition(parallelism(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    together = filled.repartitionByRange(parallelism(tiles.sparkSession), "tile").sortWithinPartitions("tile")
     return together.mapInArrow(minhash.link_tiles, "a bigint, b bigint")
 
 
@@ -178,11 +179,7 @@ def _without_loners(members: DataFrame, profiles: DataFrame, percent: int) -> Da
     if members.where(crowded).isEmpty():
         return members
     crowd = broadcast_if_small(stored(members.where(crowded).select("node", "component").distinct()))
-    shingles = profiles.join(crowd, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
-    shingles = look_up(shingles, stored(shared), "shingle", "node")
-    hopeless = 100 * F.count("shared") < percent * F.count("*")
-    loners = stored(shingles.groupBy("node").agg(hopeless.alias("loner")).where("loner"))
+    loners = stored(find_loners(profiles.drop("signature").join(crowd, "node"), percent))
     remaining = members.join(broadcast_if_small(loners), "node", "left").where(~crowded | F.col("loner").isNull())
     return _unsettled(remaining.select("pivot", "node", "component"))
 
