@@ -15,21 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillworks.llm import arrays
+from tillworks.llm.encoders import Encoder, WordEncoder
 from tillworks.llm.frames import whole_text
 
-POOL_BYTES = 48 * 2**20
+POOL_BYTES = 12 * 2**20
 PIECES_PER_BATCH = 1024
-ENCODED_BYTES = 2**13
-
-# A word that hardly any text has. It stands between the words that are encoded together.
-DIVIDER = "\x01"
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -59,7 +54,7 @@ def pack_documents(
     ids are unique but not consecutive, and depend on how the input is partitioned.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; a bare name is looked up in ``TOKENIZER_DIR``.
-    Set ``by_word`` if the tokenizer drops white space: each distinct word of a pool is then encoded only once.
+    Set ``by_word`` if the tokenizer drops white space: a worker then encodes each distinct word only once.
 
     A null or empty text is the end id alone, and a very long one fills many sequences. Every row is packed, also
     with a null or repeated id. Pieces of equal length keep their order. An empty table gives no pieces, and other
@@ -67,9 +62,9 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
-    vocabulary = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
-    vocabulary = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    pack = partial(_pack_partition, vocabulary=vocabulary, end_id=end_id, capacity=capacity, by_word=by_word)
+    definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    pack = partial(_pack_partition, shared=shared, end_id=end_id, capacity=capacity, by_word=by_word)
     return documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(pack, PIECES)
 
 
@@ -136,55 +131,19 @@ def fill_windows(doc_tokens: list[int], capacity: int) -> list[list[Piece]]:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int, capacity: int, by_word: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, capacity: int, by_word: bool
 ) -> Iterator[pa.RecordBatch]:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(_encode_by_word if by_word else _encode, tokenizer)
-    next_sequence = TaskContext.get().partitionId() << 32
+    # A worker keeps a broadcast value from task to task, and so the encoder with the words that it has met.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = (WordEncoder if by_word else Encoder)(shared.value["definition"])
+    next_sequence, end = TaskContext.get().partitionId() << 32, end_id.to_bytes(4, "little")
     for pool in (batch[rows] for batch in batches for rows in arrays.chunks(batch["text"], POOL_BYTES)):
-        end = end_id.to_bytes(4, "little")
-        ids = [text_ids + end for chunk in encode(pool["text"]) for text_ids in chunk.to_pylist()]
-        windows = fill_windows([len(text_ids) // 4 for text_ids in ids], capacity)
+        ids = [own + end for chunk in shared.value["encoder"].encode(pool["text"]) for own in chunk.to_pylist()]
+        windows = fill_windows([len(own) // 4 for own in ids], capacity)
         yield from _piece_rows(pool["doc_id"], ids, windows, next_sequence)
         next_sequence += len(windows)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-    """Chunk by chunk, the ids of each text as bytes."""
-    for rows in arrays.chunks(texts, ENCODED_BYTES):
-        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable([encoding.ids for encoding in encodings]), "<u4")
-        yield arrays.binary_rows(ids, arrays.offsets_of(list(map(len, encodings))))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
-    """As ``_encode``, but with a chunk's words joined into one text, which costs the tokenizer a third less."""
-    divider = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
-    for chunk in (words[rows] for rows in arrays.chunks(words, ENCODED_BYTES)):
-        joined = f" {DIVIDER} ".join([*chunk.to_pylist(), ""])
-        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) == 1 and len(ends) == len(chunk):
-            yield arrays.binary_rows(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        else:
-            yield from _encode(tokenizer, chunk)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-    split = pc.ascii_split_whitespace(texts)
-    offsets, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-    del split
-    ids_of_word = pa.concat_arrays(list(_encode_words(tokenizer, words.dictionary)))
-    for rows in arrays.chunks(texts):
-        bounds = offsets[rows.start : rows.stop + 1]
-        ids, word_offsets = arrays.flat_bytes(ids_of_word.take(words.indices[bounds[0] : bounds[-1]]))
-        yield arrays.binary_rows(ids, word_offsets[bounds - bounds[0]])
-
-
 def _piece_rows(
     doc_ids: pa.Array, ids: list[bytes], windows: list[list[Piece]], first_sequence: int
 ) -> Iterator[pa.RecordBatch]:
