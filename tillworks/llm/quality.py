@@ -1,15 +1,17 @@
 """Quality rules whose thresholds adapt to each language and source. Only built-in Spark functions are used.
 
-Every document is measured where it lies. Quantile sketches of the measures are built per task and merged per
-group, so a source of any size costs one sketch per task. A document fails if a measure lies far outside what is
-usual in its group. The thresholds are fences at a distance from the quartiles, not extreme quantiles themselves,
-which would reject a fixed share of even a flawless source.
+Every document is measured where it lies. Each measure has a quantile sketch per group: counts of its values in
+logarithmic buckets (Masson et al., VLDB 2019). Such sketches merge by adding, so no source is ever gathered, and
+the thresholds are the same however the corpus is partitioned.
+
+A document fails if a measure lies far outside what is usual in its group. The thresholds are fences at a distance
+from the quartiles, not extreme quantiles themselves, which would reject a fixed share of even a flawless source.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
@@ -23,10 +25,8 @@ REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Ranks from a sketch are off by at most one in this many rows.
-SKETCH_ACCURACY = 2000
-
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_distinct")
+# The ratio of neighbouring buckets of a sketch. Its quantiles are within a quarter of a percent of the true ones.
+BUCKET_RATIO = 1.005
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ RULES = (
 
 
 def assess_quality(documents: DataFrame, reach: float = 4.0, min_group: int = 50) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, ``source``, the ``MEASURES``, ``base_failed``, ``failed_rules`` and ``kept``.
+    """Per row: ``doc_id``, ``lang``, ``source``, its measures, ``base_failed``, ``failed_rules`` and ``kept``.
 
     See ``fit_thresholds`` for the parameters. A null or empty text has no words and fails the base rules; a very
     long one is measured whole. A null language or source is a group like any other. Repeated rows all count and
@@ -77,7 +77,7 @@ def keep_good(documents: DataFrame, reach: float = 4.0, min_group: int = 50) ->
 
 
 def with_measures(documents: DataFrame) -> DataFrame:
-    """Add the ``MEASURES`` of the text, and whether it fails the rules that hold for all groups."""
+    """Add the counts that the rules are made of, and whether the text fails the rules that hold for all groups."""
     text = whole_text()
 
     def measures(words: Column, lines: Column) -> Column:
@@ -91,7 +91,7 @@ def with_measures(documents: DataFrame) -> DataFrame:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_distinct": F.size(F.array_distinct(words)),
         }
-        return F.struct(*[counts[name].cast("bigint").alias(name) for name in MEASURES])
+        return F.struct(*[count.cast("bigint").alias(name) for name, count in counts.items()])
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     record = let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(filled_lines, partial(measures, words)))
@@ -99,27 +99,45 @@ def with_measures(documents: DataFrame) -> DataFrame:
     return with_fields(documents, record).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
+def sketches(measured: DataFrame) -> DataFrame:
+    """Per language, source and ``measure``, the ``count`` in each ``bucket``, which is named by its middle."""
+    values = {"words": F.col("n_words")} | {rule.name: rule.value for rule in RULES}
+    listed = F.array(*[F.struct(*named(measure=F.lit(name), value=value)) for name, value in values.items()])
+    bucket = F.coalesce(F.pow(BUCKET_RATIO, F.rint(F.log(BUCKET_RATIO, "value"))), F.lit(0.0)).alias("bucket")
+    sound = measured.where("NOT base_failed").select("lang", "source", F.inline(listed))
+    return sound.groupBy("lang", "source", "measure", bucket).count()
+
+
 def fit_thresholds(measured: DataFrame, reach: float = 4.0, min_group: int = 50) -> DataFrame:
     """Store the ``limits`` of each ``group`` of language and source, from the rows that pass the base rules.
 
     A fence lies ``reach`` times the distance between the quartiles beyond them. A group with fewer than
     ``min_group`` such rows takes the limits of its language, and a language with too few those of the corpus.
     """
+    merged = sketches(measured).groupingSets(
+        [[*group, "measure", "bucket"] for group in (["lang", "source"], ["lang"], [])],
+        *["lang", "source", "measure", "bucket"],
+    )
+    merged = merged.agg(*named(level=F.grouping("lang") + F.grouping("source"), count=F.sum("count")))
+    sketch = Window.partitionBy("level", "lang", "source", "measure")
+    merged = merged.withColumn("share", F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch))
+
+    def quantile(measure: str, share: float) -> Column:
+        return F.min(F.when((F.col("measure") == measure) & (F.col("share") >= share), F.col("bucket")))
 
     def fence(rule: Rule) -> Column:
-        quartiles = F.percentile_approx(rule.value, [0.25, 0.75], SKETCH_ACCURACY)
-        margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.min_spread))
-        return F.struct(*named(low=quartiles[0], high=quartiles[1], margin=margin)).alias(rule.name)
-
-    usual_words = F.percentile_approx("n_words", 0.5, SKETCH_ACCURACY).alias("usual_words")
-    enough = (F.count("*") >= min_group) | (F.grouping("lang") == 1)
-    limits = F.when(enough, F.struct(usual_words, *map(fence, RULES))).alias("limits")
-    levels = measured.where("NOT base_failed").rollup("lang", "source").agg(F.grouping_id().alias("level"), limits)
+        low, high = quantile(rule.name, 0.25), quantile(rule.name, 0.75)
+        margin = reach * F.greatest(high - low, F.lit(rule.min_spread))
+        return F.struct(*named(low=low, high=high, margin=margin)).alias(rule.name)
+
+    enough = (F.sum(F.when(F.col("measure") == "words", F.col("count"))) >= min_group) | (F.col("level") == 2)
+    limits = F.when(enough, F.struct(quantile("words", 0.5).alias("usual_words"), *map(fence, RULES)))
+    levels = merged.groupBy("level", "lang", "source").agg(limits.alias("limits"))
     levels = stored(levels.withColumn("language", F.struct("lang")))
 
     languages = levels.where("level = 1").select("language", F.col("limits").alias("of_language"))
     groups = look_up(levels.where("level = 0"), languages, "language", "source")
-    of_corpus = levels.where("level = 3").select("limits").scalar()
+    of_corpus = levels.where("level = 2").select("limits").scalar()
     chosen = F.coalesce("limits", "of_language", of_corpus)
     return stored(groups.select(F.struct("lang", "source").alias("group"), chosen.alias("limits")))
 
@@ -127,7 +145,8 @@ def fit_thresholds(measured: DataFrame, reach: float = 4.0, min_group: int = 50)
 def with_verdicts(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Join each row to its group's limits, and add the names of its ``failed_rules`` and whether it is ``kept``."""
     group, joined = unused_name(measured, "group"), unused_name(measured, "limits")
-    rows = look_up(measured.withColumn(group, F.struct("lang", "source")), thresholds.toDF(group, joined), group, "doc_id")
+    rows = measured.withColumn(group, F.struct("lang", "source"))
+    rows = look_up(rows, thresholds.toDF(group, joined), group, "doc_id")
     limits = F.col(joined)
     # A ratio over fewer words varies more by chance, so texts shorter than usual get more room.
     room = F.greatest(F.pow(F.try_divide(limits["usual_words"], "n_words"), 0.25), F.lit(1))
