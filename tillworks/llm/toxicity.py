@@ -20,7 +20,6 @@ from tillworks.llm import arrays
 from tillworks.llm.frames import stored, whole_text, with_fields
 from tillworks.llm.optimize import minimize
 from tillworks.models.matrices import from_matrix
-from tillworks.session import parallelism
 
 # The weight of the squared coefficients against the summed log loss.
 PENALTY = 0.02
@@ -128,9 +127,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequen
     positive = F.element_at("targets", -1) == 1
     halves = [present.where(side).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2) for side in (positive, ~positive)]
     drawn = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(DataFrame.union(*halves)), "doc_id")
-    drawn = drawn.select(F.xxhash64("text", "targets").alias("draw"), "text", "targets")
-    drawn = drawn.repartition(parallelism(documents.sparkSession), "draw")
-    return stored(drawn.dropDuplicates(["draw"]))
+    return stored(drawn.select(F.xxhash64("text", "targets").alias("draw"), "text", "targets").distinct())
 
 
 def _telling_words(sample: DataFrame, categories: int, max_words: int) -> tuple[np.ndarray, int]:
