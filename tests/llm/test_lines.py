@@ -31,6 +31,7 @@ def brute_force(texts):
 @BOTH_WAYS
 def test_shared_lines_and_odd_rows_match_brute_force(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lines, "PROBES_PER_TASK", 30)
+    monkeypatch.setattr(lines, "SHARD_LINES", 3)
     footer = "All of our pages end like this"
     texts = odd_rows() + [
         *[(number, f"{prose(number % 25, 8)}\n{prose(number, 9)}\n{footer}\n") for number in range(60)],

@@ -16,6 +16,19 @@ MAX_BROADCAST_ROWS = 500_000
 
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(documents: DataFrame) -> None:
+    """Have texts go to Python 4 MB at a time, unless the session has chosen a size. No result depends on it.
+
+    Spark's default is 64 MB, of which a task holds several copies outside the heap. The setting is read when a
+    query runs, so it has to stay in place.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, "4m")
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.frames import stored, whole_text, with_fields
+from tillworks.llm.frames import stored, use_small_batches, whole_text, with_fields
 from tillworks.settings import require_between
 
 UNDETERMINED = "und"
@@ -51,6 +51,7 @@ class LanguageModel:
         ``und`` with score 0, and so is every text if no language was learned. A tie goes to the first name. An
         empty table stays empty. Other columns are carried along, unless a result column replaces them.
         """
+        use_small_batches(documents)
         automata = documents.sparkSession.sparkContext.broadcast(self.automata)
 
         @F.arrow_udf("lang_pred string, score double")

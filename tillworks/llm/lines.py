@@ -21,11 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.frames import document_key, look_up, ordered_id, stored, whole_text, with_fields, with_findings
+from tillworks.llm.frames import (
+    document_key,
+    look_up,
+    ordered_id,
+    stored,
+    use_small_batches,
+    whole_text,
+    with_fields,
+    with_findings,
+)
 from tillworks.llm.perfect_hash import PerfectHash
-from tillworks.session import parallelism
 
-SHARD_LINES = 500_000
+SHARD_LINES = 100_000
 PROBES_PER_TASK = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -74,6 +82,7 @@ def remove_shared_lines(
     """
     if not 2 <= min_documents <= MAX_COUNT:
         raise ValueError(f"min_documents must lie between 2 and {MAX_COUNT}.")
+    use_small_batches(documents)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     schema = f"document {texts.schema['document'].dataType.simpleString()}, route bigint, fingerprint bigint"
     hashes = stored(texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema))
@@ -90,7 +99,7 @@ def build_index(hashes: DataFrame) -> DataFrame:
     holders = hashes.select("route", "fingerprint", "document.id").distinct()
     counted = holders.groupBy("route", "fingerprint").agg(F.count("*").alias("count"), F.max("id").alias("keeper"))
     shared = stored(counted.where("count > 1"))
-    shards = max(math.ceil(shared.count() / SHARD_LINES), parallelism(hashes.sparkSession))
+    shards = max(math.ceil(shared.count() / SHARD_LINES), 1)
     index = shared.withColumn("shard", _shard(shards)).groupBy("shard").applyInArrow(_build_shard, SHARD)
     return stored(index.withColumn("shards", F.lit(shards)))
 

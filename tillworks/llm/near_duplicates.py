@@ -28,6 +28,7 @@ from tillworks.llm.frames import (
     look_up,
     stored,
     unused_name,
+    use_small_batches,
     whole_text,
     with_group_totals,
 )
@@ -49,6 +50,7 @@ def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     result. A null id counts as the largest, so only a group without any id has a null component. A very long text
     costs memory in proportion to its length. An empty table gives no rows, and other columns are ignored.
     """
+    use_small_batches(documents)
     texts = documents.select("doc_id", document_key().alias("document"), whole_text().alias("text"))
     rows = stored(_sketched(texts, minhash, with_shingles=False).drop("shingles"))
     shared = named(document=F.min("document"), buckets=F.first("buckets"), signature=F.first("signature"))

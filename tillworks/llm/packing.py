@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.encoders import Encoder, WordEncoder
-from tillworks.llm.frames import whole_text
+from tillworks.llm.frames import use_small_batches, whole_text
 
 POOL_BYTES = 12 * 2**20
 PIECES_PER_BATCH = 1024
@@ -62,6 +62,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
+    use_small_batches(documents)
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     pack = partial(_pack_partition, shared=shared, end_id=end_id, capacity=capacity, by_word=by_word)
@@ -137,11 +138,24 @@ def _pack_partition(
     if "encoder" not in shared.value:
         shared.value["encoder"] = (WordEncoder if by_word else Encoder)(shared.value["definition"])
     next_sequence, end = TaskContext.get().partitionId() << 32, end_id.to_bytes(4, "little")
-    for pool in (batch[rows] for batch in batches for rows in arrays.chunks(batch["text"], POOL_BYTES)):
+    for pool in _pools(batches):
         ids = [own + end for chunk in shared.value["encoder"].encode(pool["text"]) for own in chunk.to_pylist()]
         windows = fill_windows([len(own) // 4 for own in ids], capacity)
         yield from _piece_rows(pool["doc_id"], ids, windows, next_sequence)
         next_sequence += len(windows)
+        del ids
+        pa.default_memory_pool().release_unused()
+
+
+def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``POOL_BYTES``, however Spark has cut them into batches."""
+    waiting = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*waiting, batch])
+        *full, last = arrays.chunks(joined["text"], POOL_BYTES)
+        waiting = [joined[last]]
+        yield from (joined[rows] for rows in full)
+    yield from waiting
 
 
 def _piece_rows(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays, secret_examples
 from tillworks.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
-from tillworks.llm.frames import ordered_id, whole_text, with_fields
+from tillworks.llm.frames import ordered_id, use_small_batches, whole_text, with_fields
 from tillworks.llm.secret_features import FEATURES, FILE_KINDS, file_kinds, tokenize
 
 
@@ -73,6 +73,7 @@ class SecretTagger:
         Only ``text`` is read, whole at any length, so repeated rows agree. A null or empty text has no secrets. An
         empty table stays empty. Other columns are carried along, unless one is named ``secrets``.
         """
+        use_small_batches(documents)
         tables = documents.sparkSession.sparkContext.broadcast((self.field.weights, self.field.transitions))
 
         @F.arrow_udf("secrets array<struct<kind: string, start: bigint, end: bigint>>")

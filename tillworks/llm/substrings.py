@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.frames import broadcast_if_small, ordered_id, stored, whole_text, with_fields, with_findings
+from tillworks.llm.frames import (
+    broadcast_if_small,
+    ordered_id,
+    stored,
+    use_small_batches,
+    whole_text,
+    with_fields,
+    with_findings,
+)
 from tillworks.session import MAX_SHUFFLE_PARTITIONS, parallelism
 
 SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u4"), ("id", "<i8"), ("version", "<i4"), ("start", "<i4")])
@@ -61,6 +69,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 20, subtree_suffixes:
     """
     if min_words < 1:
         raise ValueError("A repeat has at least one word.")
+    use_small_batches(documents)
     # A version would add to the size of every suffix, so it is left at zero if the ids suffice.
     ids_suffice = documents.groupBy(ordered_id()).count().where("count > 1").isEmpty()
     key = F.struct(ordered_id().alias("id"), (F.lit(0) if ids_suffice else F.hash(whole_text())).alias("version"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.frames import stored, whole_text, with_fields
+from tillworks.llm.frames import stored, use_small_batches, whole_text, with_fields
 from tillworks.llm.optimize import minimize
 from tillworks.models.matrices import from_matrix
 
@@ -69,6 +69,7 @@ class ToxicityChain:
         Only ``text`` is read, whole at any length, so repeated rows agree. A text that is null or has no word gets
         0. An empty table stays empty. Other columns are carried along, unless a result column replaces them.
         """
+        use_small_batches(documents)
         names = [f"p_{category}" for category in self.weights]
 
         @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
@@ -102,6 +103,7 @@ def fit_chain(
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs at least one category and two folds.")
+    use_small_batches(documents)
     sample = _labelled_sample(documents, labels, categories, max_rows)
     vocabulary, all_words = _telling_words(sample, len(categories), max_words)
     features, targets = _design_matrix(sample, vocabulary, len(categories))
