@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
 from tillworks.operators.grouping import salted_lookup
-from tillworks.session import configured, new_folder, parallelism
+from tillworks.session import configured, new_folder
 
 LAST_ID = 2**63 - 1
 
