@@ -108,6 +108,16 @@ def test_a_reorder_batch_reads_only_the_days_that_it_touches(spark, store, tmp_p
     assert "EqualTo(ds,2010-01-09)" in physical_plan(jobs.touched_sku_days(store, added, batch_no=2))
 
 
+def test_a_hot_invoice_is_thinned_before_the_shuffle_and_remembered_once(spark, store, tmp_path):
+    lines = spark.createDataFrame([line()] * 400, INVOICE_LINES.schema)
+    lines.repartition(4).write.parquet(str(tmp_path / "inbox"))
+    query = jobs.keep_country_days(store, str(tmp_path / "inbox"))
+    query.awaitTermination()
+    (seen,) = [state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
+    assert (seen.numRowsTotal, seen.customMetrics["numDroppedDuplicateRows"]) == (1, 3)
+    assert rows(jobs.COUNTRY_DAYS.read(store), "orders") == [(1,)]
+
+
 def test_on_a_cluster_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, store, datasets, monkeypatch):
     monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
     before = spark.conf.getAll

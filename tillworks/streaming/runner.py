@@ -1,7 +1,9 @@
 """What the streaming jobs share: the file source, the checkpointed sink, and replaying a table through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,6 @@ FILES_PER_BATCH = 2000
 # Spark passes over files dated this long before the newest that it has seen. Its default is a week.
 MAX_FILE_AGE = "365000d"
 
-# The number of tasks that share the rows of one key before it is deduplicated for good.
-LANES = 64
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,10 +37,16 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however late its repeats come.
 
     A streaming ``dropDuplicates`` combines nothing before its shuffle, so a hot key would land in one task.
-    Dropping repeats per lane of input partitions first leaves at most one row per key and lane.
+    Dropping the repeats within each Arrow batch first leaves one row of it per batch, and needs no state.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbered = pa.table(batch).select(keys).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
 
 
 def start(
