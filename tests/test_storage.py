@@ -79,6 +79,18 @@ def test_piled_up_loads_are_folded_into_a_snapshot(store):
     assert read == {"000000000003-snapshot", "000000000004-changes"}
 
 
+def test_small_loads_are_folded_without_rewriting_a_large_history(store):
+    history = {f"item{number}": number for number in range(20_000)}
+    upsert(store, 0, **history)
+    for load_no in range(1, 7):
+        upsert(store, load_no, item0=-1, abandoned=0)
+        upsert(store, load_no, item0=load_no, **{f"new{load_no}": 0})
+    assert dict(rows(STOCK.read(store))) == history | {"item0": 6} | {f"new{load_no}": 0 for load_no in range(1, 7)}
+    assert rows(STOCK.read(store, before=5).where("item = 'item0'")) == [("item0", 4)]
+    read = {Path(file).parent.name for file in STOCK.read(store).inputFiles()}
+    assert "000000000000-changes" in read and len(read) <= STOCK.max_folders
+
+
 def test_the_run_log_only_grows(spark, store):
     assert logs.read_run_log(store).count() == 0
     logs.log_run(store, "single", {"k": 6}, {"score": 0.5})

@@ -11,6 +11,8 @@ from tillworks.sources import files
 from tillworks.sources.store import Store
 from tillworks.sources.tables import Table
 
+_FOLDED_AFTER = "folded-after-"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -18,7 +20,8 @@ class KeyedTable:
 
     A load writes only its changed rows, to a folder of its own number, and readers take each key's newest
     row. So a load costs what it changes, a repeated load replaces only itself, and a stopped one harms nothing.
-    When more than ``max_folders`` have piled up they are folded into a snapshot, and are then no longer read.
+    When more than ``max_folders`` have piled up, the newer ones are folded into one, and are then no longer read.
+    An older folder joins in only once those after it have grown as large, so a long history is rarely rewritten.
     Each folder can be split by a key, ``partition_by``, so that a reader who filters on it skips the other parts.
     """
 
@@ -36,16 +39,23 @@ class KeyedTable:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
         changes = store.path(self.name, f"{load_no:012d}-changes")
         self._write(rows.select(*self.keys, *self.values), changes)
-        live = [*self._live_folders(store, before=load_no), changes]
-        if len(live) > self.max_folders:
-            snapshot = store.path(self.name, f"{load_no:012d}-snapshot")
-            self._write(self._newest(store, live), snapshot)
+        earlier = self._live_folders(store, before=load_no)
+        if len(earlier) >= self.max_folders:
+            self._fold(store, earlier, changes)
         return self._newest(store, [changes])
 
     def read(self, store: Store, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the load of that number."""
         return self._newest(store, self._live_folders(store, before))
 
+    def _fold(self, store: Store, earlier: list[str], changes: str) -> None:
+        """Only the earlier folders decide what is folded, so a repeated load replaces its own fold."""
+        sizes = [files.size_in_bytes(store.spark, folder) for folder in earlier]
+        spared = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(earlier) - 1)
+        kind = f"{_FOLDED_AFTER}{_load_no(earlier[spared - 1])}" if spared > 0 else "snapshot"
+        folded = store.path(self.name, f"{_load_no(changes):012d}-{kind}")
+        self._write(self._newest(store, [*earlier[spared:], changes]), folded)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.keys)
@@ -53,7 +63,7 @@ class KeyedTable:
         writer.parquet(folder, partitionBy=self.partition_by)
 
     def _live_folders(self, store: Store, before: int | None) -> list[str]:
-        """The finished folders from the latest snapshot on, oldest first."""
+        """The finished folders that no later one has taken in, oldest first."""
         live = []
         for name in reversed(files.child_names(store.spark, store.path(self.name))):
             load_no, _, kind = name.partition("-")
@@ -62,6 +72,8 @@ class KeyedTable:
                 live.insert(0, folder)
                 if kind == "snapshot":
                     break
+                if kind.startswith(_FOLDED_AFTER):
+                    before = int(kind.removeprefix(_FOLDED_AFTER)) + 1
         return live
 
     def _newest(self, store: Store, folders: list[str]) -> DataFrame:
@@ -71,3 +83,7 @@ class KeyedTable:
             return loads[0] if loads else small_table(store.spark, [], self.schema)
         stacked = reduce(DataFrame.unionByName, (rows.withColumn("_load", F.lit(at)) for at, rows in enumerate(loads)))
         return stacked.groupBy(*self.keys).agg(*[F.max_by(name, "_load").alias(name) for name in self.values])
+
+
+def _load_no(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
