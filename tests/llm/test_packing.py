@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import odd_rows, prose, table
 from tests.support import physical_plan, rows
-from tillworks.llm import packing, queries
+from tillworks.llm import packing, queries, recipes
 from tillworks.llm.tables import DOCUMENTS
 from tillworks.sources.store import Store
 
@@ -93,3 +93,13 @@ def test_the_sample_corpus_is_packed_with_little_padding(spark, datasets):
         assert piece.doc_tokens == len(ids[piece.doc_id])
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
     assert sum(map(len, ids.values())) / (2048 * len({piece.sequence_id for piece in pieces})) > 0.99
+
+
+def test_sequences_are_joined_from_one_packing_however_often_a_task_runs(spark, tmp_path):
+    table(spark, [(number, prose(number, 30)) for number in range(9)]).write.parquet(str(tmp_path / "texts"))
+    joined = packing.sequences(recipes.pack(spark.read.parquet(str(tmp_path / "texts"))))
+    # The input is corrupted on purpose, so that packing a second time would fail.
+    for part in tmp_path.glob("texts/*.parquet"):
+        part.write_bytes(b"not parquet")
+    encode = encoder(recipes.TOKENIZER_FILE)
+    assert sum(row.length for row in joined.collect()) == sum(len(encode(prose(number, 30))) for number in range(9))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.encoders import Encoder, WordEncoder
-from tillworks.llm.frames import use_small_batches, whole_text
+from tillworks.llm.frames import stored, use_small_batches, whole_text
 
 POOL_BYTES = 12 * 2**20
 PIECES_PER_BATCH = 1024
@@ -70,11 +70,15 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces into training rows: ``sequence_id``, its ``length`` in tokens, and ``ids`` padded to capacity."""
+    """Join pieces into training rows: ``sequence_id``, its ``length`` in tokens, and ``ids`` padded to capacity.
+
+    The pieces are stored first. A task that is run again may get its rows in another order and pack them
+    differently, and a shuffle would then mix pieces of both attempts.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), padded.alias("ids"))
+    return stored(pieces).groupBy("sequence_id").agg(F.sum("length").alias("length"), padded.alias("ids"))
 
 
 def balance(lengths: list[int], count: int) -> list[Window]:
