@@ -17,6 +17,7 @@ that merely spell alike. Two different passages are confused only if all 96 bits
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,33 @@ WITNESSES = 1000
 # Bounds the list of prefixes that is broadcast; beyond it the subtrees grow instead.
 MAX_SUBTREES = 2**22
 
+# A chunk is dealt into at most this many blocks; more would hold too few records to compress.
+MAX_FAN_OUT = 8192
+
 CHUNK_BYTES = 4 * 2**20
 BLOCKS = "part int, settled boolean, size int, block binary"
 SPANS = "array<struct<start: int, end: int>>"
 
 
+class Routes(NamedTuple):
+    """The part that a record belongs to: for a suffix its subtree, and for a span the bucket of its document.
+
+    Where the parts are too many to address one by one, several neighbouring ones share a block as far as a relay.
+    """
+
+    bounds: Broadcast
+    buckets: int
+    parts_per_relay: int
+
+    def parts(self, records: np.ndarray) -> np.ndarray:
+        if records.dtype == SUFFIX:
+            return np.searchsorted(self.bounds.value, records["path"], "right") - 1
+        return arrays.mixed((records["id"] + records["version"]).astype(np.uint64)) % np.uint64(self.buckets)
+
+    def blocks(self, records: np.ndarray) -> pa.RecordBatch:
+        return _blocks(records, self.parts(records) // self.parts_per_relay)
+
+
 def remove_repeats(documents: DataFrame, min_words: int = 20, subtree_suffixes: int = 1_000_000) -> DataFrame:
     """Cut every run of ``min_words`` words that also starts earlier: in a smaller id, or earlier in its document.
 
@@ -95,13 +118,21 @@ def repeated_spans(texts: DataFrame, depth: int, subtree_suffixes: int) -> DataF
 
     capacity, buckets = max(1, math.ceil(distinct / parts_for(distinct))), parts_for(total)
     bounds = _first_paths(split_prefixes(witnesses, capacity, distinct), capacity)
+    routes = Routes(spark.sparkContext.broadcast(bounds), buckets, math.ceil(max(len(bounds), buckets) / MAX_FAN_OUT))
 
     def search_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_subtree(batches, depth, buckets, subtree_suffixes)
-
-    deal = partial(_deal_suffixes, depth=depth, bounds=spark.sparkContext.broadcast(bounds), buckets=buckets)
-    subtrees = texts.mapInArrow(deal, BLOCKS).repartitionById(min(len(bounds), MAX_SHUFFLE_PARTITIONS), "part")
-    repeats = subtrees.groupBy("part").applyInArrow(search_subtree, BLOCKS)
+        return _search_subtree(batches, depth, routes, subtree_suffixes)
+
+    def delivered(blocks: DataFrame, kind: np.dtype) -> DataFrame:
+        if routes.parts_per_relay == 1:
+            return blocks
+        lane = F.pmod(F.xxhash64("block"), F.lit(routes.parts_per_relay))
+        relays = blocks.repartition(min(buckets, MAX_SHUFFLE_PARTITIONS), "part", lane).sortWithinPartitions("part")
+        return relays.mapInArrow(partial(_relay, kind=kind, routes=routes, capacity=subtree_suffixes), BLOCKS)
+
+    suffixes = delivered(texts.mapInArrow(partial(_deal_suffixes, depth=depth, routes=routes), BLOCKS), SUFFIX)
+    subtrees = suffixes.repartitionById(min(len(bounds), MAX_SHUFFLE_PARTITIONS), "part")
+    repeats = delivered(subtrees.groupBy("part").applyInArrow(search_subtree, BLOCKS), SPAN)
     spans = repeats.groupBy("part").applyInArrow(_spans_by_document, f"id bigint, version int, removed_spans {SPANS}")
     return spans.select(F.struct("id", "version").alias("document"), "removed_spans")
 
@@ -169,18 +200,36 @@ def _witnesses(batches: Iterator[pa.RecordBatch], depth: int, one_in: int) -> It
         yield pa.record_batch({"path": suffixes["path"][suffixes["tail"] % one_in == 0].view(np.int64)})
 
 
-def _deal_suffixes(
-    batches: Iterator[pa.RecordBatch], depth: int, bounds: Broadcast, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _deal_suffixes(batches: Iterator[pa.RecordBatch], depth: int, routes: Routes) -> Iterator[pa.RecordBatch]:
     """Send suffixes to their subtrees. Repeats within a chunk are settled here, so a hot passage is sent once."""
     for suffixes in _suffixes(batches, depth):
-        earliest, repeats = _search_tree(suffixes, depth)
-        yield _blocks(earliest, np.searchsorted(bounds.value, earliest["path"], "right") - 1)
-        yield _span_blocks(repeats, buckets)
+        yield from map(routes.blocks, _search_tree(suffixes, depth))
+
+
+def _relay(
+    batches: Iterator[pa.RecordBatch], kind: np.dtype, routes: Routes, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Deal the records of one kind out to their own parts, about ``capacity`` at a time. Others pass through."""
+    stock, held = [np.empty(0, kind)], 0
+
+    def dealt() -> pa.RecordBatch:
+        records = np.concatenate(stock)
+        return _blocks(records, routes.parts(records))
+
+    for batch in batches:
+        of_kind = pc.equal(batch["settled"], kind == SPAN)
+        yield batch.filter(pc.invert(of_kind))
+        for arrived in _unpacked(batch.filter(of_kind), kind):
+            if held >= capacity:
+                yield dealt()
+                stock, held = [], 0
+            stock.append(arrived)
+            held += len(arrived)
+    yield dealt()
 
 
 def _search_subtree(
-    batches: Iterator[pa.RecordBatch], depth: int, buckets: int, capacity: int
+    batches: Iterator[pa.RecordBatch], depth: int, routes: Routes, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     """Find the repeats of one subtree. It is pruned while it grows, so memory follows its distinct suffixes."""
     leaves, added = [np.empty(0, SUFFIX)], 0
@@ -190,10 +239,10 @@ def _search_subtree(
             if added > 1.5 * capacity:
                 earliest, repeats = _search_tree(np.concatenate(leaves), depth)
                 leaves, added = [earliest], 0
-                yield _span_blocks(repeats, buckets)
+                yield routes.blocks(repeats)
             leaves.append(suffixes)
             added += len(suffixes)
-    yield _span_blocks(_search_tree(np.concatenate(leaves), depth)[1], buckets)
+    yield routes.blocks(_search_tree(np.concatenate(leaves), depth)[1])
 
 
 def _search_tree(suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,11 +278,6 @@ def _joined(spans: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _span_blocks(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
-    documents = arrays.mixed((spans["id"] + spans["version"]).astype(np.uint64))
-    return _blocks(spans, documents % np.uint64(buckets))
-
-
 def _blocks(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """One compressed row for each part. Stored as differences, byte plane by byte plane, places take little room."""
     order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
