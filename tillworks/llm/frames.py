@@ -78,8 +78,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast only if it has few rows, or few ``entries`` in all where rows hold lists."""
-    size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if _is_small(table, entries) else table
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -102,12 +101,17 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Colum
     return look_up(rows, stored(rows.groupBy(key).agg(*named(**totals))), key, spread_by)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, entries: Column | None = None) -> DataFrame:
     """Left-join a stored table that holds each key once: broadcast if it is small, else with hot keys salted."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(table, entries):
         return rows.join(F.broadcast(table), key, "left")
     return salted_lookup(rows, table, key, spread_by)
 
 
+def _is_small(table: DataFrame, entries: Column | None) -> bool:
+    size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
+    return size <= MAX_BROADCAST_ROWS
+
+
 def _spread(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -17,6 +17,9 @@ from tillworks.models.matrices import from_matrix
 # A pair whose signatures agree this many standard deviations less than the threshold implies is not looked at.
 SIGNATURE_DEVIATIONS = 6
 
+# Overlaps are counted for this many shingles at a time, which bounds the memory and is exact in 32-bit floats.
+SHINGLES_PER_PRODUCT = 8192
+
 CHUNK_BYTES = 2**18
 SKETCH = "n_shingles bigint, set_hash binary, buckets array<bigint>, signature binary, shingles array<bigint>"
 
@@ -127,21 +130,39 @@ class MinHash:
         components = np.array([member.component for member in tile])
         asks = np.array([member.asks for member in tile])
 
-        for asker in np.flatnonzero(asks):
-            others = np.flatnonzero(~asks & (components != components[asker]))
-            others = others[(signatures[others] == signatures[asker]).sum(axis=1) >= self.least_agreement]
-            if len(others):
-                alike = self._alike(tile[asker].shingles, [tile[other].shingles for other in others])
-                joined = np.unique(components[others[alike]])
-                yield from ((components[asker], component) for component in joined)
-                components[np.isin(components, joined)] = components[asker]
-
-    def _alike(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        """The exact test, on the full sets."""
-        shingles, sizes = np.concatenate(others), np.array(list(map(len, others)))
-        shared = own.take(np.searchsorted(own, shingles), mode="clip") == shingles
-        common = np.add.reduceat(shared, arrays.offsets_of(sizes)[:-1], dtype=np.int64)
-        return 100 * common >= self.percent * (len(own) + sizes - common)
+        agreement = (signatures[asks, None] == signatures[~asks]).sum(axis=2)
+        plausible = (agreement >= self.least_agreement) & (components[asks, None] != components[~asks])
+        if not plausible.any():
+            return
+        askers, others = np.flatnonzero(asks)[plausible.any(axis=1)], np.flatnonzero(~asks)[plausible.any(axis=0)]
+        sets = [[tile[member].shingles for member in side] for side in (askers, others)]
+        for asker, alike in zip(askers, self._alike(*sets)):
+            joined = list(set(components[others[alike]]) - {components[asker]})
+            yield from ((components[asker], component) for component in joined)
+            components[np.isin(components, joined)] = components[asker]
+
+    def _alike(self, askers: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+        """The exact test of each asker against each of the others, on the full sets."""
+        common, sizes = overlaps(askers, others), np.add.outer(list(map(len, askers)), list(map(len, others)))
+        return 100 * common >= self.percent * (sizes - common)
+
+
+def overlaps(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each sorted set of ``rows`` shares with each of ``columns``, as a matrix product."""
+
+    def union(sets: list[np.ndarray]) -> np.ndarray:
+        shingles = np.sort(np.concatenate(sets))
+        return shingles[arrays.starts_run(shingles)]
+
+    def holding(sets: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+        return np.array([own.take(own.searchsorted(some), mode="clip") == some for own in sets], np.float32)
+
+    on_both_sides = np.intersect1d(union(rows), union(columns), assume_unique=True)
+    common = np.zeros((len(rows), len(columns)), np.int64)
+    for start in range(0, len(on_both_sides), SHINGLES_PER_PRODUCT):
+        some = on_both_sides[start : start + SHINGLES_PER_PRODUCT]
+        common += (holding(rows, some) @ holding(columns, some).T).astype(np.int64)
+    return common
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[Member]:

@@ -10,6 +10,8 @@ bucket. The pairs of a bucket are never listed, and no bucket is capped:
 3. Where a circle still spans several components, the nodes outside its largest one are compared with all others,
    in tiles of bounded size. A crowded circle is first rid of the nodes that provably match nothing outside their
    component, such as texts that have only a boilerplate passage in common.
+4. If many such nodes remain, the circle's large components are taken out as families. A family is never compared
+   with itself, and meets only the outsiders that one comparison with its head does not rule out.
 
 A comparison checks the signatures and then the full sets, so every link is a true one.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import named
 from tillworks.llm.components import connected_components
+from tillworks.llm.families import within_reach
 from tillworks.llm.frames import (
     LAST_ID,
     broadcast_if_small,
@@ -62,7 +65,7 @@ def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     circles = stored(_circles(members))
     labels = connected_components(_links(_pivot_tiles(circles), profiles, minhash))
     unsettled = _without_loners(_unsettled(_with_component(circles, labels)), profiles, minhash.percent)
-    late_links = stored(_links(_stray_tiles(unsettled), profiles, minhash))
+    late_links = stored(_links(_late_tiles(unsettled, profiles, minhash.percent), profiles, minhash))
     if not late_links.isEmpty():
         labels = connected_components(late_links.union(labels))
 
@@ -141,16 +144,36 @@ def _pivot_tiles(circles: DataFrame) -> DataFrame:
     return tiles.withColumn("component", F.col("node"))
 
 
+def _late_tiles(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Tiles in which any two nodes of an unsettled circle meet, if they could join two components."""
+    parts = members.where(F.col("strays") > TILE_SIDE).groupBy("pivot", F.col("component").alias("family")).count()
+    families = parts.where(F.col("count") > TILE_SIDE).drop("count")
+    if families.isEmpty():
+        return _stray_tiles(members)
+    met = look_up(members, stored(families), "pivot", "node").where("family IS NOT NULL")
+    met = stored(met.withColumn("inside", F.col("component") == F.col("family")))
+    others = members.select("pivot", "node", "component").join(met.where("inside"), ["pivot", "node"], "left_anti")
+
+    near = within_reach(stored(met.select("family", "node", "component", "inside").distinct()), profiles, percent)
+    near = with_group_totals(near, "family", "node", size=F.count_if("inside"), strays=F.count_if(~F.col("inside")))
+    near = near.where("strays > 0").withColumnRenamed("family", "pivot")
+    return _stray_tiles(_unsettled(others)).union(_tiles("family", near.where("NOT inside"), near.where("inside")))
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a circle's strays against each block of all its members."""
+    return _tiles("circle", members.where("component <> largest"), members)
+
+
+def _tiles(kind: str, strays: DataFrame, members: DataFrame) -> DataFrame:
+    """Each block of a pivot's strays against each block of its members. Both are counted in ``strays`` and ``size``."""
 
     def side(rows: DataFrame, asks: bool, stray_blocks: Column, member_blocks: Column) -> DataFrame:
         dealt = rows.withColumn("down", F.explode(stray_blocks)).withColumn("across", F.explode(member_blocks))
-        tile = F.xxhash64("pivot", "down", "across").alias("tile")
+        tile = F.xxhash64(F.lit(kind), "pivot", "down", "across").alias("tile")
         return dealt.select(tile, "node", F.lit(asks).alias("asks"), "component")
 
-    strays = side(members.where("component <> largest"), True, _block("strays"), _all_blocks("size"))
-    return strays.union(side(members, False, _all_blocks("strays"), _block("size")))
+    asking = side(strays, True, _block("strays"), _all_blocks("size"))
+    return asking.union(side(members, False, _all_blocks("strays"), _block("size")))
 
 
 def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
