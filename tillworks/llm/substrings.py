@@ -9,6 +9,9 @@ It is far too large for one machine, so it is built as independent subtrees:
 3. The leaves under one internal node of full depth are the occurrences of one repeat. All but the earliest are
    reported, and those of consecutive suffixes join into the maximal repeated spans of a document.
 
+Steps 2 and 3 run in waves of neighbouring subtrees. A wave stores its repeats and frees its shuffle before the next
+begins, so only its share of the suffixes lies on the executors' disks, and a lost executor sets back only that wave.
+
 A suffix cannot carry its words, as that would shuffle the corpus twenty times over. It travels as 96 bits: a
 path with one of four letters for each word, and then a 56-bit fingerprint of the words, which separates leaves
 that merely spell alike. Two different passages are confused only if all 96 bits agree.
@@ -16,7 +19,8 @@ that merely spell alike. Two different passages are confused only if all 96 bits
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -75,37 +79,47 @@ class Routes(NamedTuple):
             return np.searchsorted(self.bounds.value, records["path"], "right") - 1
         return arrays.mixed((records["id"] + records["version"]).astype(np.uint64)) % np.uint64(self.buckets)
 
+    def within(self, subtrees: range, suffixes: np.ndarray) -> np.ndarray:
+        bounds = self.bounds.value
+        inside = suffixes["path"] >= bounds[subtrees.start]
+        if subtrees.stop < len(bounds):
+            inside &= suffixes["path"] < bounds[subtrees.stop]
+        return suffixes.compress(inside)
+
     def blocks(self, records: np.ndarray) -> pa.RecordBatch:
         return _blocks(records, self.parts(records) // self.parts_per_relay)
 
 
-def remove_repeats(documents: DataFrame, min_words: int = 20, subtree_suffixes: int = 1_000_000) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_words: int = 20, subtree_suffixes: int = 1_000_000, waves: int = 2
+) -> DataFrame:
     """Cut every run of ``min_words`` words that also starts earlier: in a smaller id, or earlier in its document.
 
     Words lie between ASCII white space and are compared unchanged. Repeats are judged on the input, not on what
     is left. Returns the rows with ``text`` cut, ``n_words`` before the cut, ``n_removed``, and ``removed_spans``
-    in word positions from 0, ends exclusive. A removed word takes the white space after it along.
+    in word positions from 0, ends exclusive. A removed word takes the white space after it along. More ``waves``
+    need less scratch disk, for one more reading of the texts each; the result is the same.
 
     A null text stays null and has no words. Repeated rows do not cut each other. Different texts under one id
     are ordered by their hash, and null ids come last. A very long text costs memory in proportion to its length.
     An empty table stays empty. Other columns are carried along, unless a result column replaces them.
     """
-    if min_words < 1:
-        raise ValueError("A repeat has at least one word.")
+    if min(min_words, subtree_suffixes, waves) < 1:
+        raise ValueError("A repeat has at least one word, a subtree one suffix, and a search one wave.")
     use_small_batches(documents)
     # A version would add to the size of every suffix, so it is left at zero if the ids suffice.
     ids_suffice = documents.groupBy(ordered_id()).count().where("count > 1").isEmpty()
     key = F.struct(ordered_id().alias("id"), (F.lit(0) if ids_suffice else F.hash(whole_text())).alias("version"))
     texts = documents.select(key.alias("key"), whole_text().alias("text")).select("key.*", "text")
 
-    spans = stored(repeated_spans(texts, min_words, subtree_suffixes))
+    spans = stored(repeated_spans(texts, min_words, subtree_suffixes, waves))
     marked = with_findings(documents, broadcast_if_small(spans, F.size("removed_spans")), key)
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")
     return with_fields(marked, cut(F.col("text").cast("string"), "removed_spans"))
 
 
-def repeated_spans(texts: DataFrame, depth: int, subtree_suffixes: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, depth: int, subtree_suffixes: int, waves: int) -> DataFrame:
     """The ``removed_spans`` of each ``document`` that has any, from rows of ``id``, ``version`` and ``text``."""
     spark = texts.sparkSession
     one_in = max(1, subtree_suffixes // WITNESSES)
@@ -130,9 +144,13 @@ def repeated_spans(texts: DataFrame, depth: int, subtree_suffixes: int) -> DataF
         relays = blocks.repartition(min(buckets, MAX_SHUFFLE_PARTITIONS), "part", lane).sortWithinPartitions("part")
         return relays.mapInArrow(partial(_relay, kind=kind, routes=routes, capacity=subtree_suffixes), BLOCKS)
 
-    suffixes = delivered(texts.mapInArrow(partial(_deal_suffixes, depth=depth, routes=routes), BLOCKS), SUFFIX)
-    subtrees = suffixes.repartitionById(min(len(bounds), MAX_SHUFFLE_PARTITIONS), "part")
-    repeats = delivered(subtrees.groupBy("part").applyInArrow(search_subtree, BLOCKS), SPAN)
+    def search_wave(wave: range) -> DataFrame:
+        dealt = texts.mapInArrow(partial(_deal_suffixes, depth=depth, routes=routes, wave=wave), BLOCKS)
+        subtrees = delivered(dealt, SUFFIX).repartitionById(min(len(wave), MAX_SHUFFLE_PARTITIONS), "part")
+        return stored(subtrees.groupBy("part").applyInArrow(search_subtree, BLOCKS))
+
+    edges = sorted({len(bounds) * number // waves for number in range(waves + 1)})
+    repeats = delivered(reduce(DataFrame.union, [search_wave(range(*ends)) for ends in pairwise(edges)]), SPAN)
     spans = repeats.groupBy("part").applyInArrow(_spans_by_document, f"id bigint, version int, removed_spans {SPANS}")
     return spans.select(F.struct("id", "version").alias("document"), "removed_spans")
 
@@ -200,10 +218,12 @@ def _witnesses(batches: Iterator[pa.RecordBatch], depth: int, one_in: int) -> It
         yield pa.record_batch({"path": suffixes["path"][suffixes["tail"] % one_in == 0].view(np.int64)})
 
 
-def _deal_suffixes(batches: Iterator[pa.RecordBatch], depth: int, routes: Routes) -> Iterator[pa.RecordBatch]:
-    """Send suffixes to their subtrees. Repeats within a chunk are settled here, so a hot passage is sent once."""
+def _deal_suffixes(
+    batches: Iterator[pa.RecordBatch], depth: int, routes: Routes, wave: range
+) -> Iterator[pa.RecordBatch]:
+    """Fill the subtrees of a wave. Repeats within a chunk are settled here, so a hot passage is sent once."""
     for suffixes in _suffixes(batches, depth):
-        yield from map(routes.blocks, _search_tree(suffixes, depth))
+        yield from map(routes.blocks, _search_tree(routes.within(wave, suffixes), depth))
 
 
 def _relay(
