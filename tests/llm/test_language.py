@@ -14,10 +14,11 @@ from tillworks.sources.store import Store
 
 def brute_force_phrases(text, sample):
     data, phrases = re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()).lstrip(), 0
-    for stretch in (data[at : at + language.STRETCH_BYTES] for at in range(0, len(data), language.STRETCH_BYTES)):
-        while stretch:
-            longest = max(size for size in range(len(stretch) + 1) if stretch[:size] in sample)
-            stretch, phrases = stretch[max(longest, 1) :], phrases + 1
+    while data:
+        longest = 1
+        while longest < len(data) and data[: longest + 1] in sample:
+            longest += 1
+        data, phrases = data[longest:], phrases + 1
     return phrases
 
 
@@ -28,6 +29,14 @@ def test_phrase_counts_equal_a_search_for_longest_matches():
     assert counted.tolist() == [[brute_force_phrases(text, sample) for sample in samples] for text in texts]
 
 
+def test_phrases_run_on_across_stretches_even_where_parses_never_fall_into_step():
+    samples = [prose(0, 400).encode(), b"a" * 7, b"ab" * 150 + b"a"]
+    texts = [prose(0, 400), "a" * 5000, "", "ab" * 128, "ab" * 2000, "a" * 513, f"{prose(1, 90)} {prose(0, 400)}"]
+    counted = language.count_phrases(pa.array(texts), list(map(language.parsing_table, samples)))
+    assert counted.tolist() == [[brute_force_phrases(text, sample) for sample in samples] for text in texts]
+    assert (counted[0, 0], counted[1, 1]) == (1, 715)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """One language has a hundred times the documents of another, and some rows teach nothing."""

@@ -4,7 +4,7 @@ A text is cut greedily into the longest phrases that occur in a language's sampl
 the text, the fewer phrases are needed; weighted by what it costs to name one, they estimate the cross entropy.
 
 The suffix automaton of a sample accepts exactly its substrings, so parsing is one table lookup per byte and
-language. Texts are parsed in stretches, each of which begins a new phrase, so that thousands advance together.
+language. Texts are cut into stretches so that thousands advance together, and phrases run on across the cuts.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,9 @@ LETTER = r"\p{L}"
 STRETCH_BYTES = 256
 CHUNK_BYTES = 2**21
 
+# Parses that begin at different places nearly always fall into step within this many bytes.
+RUN_UP_BYTES = 64
+
 # Fills up the last stretch of a text. UTF-8 never uses this byte.
 PADDING = 0xFF
 
@@ -143,26 +146,49 @@ def parsing_table(sample: bytes) -> dict:
 
 
 def count_phrases(texts: pa.Array, automata: list[dict]) -> np.ndarray:
-    """The phrases that each text needs in each language."""
+    """The phrases that the greedy parse of each whole text needs in each language."""
     data, offsets = _normalised(texts)
     first_stretch = arrays.offsets_of(-(-np.diff(offsets) // STRETCH_BYTES))
     owner = arrays.owners(first_stretch)
     starts = offsets[owner] + STRETCH_BYTES * (np.arange(len(owner)) - first_stretch[owner])
     stretches = sliding_window_view(np.pad(data, (0, STRETCH_BYTES)), STRETCH_BYTES)[starts]
     stretches[np.arange(STRETCH_BYTES) >= (offsets[owner + 1] - starts)[:, None]] = PADDING
-    by_step = stretches.T.tobytes()
+    by_step, follows = stretches.T.tobytes(), starts > offsets[owner]
 
     phrases = np.zeros((len(texts), len(automata)))
     for language, automaton in enumerate(automata):
-        moves, first_opening = np.frombuffer(automaton["moves"], "<i4"), automaton["first_opening"]
-        states, opened = np.full(len(owner), first_opening, np.int32), np.zeros(len(owner), np.uint16)
-        for symbols in np.frombuffer(by_step.translate(automaton["columns"]), np.uint8).reshape(STRETCH_BYTES, -1):
-            states = moves.take(states + symbols)
-            opened += states >= first_opening
-        phrases[:, language] = np.bincount(owner, opened, len(texts))
+        symbols = np.frombuffer(by_step.translate(automaton["columns"]), np.uint8).reshape(STRETCH_BYTES, -1)
+        phrases[:, language] = np.bincount(owner, _opened_phrases(symbols, follows, automaton), len(texts))
     return phrases
 
 
+def _opened_phrases(symbols: np.ndarray, follows: np.ndarray, automaton: dict) -> np.ndarray:
+    """How many phrases begin in each stretch, a column of ``symbols`` that either opens a text or ``follows``.
+
+    A stretch starts in the state in which the one before it ends. That state is guessed from a short run-up, and
+    the few stretches whose guess proves wrong are parsed again in order. The work stays linear even if all do.
+    """
+    moves, first_opening = np.frombuffer(automaton["moves"], "<i4"), int(automaton["first_opening"])
+    states, opened = np.full(len(follows), first_opening, np.int32), np.zeros(len(follows), np.uint16)
+    for step in symbols[-RUN_UP_BYTES:]:
+        states = moves.take(states + step)
+    states = entries = np.where(follows, np.roll(states, 1), first_opening)
+    for step in symbols:
+        states = moves.take(states + step)
+        opened += states >= first_opening
+
+    for stretch in np.flatnonzero(follows & (entries != np.roll(states, 1))):
+        while stretch < len(follows) and follows[stretch] and entries[stretch] != states[stretch - 1]:
+            state, count = states.item(stretch - 1), 0
+            entries[stretch] = state
+            for symbol in symbols[:, stretch].tolist():
+                state = moves.item(state + symbol)
+                count += state >= first_opening
+            states[stretch], opened[stretch] = state, count
+            stretch += 1
+    return opened
+
+
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case bytes in which one space follows a word, whatever digits, signs and white space did."""
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
