@@ -47,9 +47,12 @@ EXCERPTS_PER_DOCUMENT = 4
 
 
 class Span(NamedTuple):
+    """A whole match. The secret itself runs from ``value_start``, which in an assignment lies after the name."""
+
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 class Excerpt(NamedTuple):
@@ -67,7 +70,8 @@ class SecretTagger:
     def scan(self, documents: DataFrame) -> DataFrame:
         """Add ``secrets``: structs of ``kind``, ``start`` and ``end``, in characters from 0 with the end exclusive.
 
-        They hold every match of the patterns, and as ``tagged`` each span of the field that no match covers.
+        They hold every whole match of the patterns, and as ``tagged`` each span of the field that no matched secret
+        covers. The secret itself begins at ``value_start``: after the name in an assignment, else at ``start``.
         Spans are ordered by start, and those with the same start by kind as in ``KINDS``.
 
         Only ``text`` is read, whole at any length, so repeated rows agree. A null or empty text has no secrets. An
@@ -76,11 +80,11 @@ class SecretTagger:
         use_small_batches(documents)
         tables = documents.sparkSession.sparkContext.broadcast((self.field.weights, self.field.transitions))
 
-        @F.arrow_udf("secrets array<struct<kind: string, start: bigint, end: bigint>>")
+        @F.arrow_udf("secrets array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>")
         def find(texts: pa.Array) -> pa.Array:
             field = Crf(*tables.value)
             found = [spans for rows in arrays.chunks(texts) for spans in _find_secrets(texts[rows], field)]
-            span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+            span_type = pa.struct({"kind": pa.string()} | dict.fromkeys(["start", "end", "value_start"], pa.int64()))
             return pa.StructArray.from_arrays([pa.array(found, pa.list_(span_type))], ["secrets"])
 
         return with_fields(documents, find(whole_text()))
@@ -101,7 +105,7 @@ def fit_tagger(documents: DataFrame, max_documents: int = 1500, invented: int =
 
 
 def redacted(mask: str = "[SECRET]") -> Column:
-    """The ``text`` of a scanned document with each stretch of overlapping ``secrets`` replaced by the mask."""
+    """The ``text`` of a scanned document with each stretch of overlapping ``secrets`` masked. Assigned names stay."""
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
@@ -112,17 +116,19 @@ def redacted(mask: str = "[SECRET]") -> Column:
         return F.concat(done["text"], F.substr("text", done["end"] + 1))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate("secrets", nothing, step, finish)
+    values = F.transform("secrets", lambda span: F.struct(span["value_start"].alias("start"), span["end"].alias("end")))
+    return F.aggregate(F.sort_array(values), nothing, step, finish)
 
 
 def match_patterns(texts: pa.Array) -> list[list[Span]]:
-    """Each text's matches: leftmost and non-overlapping per kind, less those that are too short."""
+    """Each text's matches: leftmost and non-overlapping per kind, less those whose secret is too short."""
     found = [[] for _ in range(len(texts))]
     for kind, expression, min_length in PATTERNS:
         # Arrow tells at memory speed which texts match at all, but not where.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, expression)).to_pylist():
-            spans = (match.span(match.re.groups) for match in re.finditer(expression, texts[row].as_py(), re.ASCII))
-            found[row] += [Span(kind, start, end) for start, end in spans if end - start >= min_length]
+            matches = re.finditer(expression, texts[row].as_py(), re.ASCII)
+            spans = (Span(kind, *match.span(), match.start(match.re.groups)) for match in matches)
+            found[row] += [span for span in spans if span.end - span.value_start >= min_length]
     return found
 
 
@@ -139,9 +145,10 @@ def _find_secrets(texts: pa.Array, field: Crf) -> list[list[Span]]:
         in_bytes = tagged[bounds[row] : bounds[row + 1]]
         in_characters = in_bytes - np.searchsorted(np.flatnonzero(arrays.between(data, "\x80", "\xbf")), in_bytes)
         covered = np.zeros(len(data), bool)
-        for _, start, end in found[row]:
-            covered[start:end] = True
-        found[row] += [Span(TAGGED, *span) for span in in_characters.tolist() if not covered[slice(*span)].all()]
+        for span in found[row]:
+            covered[span.value_start : span.end] = True
+        added = (Span(TAGGED, start, end, start) for start, end in in_characters.tolist())
+        found[row] += [span for span in added if not covered[span.start : span.end].all()]
     return [sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))) for spans in found]
 
 
@@ -150,7 +157,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][rows] for batch in batches for rows in arrays.chunks(batch["text"])):
         excerpts = []
         for text, spans, kind in zip(texts.to_pylist(), match_patterns(texts), file_kinds(texts).tolist()):
-            for middle in [len(text) // 2, *(span.start for span in spans)][:EXCERPTS_PER_DOCUMENT]:
+            for middle in [len(text) // 2, *(span.value_start for span in spans)][:EXCERPTS_PER_DOCUMENT]:
                 middle = max(text.rfind(space, 0, middle) for space in " \n") + 1
                 before = text[max(middle - EXCERPT_CHARS, 0) : middle].split(" ")[-EXCERPT_WORDS - 1 :]
                 after = text[middle : middle + EXCERPT_CHARS].split(" ")[:EXCERPT_WORDS]
@@ -167,7 +174,7 @@ def _with_inventions(excerpts: list[Excerpt], count: int, random: Random) -> Ite
         after = random.choice([" ", " ", " ", ". ", ", "]) + after
         opening, secret, closing = secret_examples.credential(random)
         start, kind = len(before + opening), random.randrange(FILE_KINDS)
-        yield before + opening + secret + closing + after, kind, [Span(TAGGED, start, start + len(secret))]
+        yield before + opening + secret + closing + after, kind, [Span(TAGGED, start, start + len(secret), start)]
         yield before + secret_examples.look_alike(random, word) + after, kind, []
 
 
@@ -179,7 +186,7 @@ def _tagged_sequences(examples: list[tuple[str, int, list[Span]]]) -> tuple[np.n
     for row, (text, matched) in enumerate(zip(texts, match_patterns(pa.array(texts)))):
         own = np.arange(tokens.firsts[row], tokens.firsts[row + 1])
         for span in invented[row] or matched:
-            start, end = (len(text[:place].encode()) for place in (span.start, span.end))
+            start, end = (len(text[:place].encode()) for place in (span.value_start, span.end))
             tags[own[(tokens.ends[own] > start) & (tokens.starts[own] < end)]] = INSIDE
     tags[(tags == INSIDE) & arrays.starts_run(tags)] = BEGIN
     places = np.minimum(tokens.firsts[:-1] + np.arange(-1, EXCERPT_TOKENS)[:, None], tokens.firsts[1:] - 1)
