@@ -1,10 +1,11 @@
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, line, raw_line, rows
+from tests.support import assert_same_rows, line, physical_plan, raw_line, rows
 from tillworks.jobs import preparation
 from tillworks.operators import cleaning, grouping
 from tillworks.plans import sales
@@ -104,6 +105,35 @@ def test_merging_reads_only_the_months_that_a_delivery_touches(spark, store, tmp
     assert Ledger(store).read().where("month = 1").count() == 2
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each Parquet table that the test writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def test_a_ledger_of_many_mixed_months_starts_without_a_shuffle(spark, store, written_plans):
+    times = [datetime(2005 + step % 7, 1 + step % 12, 1) for step in range(200)]
+    Ledger(store).start(spark.createDataFrame([line(invoice_ts=at) for at in times], INVOICE_LINES.schema).coalesce(1))
+    assert "Exchange" not in written_plans[0]
+    assert rows(Ledger(store).read(), "invoice_ts", "year", "month") == sorted((at, at.year, at.month) for at in times)
+
+
+def test_scattered_days_are_merged_with_a_short_filter_on_the_stored_lines(spark, store, written_plans):
+    times = [datetime(2010, 1, 1) + timedelta(3 * step) for step in range(40)]
+    Ledger(store).start(spark.createDataFrame([line(invoice_ts=at) for at in times[::2]], INVOICE_LINES.schema))
+    preparation.merge_delivery(store, raw(spark, *[raw_line(invoice_ts=str(at)) for at in times]))
+    filters = [step for step in written_plans[-1].splitlines() if "Filter (" in step and "invoice_ts" in step]
+    assert 0 < max(step.count(" >= 2010-") for step in filters) <= 3
+    assert rows(Ledger(store).read(), "invoice_ts") == [(at,) for at in times]
+
+
 def test_the_merge_filter_stays_selective_for_a_large_delivery(spark):
     def numbered(first, count):
         cells = {name: F.lit(value) for name, value in line().items()}

@@ -39,6 +39,13 @@ def test_only_real_times_are_parsed(spark):
     check(spark, text.parse_timestamp, good | dict.fromkeys([*bad, "2011-01-01 10:00:00Z", "2011-01-01 10:00:00.5"]))
 
 
+def test_plain_and_padded_cells_are_read_alike(spark):
+    numerals = ["1.2.3", "..", "1..", ".5.", "007", "9" * 400, "." + "0" * 400 + "1"]
+    times = ["2011-02-29 10:00:00", "2011-01-01 24:00:00", "2011-13-01 00:00:00", "2011-03-13 02:30:00"]
+    for parse, cells in [(text.parse_number, numerals), (text.parse_timestamp, times)]:
+        assert evaluate(spark, parse, cells) == evaluate(spark, parse, [f"\xa0{cell}" for cell in cells])
+
+
 def test_rounding_scales_and_rounds_half_to_even(spark):
     values = [step / 1000 for step in range(3000)]
     assert evaluate(spark, numbers.rounded, values, "double") == np.round(values, 2).tolist()

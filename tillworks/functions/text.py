@@ -20,6 +20,10 @@ DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 ISO_TIMESTAMP = DATE + r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 
+# Most cells are spelled so plainly that the cast alone judges them rightly, which is far cheaper to see than a shape.
+PLAIN_DECIMAL = r"[0-9.]++"
+PLAIN_TIMESTAMP = r"[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+
 # The letters of a time format, and the digits that each stands for.
 TIME_FIELDS = {"yyyy": "(?!0000)[0-9]{4}"}
 TIME_FIELDS |= dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], "[0-9]{2}") | dict.fromkeys("MdH", "[0-9]{1,2}")
@@ -39,7 +43,7 @@ def without_suffix(text: Column, suffix: str) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign and exponent."""
     # An overflowing exponent is read as infinity. Modulo infinity that is NaN, while a finite number stays itself.
-    return F.nanvl(_parse(text, DECIMAL, "double") % math.inf, F.lit(None))
+    return F.nanvl(_parse(text, PLAIN_DECIMAL, DECIMAL, "double") % math.inf, F.lit(None))
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -60,7 +64,7 @@ def parse_timestamp(text: ColumnOrName, time_format: str = TIME_FORMATS[0]) -> C
     groups = {name: f"({digits})" for name, digits in TIME_FIELDS.items()} | {"[": "(?:", "]": ")?"}
     shape = "".join(groups.get(part, re.escape(part)) for part in parts)
     if time_format == TIME_FORMATS[0]:
-        return _parse(text, shape, "timestamp_ntz")
+        return _parse(text, PLAIN_TIMESTAMP, shape, "timestamp_ntz")
     # The fields are put in the order that a cast reads. Text of another shape leaves only the separators.
     in_order = re.sub("[yMdHms]", lambda at: f"${fields.index(at[0]) + 1}" if at[0] in fields else "", "y-M-d H:m:s")
     respelled = F.regexp_replace(text, rf"(?Us)\A(?:\s*+{shape}\s*+|.*)\z", in_order)
@@ -69,8 +73,9 @@ def parse_timestamp(text: ColumnOrName, time_format: str = TIME_FORMATS[0]) -> C
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """An ISO 8601 time without a zone, with or without a fraction of a second."""
-    return _parse(text, ISO_TIMESTAMP, "timestamp_ntz")
+    return _parse(text, PLAIN_TIMESTAMP, ISO_TIMESTAMP, "timestamp_ntz")
 
 
-def _parse(text: ColumnOrName, shape: str, data_type: str) -> Column:
-    return F.regexp_extract(text, rf"(?U)\A\s*+({shape})\s*+\z", 1).try_cast(data_type)
+def _parse(text: ColumnOrName, plain: str, shape: str, data_type: str) -> Column:
+    shaped = F.regexp_extract(text, rf"(?U)\A\s*+({shape})\s*+\z", 1)
+    return F.when(column(text).rlike(rf"\A{plain}\z"), column(text)).otherwise(shaped).try_cast(data_type)

@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Stored bytes per shuffle partition; Parquet grows several times over in memory. Beyond the most partitions,
 # tracking shuffle blocks costs more than spilling does.
@@ -83,6 +84,15 @@ def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files 16 MB at a time for a block, unless the session has chosen a size.
+
+    Spark's 128 MB can hold ten million sales lines: more than a task groups in memory, and so much of a period
+    that a filter on time leaves most cores idle.
+    """
+    return configured(spark, {SPLIT_BYTES: "16m"} if spark.conf.get(SPLIT_BYTES, None) is None else {})
+
+
 def shuffles_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
     """Raise the shuffle partitions for a block if its input needs more. Spark merges small ones again by itself."""
     needed = min(stored_bytes // BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
