@@ -144,6 +144,16 @@ def test_a_step_gets_more_shuffle_partitions_only_if_its_input_needs_them(spark,
     assert [*seen, spark.conf.get(SHUFFLE_PARTITIONS)] == ["8", "99", "8"]
 
 
+def test_a_step_reads_small_splits_unless_the_session_has_chosen_a_size(spark, finished, configure, monkeypatch):
+    store, seen, setting = finished[0], [], "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(features, "build_features", lambda *_: seen.append(spark.conf.get(setting, None)))
+    run_steps(store, only="features")
+    assert spark.conf.get(setting, None) is None
+    configure(setting, "1g")
+    run_steps(store, only="features")
+    assert seen == ["16m", "1g"]
+
+
 @pytest.mark.parametrize(
     ("step", "needed"),
     [
